@@ -34,12 +34,16 @@ def is_json_document(data: bytes | str | None) -> bool:
         return False
 
 
-@F.pandas_udf("boolean")
-def _json_ok(values: pd.Series) -> pd.Series:
+def _check_batch(values: pd.Series) -> pd.Series:
     return values.map(is_json_document).astype(bool)
 
 
+_UDF = []
+
+
 def json_ok(col: Column | str) -> Column:
     """Column: the bytes or text form one valid UTF-8 JSON document (null gives false)."""
+    if not _UDF:
+        _UDF.append(F.pandas_udf(_check_batch, "boolean"))
     c = F.col(col) if isinstance(col, str) else col
-    return _json_ok(c)
+    return _UDF[0](c)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vejrlake.functions.jsontext import json_ok
 from vejrlake.schemas import FORECAST_RESPONSES
 from vejrlake.sources.tables import conform
 
@@ -21,7 +22,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     is ``http_error`` for any other status, else ``not_json``. Retries stay
     separate rows.
     """
-    parsed = F.try_parse_json(F.col("body")).isNotNull()
+    parsed = json_ok("body")
     failure = (F.when(F.col("http_status") != 200, F.lit("http_error"))
                .when(~parsed, F.lit("not_json")))
     return (responses
