@@ -73,6 +73,7 @@ _PARTITIONS = {
     "rejects": ["received_date", "batch_id"],
     "batch_counts": ["batch_id"],
 }
+_ROW_KEYS = {"towns": ["id"], "readings": ["id"], "rejects": ["message_id"], "batch_counts": []}
 _SCHEMAS = {"towns": TOWNS, "readings": READINGS, "rejects": REJECTS, "batch_counts": BATCH_COUNTS}
 
 
@@ -89,8 +90,16 @@ class ObservationStore:
         return f"{self.root}/{table}"
 
     def _write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
+        """Write partitioned by the table's partition columns, replacing only the partitions written.
+
+        Rows are range-clustered on the partition columns and then a row key, so
+        each task writes few partition folders (no small-file spray) while a very
+        large partition is still split over several tasks.
+        """
         parts = _PARTITIONS.get(table) or [REPORTS[table][2]]
-        (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        order = parts + [c for c in _ROW_KEYS.get(table, REPORTS.get(table, (None, []))[1]) if c not in parts]
+        clustered = df.repartitionByRange(*[F.col(c) for c in order])
+        (clustered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(table)))
 
     def read(self, table: str) -> DataFrame:
