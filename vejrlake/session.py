@@ -19,9 +19,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "vejrlake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the library assumes: UTC, ANSI, adaptive execution."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings the library assumes: UTC, ANSI, adaptive execution.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a static setting, so only
+    at session start); on a cluster it names a folder all executors share.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (builder
@@ -42,23 +48,30 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` from the session. A local session without it
-    gets a new private folder, recorded in the session so later calls agree.
+    gets one private folder per application, so later calls agree.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if configured:
+        root = configured.rstrip("/")
         if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+        return root
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; jobs that write need a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="vejrlake-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="vejrlake-")
+    root = _LOCAL_ROOTS[app]
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 
@@ -70,6 +83,4 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable (it writes under the work root)."""
     if spark.sparkContext.getCheckpointDir() is None:
-        root = work_root(spark)
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+        work_root(spark)
