@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from vejrlake.schemas import LOG_TIME_FORMAT, PRECIPITATION_LABELS, UNKNOWN_LABEL, WIRE_TIME_FORMAT
 
-_TWO_30 = 1 << 30
-_TWO_60 = 1 << 60
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -31,28 +27,26 @@ def round_wind(speed: Column | str) -> Column:
     """Round a double to one decimal by its exact binary value, exact ties to even.
 
     ``bround`` rounds the printed decimal text, so 0.15 (stored as
-    0.1499999...) would become 0.2. Here the magnitude is split into two exact
-    30-bit integer parts, giving the double as an exact fraction N / 2^60, and
-    10 * N is divided by 2^60 in decimal arithmetic so the remainder decides the
-    rounding without any binary-to-text step. Values of 2^40 and above, where
-    that split would overflow, keep ``bround``.
+    0.1499999...) would become 0.2. Instead, with ``n = rint(20|x|)``, a tie can
+    only occur when ``n`` is odd, at ``n / 20``. ``e = (16|x| - n) + 4|x|`` is
+    ``20|x| - n`` computed without rounding error near such a tie (both
+    subtractions are exact by Sterbenz's lemma), so its sign says on which side
+    of the tie ``x`` lies and ``e = 0`` is an exact tie. All in double
+    arithmetic, inside generated code.
     """
     x = _col(speed)
     a = F.abs(x)
-    scaled = a * F.lit(float(_TWO_30))
-    hi = F.floor(scaled)
-    mid = F.floor((scaled - hi) * F.lit(float(_TWO_30)))
-    exact = hi.cast("decimal(38,0)") * F.lit(_TWO_30).cast("decimal(38,0)") + mid.cast("decimal(38,0)")
-    tenths = exact * F.lit(10).cast("decimal(38,0)")
-    denom = F.lit(_TWO_60).cast("decimal(38,0)")
-    q = F.floor(tenths / denom).cast("decimal(38,0)")
-    twice_rem = (tenths - q * denom) * F.lit(2).cast("decimal(38,0)")
-    up = (twice_rem > denom) | ((twice_rem == denom) & (F.pmod(q, F.lit(2).cast("decimal(38,0)")) == 1))
-    rounded = (q + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("double") / F.lit(10.0)
-    signed = F.when(x < 0, -rounded).otherwise(rounded)
+    n = F.rint(a * F.lit(20.0))
+    e = (a * F.lit(16.0) - n) + a * F.lit(4.0)
+    down, up = (n - F.lit(1.0)) / F.lit(2.0), (n + F.lit(1.0)) / F.lit(2.0)
+    even_of_two = F.when(F.pmod(down, F.lit(2.0)) == 0, down).otherwise(up)
+    tenths = (F.when(F.pmod(n, F.lit(2.0)) == 0, n / F.lit(2.0))
+              .when(e > 0, up)
+              .when(e < 0, down)
+              .otherwise(even_of_two))
+    rounded = tenths / F.lit(10.0)
     return (F.when(x.isNull() | F.isnan(x), x)
-            .when(a >= F.lit(float(1 << 40)), F.bround(x, 1))
-            .otherwise(signed))
+            .otherwise(F.when(x < 0, -rounded).otherwise(rounded)))
 
 
 def precipitation_label(code: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vejrlake.functions.convert import does_not_fit, to_stored_decimal
 from vejrlake.functions.jsontext import json_ok
 from vejrlake.functions.timefmt import resolve_time
+from vejrlake.operators.joins import keep_computed
 from vejrlake.schemas import MAX_CITY_CHARS, MESSAGE_PAYLOAD_DDL, STATUSES, TEMP
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -23,7 +24,7 @@ REJECT_REASONS = ("bad_json", "null_city", "long_city", "bad_status", "overflow"
 
 def relay_valid_json(raw: DataFrame) -> DataFrame:
     """Add ``passed``: the record bytes are valid UTF-8 holding exactly one JSON value."""
-    return raw.withColumn("passed", json_ok("value"))
+    return keep_computed(raw.withColumn("passed", json_ok("value")))
 
 
 def _text_field(v: Column) -> Column:
@@ -39,16 +40,22 @@ def utc_now() -> Column:
     return F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
 
 
-def decode_payload(value: Column | str = "value") -> dict[str, Column]:
-    """The seven payload fields under their stored names, typed leniently.
+def parse_payload(value: Column | str = "value") -> Column:
+    """The message text parsed once into a struct of variant fields (one per payload key)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.from_json(v.cast("string"), MESSAGE_PAYLOAD_DDL)
+
 
-    The text is parsed once into variant fields so each field's JSON type can
-    be checked: a field of the wrong JSON type (a quoted number, a numeric
-    town) or an absent one is null while the others are kept, and a value that
-    is not an object gives nulls throughout. Text is kept exactly.
+def decode_payload(payload: Column | str = "_payload") -> dict[str, Column]:
+    """The seven payload fields under their stored names, typed leniently, from a parsed payload column.
+
+    Each field's JSON type is checked: a field of the wrong JSON type (a quoted
+    number, a numeric town) or an absent one is null while the others are
+    kept, and a value that is not an object gives nulls throughout. Text is
+    kept exactly. Pass the name of a column holding :func:`parse_payload` so
+    the text is parsed once however many fields are read.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    p = F.from_json(v.cast("string"), MESSAGE_PAYLOAD_DDL)
+    p = F.col(payload) if isinstance(payload, str) else payload
     return {
         "city": _text_field(p["city"]),
         "latitude": _number_field(p["latitude"]),
@@ -62,10 +69,10 @@ def decode_payload(value: Column | str = "value") -> dict[str, Column]:
 
 def decode_messages(relayed: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Passing records with the payload decoded under stored names and an ingest time."""
-    fields = decode_payload("value")
+    fields = decode_payload("_payload")
     stamp = ingested_at if ingested_at is not None else utc_now()
-    return relayed.select("message_id", *[c.alias(n) for n, c in fields.items()],
-                          stamp.alias("ingested_at"))
+    return (relayed.withColumn("_payload", parse_payload("value"))
+            .select("message_id", *[c.alias(n) for n, c in fields.items()], stamp.alias("ingested_at")))
 
 
 def classify_messages(raw: DataFrame) -> DataFrame:
@@ -77,11 +84,10 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     ``lon`` and ``reject_reason`` (null when accepted). The JSON check runs
     first and decoding only reads records that passed it.
     """
-    relayed = relay_valid_json(raw)
-    fields = decode_payload("value")
+    relayed = relay_valid_json(raw).withColumn("_payload", F.when(F.col("passed"), parse_payload("value")))
+    fields = decode_payload("_payload")
     decoded = relayed.select(
-        "*", *[F.when(F.col("passed"), c).alias("recorded_text" if n == "recorded_at" else n)
-               for n, c in fields.items()])
+        "*", *[c.alias("recorded_text" if n == "recorded_at" else n) for n, c in fields.items()]).drop("_payload")
     recorded_at, imputed = resolve_time("recorded_text", "received_at")
     out = decoded.select(
         "*", recorded_at.alias("recorded_at"), imputed.alias("time_imputed"),
@@ -89,7 +95,7 @@ def classify_messages(raw: DataFrame) -> DataFrame:
         to_stored_decimal("wind_speed_ms").alias("wind"),
         to_stored_decimal("latitude", 9, 6).alias("lat"),
         to_stored_decimal("longitude", 9, 6).alias("lon"))
-    return out.withColumn("reject_reason", reject_reason())
+    return keep_computed(out.withColumn("reject_reason", reject_reason()))
 
 
 def reject_reason() -> Column:

@@ -141,10 +141,11 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading time of each passing record, or its arrival time when the wire time is unusable."""
     from vejrlake.functions.timefmt import resolve_time
-    relayed = msg.relay_valid_json(_raw(spark, data_dir)).filter("passed")
-    text = msg.decode_payload("value")["recorded_at"]
-    at, imputed = resolve_time(text, "received_at")
-    return relayed.select("message_id", at.alias("recorded_at"), imputed.alias("time_imputed"))
+    relayed = (msg.relay_valid_json(_raw(spark, data_dir)).filter("passed")
+               .withColumn("_payload", msg.parse_payload("value")))
+    texts = relayed.select("message_id", "received_at", msg.decode_payload("_payload")["recorded_at"].alias("_text"))
+    at, imputed = resolve_time("_text", "received_at")
+    return texts.select("message_id", at.alias("recorded_at"), imputed.alias("time_imputed"))
 
 
 def to_stored_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
