@@ -17,6 +17,7 @@ CASES = {
     "month_extremes": (R.month_extremes, R.MONTH_EXTREMES_SQL),
     "dominant_status": (R.dominant_status, R.DOMINANT_STATUS_SQL),
     "missing_hours": (R.missing_hours, R.MISSING_HOURS_SQL),
+    "daily_wind_stats": (R.daily_wind_stats, R.DAILY_WIND_STATS_SQL),
     "exact_avg": (R.exact_avg, R.EXACT_AVG_SQL),
     "hourly_weather": (R.hourly_weather, R.HOURLY_WEATHER_SQL),
     "hourly_avg": (R.hourly_avg, R.HOURLY_AVG_SQL),

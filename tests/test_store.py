@@ -142,3 +142,11 @@ def test_stale_daily_reports_statuses(spark, small):
             assert r.stored_avg is None
         if r.status == "no_readings":
             assert r.computed_avg is None
+
+
+def test_deleting_again_changes_nothing(spark, small):
+    t = Tables(spark, small)
+    tables = {n: getattr(t, n) for n in M._CASCADE_TABLES}
+    once = M.delete_towns(tables, [1, 2])
+    twice = M.delete_towns(once, [1, 2])
+    assert {n: df.count() for n, df in once.items()} == {n: df.count() for n, df in twice.items()}

@@ -75,7 +75,7 @@ def decode_messages(relayed: DataFrame, ingested_at: Column | None = None) -> Da
             .select("message_id", *[c.alias(n) for n, c in fields.items()], stamp.alias("ingested_at")))
 
 
-def classify_messages(raw: DataFrame) -> DataFrame:
+def classify_messages(raw: DataFrame, statuses: tuple[str, ...] = STATUSES) -> DataFrame:
     """Every record with its decoded fields, resolved time and ``reject_reason``.
 
     Adds ``passed``, the seven decoded fields (``recorded_text`` holds the
@@ -95,11 +95,11 @@ def classify_messages(raw: DataFrame) -> DataFrame:
         to_stored_decimal("wind_speed_ms").alias("wind"),
         to_stored_decimal("latitude", 9, 6).alias("lat"),
         to_stored_decimal("longitude", 9, 6).alias("lon"))
-    return keep_computed(out.withColumn("reject_reason", reject_reason()))
+    return keep_computed(out.withColumn("reject_reason", reject_reason(statuses)))
 
 
-def reject_reason() -> Column:
-    """The first store rule a decoded record breaks, or null."""
+def reject_reason(statuses: tuple[str, ...] = STATUSES) -> Column:
+    """The first store rule a decoded record breaks, or null; ``statuses`` is the accepted set."""
     city = F.col("city")
     status = F.col("weather_status")
     overflow = (does_not_fit("temperature_celsius") | does_not_fit("wind_speed_ms")
@@ -107,7 +107,7 @@ def reject_reason() -> Column:
     return (F.when(~F.col("passed"), F.lit("bad_json"))
             .when(city.isNull(), F.lit("null_city"))
             .when(F.length(city) > MAX_CITY_CHARS, F.lit("long_city"))
-            .when(status.isNotNull() & ~status.isin(*STATUSES), F.lit("bad_status"))
+            .when(status.isNotNull() & ~status.isin(*statuses), F.lit("bad_status"))
             .when(overflow, F.lit("overflow")))
 
 

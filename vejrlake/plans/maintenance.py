@@ -27,13 +27,9 @@ INGEST_BATCH = 0
 
 
 def new_store(spark: SparkSession, data_dir: str, history: bool = True, reports: bool = True) -> ObservationStore:
-    """A fresh store under the work root, loaded with the folder's towns (and history and reports)."""
+    """A fresh store under the work root with the folder's towns, and optionally readings and reports."""
     store = ObservationStore(spark, new_run_dir(spark, "store")).create()
-    t = Tables(spark, data_dir)
-    if history:
-        store.load_history(t, with_reports=reports)
-    else:
-        store.append_towns(t.city, -1)
+    store.load_history(Tables(spark, data_dir), with_readings=history, with_reports=reports)
     return store
 
 
@@ -45,7 +41,7 @@ def _ingested(store: ObservationStore) -> DataFrame:
 
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the landed messages, register unseen towns and store accepted readings and rejects."""
-    store = new_store(spark, data_dir, history=False)
+    store = new_store(spark, data_dir, history=False, reports=False)
     ingest_batch(store, Tables(spark, data_dir).raw_messages, INGEST_BATCH)
     return _ingested(store)
 
@@ -91,7 +87,7 @@ def current_period_reports(spark: SparkSession, data_dir: str, today: dt.date =
     means no daily write; the month's rows are still refreshed from its readings.
     """
     t = Tables(spark, data_dir)
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data_dir, history=False)
     readings = _registered_readings(t)
     store.upsert("daily_report", rp.daily_stats(readings, today))
     month_start = dt.date(today.year, today.month, 1)
@@ -103,21 +99,21 @@ def current_period_reports(spark: SparkSession, data_dir: str, today: dt.date =
 
 def upsert_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after upserting rows recomputed from the whole history."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data_dir, history=False)
     store.upsert("daily_report", rp.daily_stats(_registered_readings(Tables(spark, data_dir))))
     return store.report("daily_report").select("report_date", "city_id", "min_temp", "max_temp", "avg_temp")
 
 
 def upsert_monthly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly status means after upserting means recomputed from the whole history."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data_dir, history=False)
     store.upsert("monthly_avg_by_status", rp.monthly_avg_by_status(_registered_readings(Tables(spark, data_dir))))
     return store.report("monthly_avg_by_status")
 
 
 def upsert_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly extremes after upserting extremes recomputed from the whole history."""
-    store = new_store(spark, data_dir)
+    store = new_store(spark, data_dir, history=False)
     daily = rp.daily_stats(_registered_readings(Tables(spark, data_dir)))
     store.upsert("monthly_extremes", rp.month_extremes(daily))
     return store.report("monthly_extremes")
@@ -144,12 +140,22 @@ def stale_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("status").isNotNull()))
 
 
-def _dup_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Number of rows whose (non-null) key occurs more than once."""
-    keyed = df
+def _key_audit(df: DataFrame, keys: list[str], extra: dict | None = None) -> DataFrame:
+    """One pass over a table: rows whose non-null key repeats, plus extra per-row rule counts.
+
+    Rows are first grouped by key (partial counts combine map-side), so each
+    table is scanned and shuffled once however many of its rules are checked.
+    """
+    extra = extra or {}
+    grouped = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in extra.items()])
+    key_ok = F.lit(True)
     for k in keys:
-        keyed = keyed.filter(F.col(k).isNotNull())
-    return keyed.groupBy(*keys).count().filter(F.col("count") > 1).agg(F.sum("count").alias("n"))
+        key_ok = key_ok & F.col(k).isNotNull()
+    return grouped.agg(
+        F.sum(F.when(key_ok & (F.col("_rows") > 1), F.col("_rows")).otherwise(0)).alias("dup"),
+        *[F.sum(name).alias(name) for name in extra])
 
 
 def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,40 +165,45 @@ def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     daily, avgs, ext = t.daily_report, t.monthly_avg_by_status, t.monthly_extremes
     city_ids = small_side(city.select(F.col("id").alias("_id")).filter(F.col("_id").isNotNull()).distinct())
 
-    def orphans(df: DataFrame, col: str) -> DataFrame:
-        return df.join(city_ids, F.col(col) == F.col("_id"), "left_anti").agg(F.count(F.lit(1)).alias("n"))
-
-    def count_where(df: DataFrame, cond) -> DataFrame:
-        return df.filter(cond).agg(F.count(F.lit(1)).alias("n"))
-
-    wd_ids = wd.select(F.col("id").alias("weather_data_id")).filter(F.col("weather_data_id").isNotNull())
-    checks = [
-        ("city_id_unique", _dup_rows(city, ["id"])),
-        ("city_name_unique", _dup_rows(city, ["name"])),
-        ("city_name_not_null", count_where(city, F.col("name").isNull())),
-        ("weather_data_id_unique", _dup_rows(wd, ["id"])),
-        ("weather_data_time_not_null", count_where(wd, F.col("recorded_at").isNull())),
-        ("weather_city_fk", orphans(weather, "city_id")),
-        ("weather_reading_fk", weather.join(wd_ids.distinct(), "weather_data_id", "left_anti")
-         .agg(F.count(F.lit(1)).alias("n"))),
-        ("daily_report_key_unique", _dup_rows(daily, ["city_id", "report_date"])),
-        ("daily_report_city_fk", orphans(daily, "city_id")),
-        ("monthly_avg_key_unique", _dup_rows(avgs, ["report_month", "weather_status"])),
-        ("monthly_avg_not_null", count_where(avgs, F.col("report_month").isNull() | F.col("weather_status").isNull()
-                                             | F.col("avg_temp").isNull())),
-        ("monthly_extremes_month_unique", _dup_rows(ext, ["report_month"])),
-        ("monthly_extremes_city_fk",
-         ext.join(city_ids.withColumnRenamed("_id", "min_city_id").withColumn("_min_ok", F.lit(True)),
-                  "min_city_id", "left")
-         .join(city_ids.withColumnRenamed("_id", "max_city_id").withColumn("_max_ok", F.lit(True)),
-               "max_city_id", "left")
-         .filter(F.col("_min_ok").isNull() | F.col("_max_ok").isNull()).agg(F.count(F.lit(1)).alias("n"))),
+    def known(col: str, flag: str) -> DataFrame:
+        return city_ids.select(F.col("_id").alias(col), F.lit(True).alias(flag))
+
+    city_id = _key_audit(city, ["id"], {"city_name_not_null": F.col("name").isNull()})
+    city_name = _key_audit(city, ["name"])
+    wd_audit = _key_audit(wd, ["id"], {"weather_data_time_not_null": F.col("recorded_at").isNull()})
+    reading_ids = wd.select(F.col("id").alias("weather_data_id")).filter(F.col("weather_data_id").isNotNull())
+    links = (weather.join(known("city_id", "_city_ok"), "city_id", "left")
+             .join(reading_ids.distinct().withColumn("_reading_ok", F.lit(True)), "weather_data_id", "left")
+             .agg(F.sum(F.when(F.col("_city_ok").isNull(), 1).otherwise(0)).alias("weather_city_fk"),
+                  F.sum(F.when(F.col("_reading_ok").isNull(), 1).otherwise(0)).alias("weather_reading_fk")))
+    daily_audit = _key_audit(daily.join(known("city_id", "_ok"), "city_id", "left"), ["city_id", "report_date"],
+                             {"daily_report_city_fk": F.col("_ok").isNull()})
+    avg_audit = _key_audit(avgs, ["report_month", "weather_status"], {
+        "monthly_avg_not_null": F.col("report_month").isNull() | F.col("weather_status").isNull()
+        | F.col("avg_temp").isNull()})
+    ext_audit = _key_audit(
+        ext.join(known("min_city_id", "_min_ok"), "min_city_id", "left")
+        .join(known("max_city_id", "_max_ok"), "max_city_id", "left"),
+        ["report_month"], {"monthly_extremes_city_fk": F.col("_min_ok").isNull() | F.col("_max_ok").isNull()})
+
+    def rows(df: DataFrame, names: dict[str, str]) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(check).alias("check_name"), F.coalesce(F.col(col), F.lit(0)).cast("bigint")
+                     .alias("violations")) for check, col in names.items()])).alias("c")).select("c.*")
+
+    parts = [
+        rows(city_id, {"city_id_unique": "dup", "city_name_not_null": "city_name_not_null"}),
+        rows(city_name, {"city_name_unique": "dup"}),
+        rows(wd_audit, {"weather_data_id_unique": "dup", "weather_data_time_not_null": "weather_data_time_not_null"}),
+        rows(links, {"weather_city_fk": "weather_city_fk", "weather_reading_fk": "weather_reading_fk"}),
+        rows(daily_audit, {"daily_report_key_unique": "dup", "daily_report_city_fk": "daily_report_city_fk"}),
+        rows(avg_audit, {"monthly_avg_key_unique": "dup", "monthly_avg_not_null": "monthly_avg_not_null"}),
+        rows(ext_audit, {"monthly_extremes_month_unique": "dup",
+                         "monthly_extremes_city_fk": "monthly_extremes_city_fk"}),
     ]
-    out = None
-    for name, df in checks:
-        row = df.select(F.lit(name).alias("check_name"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-                        .alias("violations"))
-        out = row if out is None else out.unionByName(row)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -252,11 +263,13 @@ def cascade_delete(spark: SparkSession, data_dir: str, city_ids: tuple[int, ...]
     for name in _CASCADE_TABLES:
         write(getattr(t, name), name)
     before = {name: read(name).count() for name in _CASCADE_TABLES}
-    for _ in range(2):
-        current = {name: read(name) for name in _CASCADE_TABLES}
-        after = {name: df.checkpoint(eager=True) for name, df in delete_towns(current, list(city_ids)).items()}
-        for name, df in after.items():
-            write(df, name)
+    current = {name: read(name) for name in _CASCADE_TABLES}
+    changed = delete_towns(current, list(city_ids))
+    # Materialise every result before any table is overwritten: readings depend on the old links.
+    kept = {name: changed[name].checkpoint(eager=True)
+            for name in ("city", "weather", "weather_data", "daily_report", "monthly_extremes")}
+    for name, df in kept.items():
+        write(df, name)
     counts = [(name, before[name], read(name).count()) for name in _CASCADE_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vejrlake.functions.aggregate import duckdb_exact_avg as _avg
+from vejrlake.functions.aggregate import exact_avg as exact_avg_column
 from vejrlake.functions.convert import format_log_time, format_wire_time
 from vejrlake.functions.timefmt import time_buckets, to_local_time
 from vejrlake.operators import hourly, readings as rd, reports as rp, views
@@ -119,6 +120,19 @@ DOMINANT_STATUS_SQL = f"""SELECT city_id, report_date, weather_status AS dominan
   FROM {_READINGS_SQL} r GROUP BY city_id, CAST(recorded_at AS DATE), weather_status) WHERE rn = 1"""
 
 
+def daily_wind_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min, max and exact mean wind speed per town and UTC date: the wind side of the daily report."""
+    r = _readings(_tables(spark, data_dir), with_name=False)
+    return (r.groupBy("city_id", F.to_date("recorded_at").alias("report_date"))
+            .agg(F.min("wind_speed_ms").alias("min_wind"), F.max("wind_speed_ms").alias("max_wind"),
+                 exact_avg_column("wind_speed_ms").alias("avg_wind")))
+
+
+DAILY_WIND_STATS_SQL = f"""SELECT city_id, CAST(recorded_at AS DATE) AS report_date,
+  min(wind_speed_ms) AS min_wind, max(wind_speed_ms) AS max_wind, {_avg('wind_speed_ms')} AS avg_wind
+FROM {_READINGS_SQL} r GROUP BY 1, 2"""
+
+
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC hours with and without readings per town-day."""
     return rp.hours_covered(_readings(_tables(spark, data_dir), with_name=False))
@@ -301,7 +315,8 @@ def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of observations repeated under different ids: same town, time and measures."""
     obs = observations(_tables(spark, data_dir))
     keys = ["city_id", "recorded_at", "temperature_celsius", "wind_speed_ms", "weather_status"]
-    grouped = obs.groupBy(*keys).agg(F.count_distinct("id").alias("copies"), F.min("id").alias("first_id"))
+    # Observations are distinct (id, town) pairs and the town is a key, so rows per group = distinct ids.
+    grouped = obs.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
     return grouped.filter(F.col("copies") > 1)
 
 

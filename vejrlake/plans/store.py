@@ -116,20 +116,22 @@ class ObservationStore:
 
     # ------------------------------------------------------------------ initial load
 
-    def load_history(self, tables: Tables, with_reports: bool = True) -> ObservationStore:
-        """Load stored towns, links with readings, and (optionally) report tables as the initial state.
+    def load_history(self, tables: Tables, with_readings: bool = True, with_reports: bool = True) -> ObservationStore:
+        """Load stored towns and (optionally) links with readings and report tables as the initial state.
 
         Every link whose reading exists becomes a reading row (a repeated link
         twice), town ids kept even when the town is gone.
         """
         towns = tables.city.withColumn("batch_id", F.lit(BASE_BATCH).cast("bigint"))
         self._write(towns, "towns")
-        linked = rd.linked_readings(tables.weather, tables.weather_data)
-        hist = linked.select(
-            "id", "city_id", "recorded_at", "temperature_celsius", "wind_speed_ms", "weather_status",
-            F.lit(False).alias("time_imputed"), F.lit("store").alias("source"),
-            F.to_date("recorded_at").alias("recorded_date"), F.lit(BASE_BATCH).cast("bigint").alias("batch_id"))
-        self._write(hist, "readings")
+        if with_readings:
+            linked = rd.linked_readings(tables.weather, tables.weather_data)
+            hist = linked.select(
+                "id", "city_id", "recorded_at", "temperature_celsius", "wind_speed_ms", "weather_status",
+                F.lit(False).alias("time_imputed"), F.lit("store").alias("source"),
+                F.to_date("recorded_at").alias("recorded_date"),
+                F.lit(BASE_BATCH).cast("bigint").alias("batch_id"))
+            self._write(hist, "readings")
         if with_reports:
             for name, (schema, keys, _) in REPORTS.items():
                 self._write(conform(getattr(tables, name), schema).dropDuplicates(keys), name)
