@@ -126,9 +126,14 @@ def rejected_records(classified: DataFrame) -> DataFrame:
             .select("message_id", "value", "reject_reason", "received_at"))
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per message id; rows delivered twice are identical copies."""
-    return raw.dropDuplicates(["message_id"])
+def one_per_message(rows: DataFrame) -> DataFrame:
+    """One row per message id.
+
+    Records delivered twice are identical copies, so they classify identically;
+    removing copies after classification shuffles the narrow result rows
+    (readings, reasons) instead of the raw message bytes.
+    """
+    return rows.dropDuplicates(["message_id"])
 
 
 def stored_decimals(decoded: DataFrame) -> DataFrame:

@@ -154,28 +154,33 @@ def to_stored_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.classify_messages(msg.distinct_records(_raw(spark, data_dir)))
+    """Every delivered record classified; copies of a message id classify identically."""
+    return msg.classify_messages(_raw(spark, data_dir))
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject reason (null when accepted) of every distinct message id."""
-    return _classified(spark, data_dir).select("message_id", "reject_reason")
+    return msg.one_per_message(_classified(spark, data_dir).select("message_id", "reject_reason"))
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected message ids per arrival date and reason."""
-    rejected = _classified(spark, data_dir).filter(F.col("reject_reason").isNotNull())
+    rejected = msg.one_per_message(_classified(spark, data_dir).filter(F.col("reject_reason").isNotNull())
+                                   .select("message_id", "received_at", "reject_reason"))
     return (rejected.groupBy(F.to_date("received_at").alias("received_date"), "reject_reason")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted readings, copies included (callers that count readings remove them)."""
     return msg.accepted_readings(_classified(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading date, accepted readings that arrived on a later day and the largest lag in days."""
-    acc = _accepted(spark, data_dir).withColumn("recorded_date", F.to_date("recorded_at"))
+    acc = (msg.one_per_message(_accepted(spark, data_dir).select("message_id", "recorded_at", "received_at",
+                                                                  "time_imputed"))
+           .withColumn("recorded_date", F.to_date("recorded_at")))
     lag = F.datediff(F.to_date("received_at"), F.col("recorded_date"))
     late = acc.filter(~F.col("time_imputed") & (lag > 0))
     return (late.groupBy("recorded_date")
@@ -220,7 +225,8 @@ def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
         format_log_time("fetched_at").alias("timestamp"), "event",
         F.col("response_id").cast("string").alias("details"))
     mapping = F.create_map(*[F.lit(x) for kv in _EVENT_OF_REASON.items() for x in kv])
-    rejected = (_classified(spark, data_dir).filter(F.col("reject_reason").isNotNull())
+    rejected = (msg.one_per_message(_classified(spark, data_dir).filter(F.col("reject_reason").isNotNull())
+                                    .select("message_id", "received_at", "reject_reason"))
                 .select(format_log_time("received_at").alias("timestamp"),
                         F.element_at(mapping, F.col("reject_reason")).alias("event"),
                         F.col("message_id").cast("string").alias("details")))

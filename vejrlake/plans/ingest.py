@@ -2,8 +2,9 @@
 
 ``ingest_batch`` is what a micro-batch does and what a batch run does once:
 
-1. one row per message id (copies delivered twice are identical);
-2. JSON check, decode, time resolution and validation in one pass;
+1. JSON check, decode, time resolution and validation in one pass;
+2. one row per message id (copies delivered twice are identical, so they are
+   removed from the narrow results rather than from the raw bytes);
 3. ids already stored by an earlier batch are skipped (looked up only in the
    date partitions the batch touches);
 4. unseen town names get dense ids after the largest one and are written
@@ -40,8 +41,8 @@ class BatchResult:
 
 
 def classify_batch(raw: DataFrame) -> DataFrame:
-    """Distinct records of a batch with decoded fields and reject reason."""
-    return msg.classify_messages(msg.distinct_records(raw))
+    """Records of a batch with decoded fields and reject reason (copies not yet removed)."""
+    return msg.classify_messages(raw)
 
 
 def _not_stored_before(rows: DataFrame, stored: DataFrame, date_col: str, id_col: str,
@@ -61,11 +62,13 @@ def ingest_batch(store: ObservationStore, raw: DataFrame, batch_id: int) -> Batc
     ensure_checkpoint_dir(store.spark)
     classified = classify_batch(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = msg.accepted_readings(classified).withColumn("recorded_date", F.to_date("recorded_at"))
+        accepted = (msg.one_per_message(msg.accepted_readings(classified))
+                    .withColumn("recorded_date", F.to_date("recorded_at")))
         accepted = _not_stored_before(accepted.withColumnRenamed("message_id", "id"),
                                       store.readings().filter(F.col("source") == "message"),
                                       "recorded_date", "id", batch_id)
-        rejects = msg.rejected_records(classified).withColumn("received_date", F.to_date("received_at"))
+        rejects = (msg.one_per_message(msg.rejected_records(classified))
+                   .withColumn("received_date", F.to_date("received_at")))
         rejects = _not_stored_before(rejects, store.read("rejects"), "received_date", "message_id", batch_id)
         # Both read the folders they are about to be written into: materialise them first.
         accepted = accepted.checkpoint(eager=True)
