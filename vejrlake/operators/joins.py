@@ -63,14 +63,3 @@ def null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
         cond = c if cond is None else cond & c
     return cond
 
-
-def keep_computed(df: DataFrame) -> DataFrame:
-    """Pin the computed columns of ``df`` so later filters read them instead of recomputing them.
-
-    Catalyst pushes a filter on a derived column below the projection that
-    derives it, copying the (possibly expensive) expression into the filter.
-    Passing the row through ``inline(array(struct(...)))`` - a one-row
-    generator - leaves the values unchanged but stops that rewrite, so a JSON
-    parse or Python check runs once per row however the result is filtered.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vejrlake.functions.convert import does_not_fit, to_stored_decimal
 from vejrlake.functions.jsontext import json_ok
 from vejrlake.functions.timefmt import resolve_time
-from vejrlake.operators.joins import keep_computed
+from vejrlake.operators.layout import keep_computed, spread_for_cpu
 from vejrlake.schemas import MAX_CITY_CHARS, MESSAGE_PAYLOAD_DDL, STATUSES, TEMP
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -84,7 +84,8 @@ def classify_messages(raw: DataFrame, statuses: tuple[str, ...] = STATUSES) -> D
     ``lon`` and ``reject_reason`` (null when accepted). The JSON check runs
     first and decoding only reads records that passed it.
     """
-    relayed = relay_valid_json(raw).withColumn("_payload", F.when(F.col("passed"), parse_payload("value")))
+    relayed = relay_valid_json(spread_for_cpu(raw)).withColumn(
+        "_payload", F.when(F.col("passed"), parse_payload("value")))
     fields = decode_payload("_payload")
     decoded = relayed.select(
         "*", *[c.alias("recorded_text" if n == "recorded_at" else n) for n, c in fields.items()]).drop("_payload")
