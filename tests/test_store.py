@@ -150,3 +150,37 @@ def test_deleting_again_changes_nothing(spark, small):
     once = M.delete_towns(tables, [1, 2])
     twice = M.delete_towns(once, [1, 2])
     assert {n: df.count() for n, df in once.items()} == {n: df.count() for n, df in twice.items()}
+
+
+def _raw_messages(spark, rows):
+    import json as _json
+    return spark.createDataFrame(
+        [(mid, 0, mid, received, bytearray(_json.dumps(payload).encode())) for mid, received, payload in rows],
+        "message_id bigint, src_partition int, src_offset bigint, received_at timestamp_ntz, value binary")
+
+
+def test_day_by_day_maintenance_ends_where_one_refresh_ends(spark, small):
+    # Made-up messages over three arrival days, including a late reading for an earlier day.
+    def payload(city, when, temp):
+        return {"city": city, "latitude": 55.5, "longitude": 12.5, "temperature": temp, "wind_speed": 3.0,
+                "precipitation": "Rain", "updated_time": when}
+    rows = [
+        (1, dt.datetime(2024, 3, 1, 10), payload("Made Up Town", "01/03-2024-09:00", 4)),
+        (2, dt.datetime(2024, 3, 1, 11), payload("Made Up Town", "01/03-2024-10:00", 6)),
+        (3, dt.datetime(2024, 3, 2, 9), payload("Other Town", "02/03-2024-08:00", -2)),
+        (4, dt.datetime(2024, 3, 3, 12), payload("Made Up Town", "01/03-2024-23:00", 9)),
+        (4, dt.datetime(2024, 3, 3, 12), payload("Made Up Town", "01/03-2024-23:00", 9)),
+        (5, dt.datetime(2024, 3, 3, 13), payload(None, "03/03-2024-12:00", 1)),
+    ]
+    raw = _raw_messages(spark, rows)
+    stepwise = M.new_store(spark, small)
+    assert ing.maintain_by_arrival_day(stepwise, raw) == 3
+    once = M.new_store(spark, small)
+    result = ing.ingest_batch(once, raw, 0)
+    ing.refresh_touched(once, result.accepted)
+    for table in ("daily_report", "monthly_avg_by_status", "monthly_extremes"):
+        assert as_rows(stepwise.report(table).collect()) == as_rows(once.report(table).collect())
+    town = {r.name: r.id for r in stepwise.towns().collect()}["Made Up Town"]
+    day = {r.report_date: r for r in stepwise.report("daily_report").filter(F.col("city_id") == town).collect()}
+    assert day[dt.date(2024, 3, 1)].max_temp == Decimal("9.00")
+    assert day[dt.date(2024, 3, 1)].avg_temp == Decimal("6.33")

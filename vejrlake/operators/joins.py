@@ -55,11 +55,3 @@ def dense_numbering(df: DataFrame, order_by: Sequence[str], start: int, name: st
     return (tagged.withColumn(name, F.lit(int(start)).cast("bigint") + offset_of + local + F.lit(1))
             .drop("_part", "_mono"))
 
-
-def null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    cond = None
-    for a, b in zip(left, right):
-        c = a.eqNullSafe(b)
-        cond = c if cond is None else cond & c
-    return cond
-

@@ -123,3 +123,21 @@ def refresh_touched(store: ObservationStore, batch_readings: DataFrame) -> bool:
                    .join(months, "report_month", "left_semi").drop("report_month"))
     store.upsert("monthly_extremes", rp.month_extremes(month_daily))
     return True
+
+
+def maintain_by_arrival_day(store: ObservationStore, raw: DataFrame, first_batch_id: int = 0) -> int:
+    """Apply landed records one arrival day (UTC date of ``received_at``) at a time, oldest first.
+
+    Each step ingests that day's records as one batch and refreshes the daily
+    rows, status means and extremes it touched, starting from the state the
+    previous step stored. Only the list of arrival days (one date per day)
+    reaches the driver. Returns the number of steps; replaying a step with the
+    same batch id changes nothing.
+    """
+    days = [r["d"] for r in raw.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    for step, day in enumerate(days):
+        batch = raw.filter(F.to_date("received_at") == F.lit(day))
+        result = ingest_batch(store, batch, first_batch_id + step)
+        if result.received:
+            refresh_touched(store, result.accepted)
+    return len(days)
