@@ -184,3 +184,17 @@ def test_day_by_day_maintenance_ends_where_one_refresh_ends(spark, small):
     day = {r.report_date: r for r in stepwise.report("daily_report").filter(F.col("city_id") == town).collect()}
     assert day[dt.date(2024, 3, 1)].max_temp == Decimal("9.00")
     assert day[dt.date(2024, 3, 1)].avg_temp == Decimal("6.33")
+
+
+def test_refreshed_monthly_means_equal_a_recompute_from_the_store(spark, small):
+    store = M.new_store(spark, small)
+    result = ing.ingest_batch(store, Tables(spark, small).raw_messages, 0)
+    ing.refresh_touched(store, result.accepted)
+    from vejrlake.operators import reports as rp
+    months = {r.report_month for r in ing.touched_keys(result.accepted)
+              .select(F.trunc("report_date", "month").alias("report_month")).collect()}
+    direct = {(r.report_month, r.weather_status): r.avg_temp
+              for r in rp.monthly_avg_by_status(store.readings()).collect() if r.report_month in months}
+    stored = {(r.report_month, r.weather_status): r.avg_temp
+              for r in store.report("monthly_avg_by_status").collect() if r.report_month in months}
+    assert stored == direct

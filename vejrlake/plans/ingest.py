@@ -14,7 +14,9 @@
 
 ``refresh_touched`` recomputes the daily rows of every (town, date) a batch
 touched, then the status means and extremes of every touched month, and
-upserts each; keys outside the touched set keep their stored values.
+upserts each; keys outside the touched set keep their stored values. Only the
+readings of touched dates are read: monthly means are added up from stored
+per-day cent sums and counts (exact), and extremes from the daily table.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 from vejrlake.operators import messages as msg
 from vejrlake.operators import reports as rp
 from vejrlake.operators import towns as tw
-from vejrlake.plans.store import ObservationStore
+from vejrlake.functions.aggregate import exact_mean
+from vejrlake.plans.store import ObservationStore, status_sums
 from vejrlake.session import ensure_checkpoint_dir
 
 
@@ -110,13 +113,17 @@ def refresh_touched(store: ObservationStore, batch_readings: DataFrame) -> bool:
     rows = store.readings().join(dates, "recorded_date", "left_semi")
     daily = rp.daily_stats(rows).join(keys, ["city_id", "report_date"], "left_semi")
     store.upsert("daily_report", daily)
+    store.upsert("daily_status_sums", status_sums(rows))
 
     months = keys.select(F.trunc("report_date", "month").alias("report_month")).distinct()
-    month_rows = (store.readings()
-                  .withColumn("report_month", F.trunc("recorded_date", "month"))
-                  .join(months, "report_month", "left_semi").drop("report_month"))
-    store.upsert("monthly_avg_by_status",
-                 rp.monthly_avg_by_status(month_rows).join(months, "report_month", "left_semi"))
+    month_sums = (store.report("daily_status_sums")
+                  .withColumn("report_month", F.trunc("report_date", "month"))
+                  .join(months, "report_month", "left_semi")
+                  .groupBy("report_month", "weather_status")
+                  .agg(F.sum("sum_cents").alias("_s"), F.sum("n").alias("_n")))
+    means = (month_sums.select("report_month", "weather_status", exact_mean("_s", "_n").alias("avg_temp"))
+             .filter(F.col("avg_temp").isNotNull()))
+    store.upsert("monthly_avg_by_status", means)
 
     month_daily = (store.report("daily_report")
                    .withColumn("report_month", F.trunc("report_date", "month"))

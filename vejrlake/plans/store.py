@@ -61,7 +61,16 @@ BATCH_COUNTS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# Per-day, per-status cent sums and counts of temperatures: the parts monthly status means are added from.
+DAILY_STATUS_SUMS = T.StructType([
+    T.StructField("report_date", T.DateType()),
+    T.StructField("weather_status", T.StringType()),
+    T.StructField("sum_cents", T.LongType()),
+    T.StructField("n", T.LongType()),
+])
+
 REPORTS = {
+    "daily_status_sums": (DAILY_STATUS_SUMS, ["report_date", "weather_status"], "report_date"),
     "daily_report": (S.DAILY_REPORT, ["city_id", "report_date"], "report_date"),
     "monthly_avg_by_status": (S.MONTHLY_AVG_BY_STATUS, ["report_month", "weather_status"], "report_month"),
     "monthly_extremes": (S.MONTHLY_EXTREMES, ["report_month"], "report_month"),
@@ -77,6 +86,15 @@ _ROW_KEYS = {"towns": ["id"], "readings": ["id"], "rejects": ["message_id"], "ba
 _SCHEMAS = {"towns": TOWNS, "readings": READINGS, "rejects": REJECTS, "batch_counts": BATCH_COUNTS}
 
 
+def status_sums(readings: DataFrame) -> DataFrame:
+    """Cent sums and counts of temperatures per reading date and (non-null) status."""
+    from vejrlake.functions.aggregate import cents_sum
+    return (readings.filter(F.col("weather_status").isNotNull())
+            .groupBy(F.to_date("recorded_at").alias("report_date"), "weather_status")
+            .agg(cents_sum("temperature_celsius").alias("sum_cents"),
+                 F.count("temperature_celsius").alias("n")))
+
+
 class ObservationStore:
     """Readers and writers for one store root. Create the folders with :meth:`create`."""
 
@@ -132,9 +150,11 @@ class ObservationStore:
                 F.to_date("recorded_at").alias("recorded_date"),
                 F.lit(BASE_BATCH).cast("bigint").alias("batch_id"))
             self._write(hist, "readings")
+            self._write(status_sums(self.readings()), "daily_status_sums")
         if with_reports:
             for name, (schema, keys, _) in REPORTS.items():
-                self._write(conform(getattr(tables, name), schema).dropDuplicates(keys), name)
+                if name != "daily_status_sums":
+                    self._write(conform(getattr(tables, name), schema).dropDuplicates(keys), name)
         return self
 
     # ------------------------------------------------------------------ views
