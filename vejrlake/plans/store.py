@@ -150,7 +150,8 @@ class ObservationStore:
                 F.to_date("recorded_at").alias("recorded_date"),
                 F.lit(BASE_BATCH).cast("bigint").alias("batch_id"))
             self._write(hist, "readings")
-            self._write(status_sums(self.readings()), "daily_status_sums")
+            if with_reports:
+                self._write(status_sums(self.readings()), "daily_status_sums")
         if with_reports:
             for name, (schema, keys, _) in REPORTS.items():
                 if name != "daily_status_sums":
