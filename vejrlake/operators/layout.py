@@ -24,7 +24,9 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     Parsing and validating message bytes is CPU-bound; a small landed file or
     micro-batch read as one split would otherwise run in a single task. Large
     inputs already have more splits than cores and are left as they are (no
-    shuffle).
+    shuffle), and so are streaming inputs, whose splits come from the source.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
