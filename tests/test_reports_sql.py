@@ -38,6 +38,11 @@ CASES = {
     "status_board": (R.status_board, R.STATUS_BOARD_SQL),
     "latest_weather": (R.latest_weather, R.LATEST_WEATHER_SQL),
     "list_cities": (R.list_cities, R.LIST_CITIES_SQL),
+    "hourly_avg_all_days": (R.hourly_avg_all_days, R.HOURLY_AVG_ALL_DAYS_SQL),
+    "fill_hours": (R.fill_hours, R.FILL_HOURS_SQL),
+    "temperature_profile": (R.temperature_profile, R.TEMPERATURE_PROFILE_SQL),
+    "temperature_profile_mean": (R.temperature_profile_mean, R.TEMPERATURE_PROFILE_MEAN_SQL),
+    "format_latest": (R.format_latest, R.FORMAT_LATEST_SQL),
 }
 
 

@@ -205,12 +205,31 @@ def hourly_avg_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.hourly_avg_all_days(_readings(_tables(spark, data_dir), with_name=False))
 
 
+HOURLY_AVG_ALL_DAYS_SQL = f"""WITH r AS (SELECT * FROM {_READINGS_SQL} x),
+s AS (SELECT city_id, CAST(recorded_at AS DATE) AS report_date, strftime(recorded_at, '%H:00:00') AS recorded_hour,
+  {_avg('temperature_celsius')} AS avg_temp, {_avg('wind_speed_ms')} AS avg_wind FROM r GROUP BY 1, 2, 3),
+d AS (SELECT city_id, report_date, recorded_hour, weather_status AS dominant_status FROM (
+  SELECT city_id, CAST(recorded_at AS DATE) AS report_date, strftime(recorded_at, '%H:00:00') AS recorded_hour,
+    weather_status, row_number() OVER (PARTITION BY city_id, CAST(recorded_at AS DATE), strftime(recorded_at, '%H:00:00')
+                                       ORDER BY count(*) DESC, {_RANK_SQL}, weather_status) AS rn
+  FROM r GROUP BY 1, 2, 3, 4) WHERE rn = 1)
+SELECT s.city_id, s.report_date, s.recorded_hour, s.avg_temp, s.avg_wind, d.dominant_status
+FROM s JOIN d USING (city_id, report_date, recorded_hour)"""
+
+
 def fill_hours(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
     """Hourly averages of one UTC day expanded to 24 slots per town."""
     hourly_rows = hourly.hourly_weather(_readings(_tables(spark, data_dir)), day)
     return hourly.fill_hours(hourly.hourly_avg(hourly_rows))
 
 
+FILL_HOURS_SQL = f"""WITH h AS ({HOURLY_AVG_SQL}),
+towns AS (SELECT DISTINCT city_id FROM h), slots AS (SELECT CAST(range AS INTEGER) AS recorded_hour FROM range(24))
+SELECT t.city_id, s.recorded_hour, h.avg_temp, h.avg_wind, h.dominant_status
+FROM towns t CROSS JOIN slots s
+LEFT JOIN h ON h.city_id = t.city_id AND CAST(substr(h.recorded_hour, 1, 2) AS INTEGER) = s.recorded_hour"""
+
+
 def local_time_avg(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULT_LOCAL_DAY,
                    city_id: int | None = None) -> DataFrame:
     """Exact mean temperature per town and local time of day on one Copenhagen day."""
@@ -231,12 +250,30 @@ def temperature_profile(spark: SparkSession, data_dir: str, day: dt.date | str =
     return hourly.temperature_profile(hourly.local_time_avg(_readings(_tables(spark, data_dir)), day))
 
 
+TEMPERATURE_PROFILE_SQL = f"""WITH l AS ({LOCAL_TIME_AVG_SQL}),
+per_hour AS (SELECT city_id, CAST(substr(local_time, 1, 2) AS INTEGER) AS h,
+  coalesce(arg_max(avg_temp, local_time), CAST(0 AS DECIMAL(5,2))) AS avg_temp FROM l GROUP BY 1, 2),
+towns AS (SELECT DISTINCT city_id FROM l), slots AS (SELECT CAST(range AS INTEGER) AS recorded_hour FROM range(24))
+SELECT t.city_id, s.recorded_hour, p.avg_temp, CAST(NULL AS DECIMAL(5,2)) AS avg_wind, CAST(NULL AS VARCHAR) AS dominant_status
+FROM towns t CROSS JOIN slots s LEFT JOIN per_hour p ON p.city_id = t.city_id AND p.h = s.recorded_hour"""
+
+
 def temperature_profile_mean(spark: SparkSession, data_dir: str,
                              day: dt.date | str = DEFAULT_LOCAL_DAY) -> DataFrame:
     """The day graph with the exact mean of each local hour."""
     return hourly.temperature_profile_mean(_readings(_tables(spark, data_dir), with_name=False), day)
 
 
+TEMPERATURE_PROFILE_MEAN_SQL = f"""WITH r AS (SELECT city_id, temperature_celsius,
+    timezone('Europe/Copenhagen', timezone('UTC', recorded_at)) AS local_at FROM {_READINGS_SQL} x
+  WHERE CAST(timezone('Europe/Copenhagen', timezone('UTC', recorded_at)) AS DATE) = DATE '2024-10-27'),
+per_hour AS (SELECT city_id, CAST(hour(local_at) AS INTEGER) AS h,
+  coalesce({_avg('temperature_celsius')}, CAST(0 AS DECIMAL(5,2))) AS avg_temp FROM r GROUP BY 1, 2),
+towns AS (SELECT DISTINCT city_id FROM r), slots AS (SELECT CAST(range AS INTEGER) AS recorded_hour FROM range(24))
+SELECT t.city_id, s.recorded_hour, p.avg_temp, CAST(NULL AS DECIMAL(5,2)) AS avg_wind, CAST(NULL AS VARCHAR) AS dominant_status
+FROM towns t CROSS JOIN slots s LEFT JOIN per_hour p ON p.city_id = t.city_id AND p.h = s.recorded_hour"""
+
+
 # ---------------------------------------------------------------- filters and scalar views
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,6 +454,16 @@ def format_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.format_latest(views.latest_weather(t.weather, t.weather_data))
 
 
+FORMAT_LATEST_SQL = f"""WITH l AS ({LATEST_WEATHER_SQL})
+SELECT city_id,
+  coalesce(strftime(timezone('Europe/Copenhagen', timezone('UTC', recorded_at)), '%H:%M %d/%m-%Y'), 'N/A') AS updated_label,
+  coalesce(regexp_replace(regexp_replace(CAST(temperature_celsius AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', ''),
+           'N/A') AS temperature_label,
+  coalesce(regexp_replace(regexp_replace(CAST(wind_speed_ms AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')
+           || ' m/s', 'N/A') AS wind_label,
+  coalesce(weather_status, 'N/A') AS status_label FROM l"""
+
+
 def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered town with coordinates and id."""
     return views.list_cities(_tables(spark, data_dir).city)
