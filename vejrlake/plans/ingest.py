@@ -117,7 +117,6 @@ def refresh_touched(store: ObservationStore, batch_readings: DataFrame) -> bool:
 
     months = keys.select(F.trunc("report_date", "month").alias("report_month")).distinct()
     month_sums = (store.report("daily_status_sums")
-                  .withColumn("report_month", F.trunc("report_date", "month"))
                   .join(months, "report_month", "left_semi")
                   .groupBy("report_month", "weather_status")
                   .agg(F.sum("sum_cents").alias("_s"), F.sum("n").alias("_n")))

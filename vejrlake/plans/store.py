@@ -62,15 +62,17 @@ BATCH_COUNTS = T.StructType([
 ])
 
 # Per-day, per-status cent sums and counts of temperatures: the parts monthly status means are added from.
+# Days x statuses rows only, so it is partitioned by month.
 DAILY_STATUS_SUMS = T.StructType([
     T.StructField("report_date", T.DateType()),
     T.StructField("weather_status", T.StringType()),
     T.StructField("sum_cents", T.LongType()),
     T.StructField("n", T.LongType()),
+    T.StructField("report_month", T.DateType()),
 ])
 
 REPORTS = {
-    "daily_status_sums": (DAILY_STATUS_SUMS, ["report_date", "weather_status"], "report_date"),
+    "daily_status_sums": (DAILY_STATUS_SUMS, ["report_date", "weather_status"], "report_month"),
     "daily_report": (S.DAILY_REPORT, ["city_id", "report_date"], "report_date"),
     "monthly_avg_by_status": (S.MONTHLY_AVG_BY_STATUS, ["report_month", "weather_status"], "report_month"),
     "monthly_extremes": (S.MONTHLY_EXTREMES, ["report_month"], "report_month"),
@@ -92,7 +94,8 @@ def status_sums(readings: DataFrame) -> DataFrame:
     return (readings.filter(F.col("weather_status").isNotNull())
             .groupBy(F.to_date("recorded_at").alias("report_date"), "weather_status")
             .agg(cents_sum("temperature_celsius").alias("sum_cents"),
-                 F.count("temperature_celsius").alias("n")))
+                 F.count("temperature_celsius").alias("n"))
+            .withColumn("report_month", F.trunc("report_date", "month")))
 
 
 class ObservationStore:
