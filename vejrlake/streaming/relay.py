@@ -8,13 +8,14 @@ unchanged into a Parquet folder with the exactly-once file sink.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vejrlake.functions.jsontext import json_ok
-from vejrlake.session import ensure_checkpoint_dir
+from vejrlake.operators.layout import keep_computed
 from vejrlake.sources.messages import delivered_records, message_stream
 
 FORWARDED = T.StructType([
@@ -30,15 +31,19 @@ DROPPED = T.StructType([
 
 def _relay_batch(out: str):
     def relay(batch: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(batch.sparkSession)
-        flagged = batch.select("message_id", "value", json_ok("value").alias("passed")).checkpoint(eager=True)
-        bid = F.lit(int(batch_id)).cast("bigint").alias("batch_id")
-        (flagged.filter("passed").select("message_id", "value", bid)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/forwarded"))
-        (flagged.filter("NOT passed").agg(F.count(F.lit(1)).alias("dropped")).select("dropped", bid)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/dropped"))
+        # The check is deterministic, so a cached copy (recomputed if an executor is lost) suffices.
+        flagged = keep_computed(batch.select("message_id", "value", json_ok("value").alias("passed")))
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bid = F.lit(int(batch_id)).cast("bigint").alias("batch_id")
+            (flagged.filter("passed").select("message_id", "value", bid)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out}/forwarded"))
+            (flagged.filter("NOT passed").agg(F.count(F.lit(1)).alias("dropped")).select("dropped", bid)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out}/dropped"))
+        finally:
+            flagged.unpersist()
     return relay
 
 
