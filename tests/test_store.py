@@ -198,3 +198,16 @@ def test_refreshed_monthly_means_equal_a_recompute_from_the_store(spark, small):
     stored = {(r.report_month, r.weather_status): r.avg_temp
               for r in store.report("monthly_avg_by_status").collect() if r.report_month in months}
     assert stored == direct
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_check_integrity_matches_reference_sql(spark, scale):
+    import os
+    from tests.conftest import DATA_ROOT
+    folder = os.path.join(DATA_ROOT, scale)
+    con = duckdb.connect()
+    for name in ("city", "weather", "weather_data", "daily_report", "monthly_avg_by_status", "monthly_extremes"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    expected = dict(con.sql(M.CHECK_INTEGRITY_SQL).fetchall())
+    got = {r.check_name: r.violations for r in M.check_integrity(spark, folder).collect()}
+    assert got == expected

@@ -207,6 +207,35 @@ def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _dup_sql(table: str, keys: str) -> str:
+    nonnull = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
+    return (f"SELECT CAST(coalesce(sum(c), 0) AS BIGINT) FROM (SELECT count(*) AS c FROM {table} "
+            f"WHERE {nonnull} GROUP BY {keys} HAVING count(*) > 1)")
+
+
+CHECK_INTEGRITY_SQL = f"""
+SELECT 'city_id_unique' AS check_name, ({_dup_sql('city', 'id')}) AS violations
+UNION ALL SELECT 'city_name_unique', ({_dup_sql('city', 'name')})
+UNION ALL SELECT 'city_name_not_null', (SELECT count(*) FROM city WHERE name IS NULL)
+UNION ALL SELECT 'weather_data_id_unique', ({_dup_sql('weather_data', 'id')})
+UNION ALL SELECT 'weather_data_time_not_null', (SELECT count(*) FROM weather_data WHERE recorded_at IS NULL)
+UNION ALL SELECT 'weather_city_fk',
+  (SELECT count(*) FROM weather w WHERE NOT EXISTS (SELECT 1 FROM city c WHERE c.id = w.city_id))
+UNION ALL SELECT 'weather_reading_fk',
+  (SELECT count(*) FROM weather w WHERE NOT EXISTS (SELECT 1 FROM weather_data d WHERE d.id = w.weather_data_id))
+UNION ALL SELECT 'daily_report_key_unique', ({_dup_sql('daily_report', 'city_id, report_date')})
+UNION ALL SELECT 'daily_report_city_fk',
+  (SELECT count(*) FROM daily_report r WHERE NOT EXISTS (SELECT 1 FROM city c WHERE c.id = r.city_id))
+UNION ALL SELECT 'monthly_avg_key_unique', ({_dup_sql('monthly_avg_by_status', 'report_month, weather_status')})
+UNION ALL SELECT 'monthly_avg_not_null', (SELECT count(*) FROM monthly_avg_by_status
+  WHERE report_month IS NULL OR weather_status IS NULL OR avg_temp IS NULL)
+UNION ALL SELECT 'monthly_extremes_month_unique', ({_dup_sql('monthly_extremes', 'report_month')})
+UNION ALL SELECT 'monthly_extremes_city_fk', (SELECT count(*) FROM monthly_extremes e
+  WHERE NOT EXISTS (SELECT 1 FROM city c WHERE c.id = e.min_city_id)
+     OR NOT EXISTS (SELECT 1 FROM city c WHERE c.id = e.max_city_id))
+"""
+
+
 # ---------------------------------------------------------------- deletes
 
 _CASCADE_TABLES = ("city", "weather", "weather_data", "daily_report", "monthly_avg_by_status", "monthly_extremes")
