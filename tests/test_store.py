@@ -211,3 +211,15 @@ def test_check_integrity_matches_reference_sql(spark, scale):
     expected = dict(con.sql(M.CHECK_INTEGRITY_SQL).fetchall())
     got = {r.check_name: r.violations for r in M.check_integrity(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stale_daily_reports_match_reference_sql(spark, scale):
+    import os
+    from tests.conftest import DATA_ROOT
+    folder = os.path.join(DATA_ROOT, scale)
+    con = duckdb.connect()
+    for name in ("city", "weather", "weather_data", "daily_report"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    expected = con.sql(M.STALE_DAILY_REPORTS_SQL).fetchall()
+    assert as_rows(M.stale_daily_reports(spark, folder).collect()) == as_rows(expected)

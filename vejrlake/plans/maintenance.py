@@ -18,6 +18,7 @@ from vejrlake.operators import reports as rp
 from vejrlake.operators import views
 from vejrlake.operators.joins import small_side
 from vejrlake.plans.ingest import ingest_batch, refresh_touched
+from vejrlake.plans.reports import DAILY_STATS_SQL
 from vejrlake.plans.store import ObservationStore
 from vejrlake.session import ensure_checkpoint_dir, new_run_dir
 from vejrlake.sources.sinks import write_json_lines
@@ -140,6 +141,17 @@ def stale_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("status").isNotNull()))
 
 
+STALE_DAILY_REPORTS_SQL = f"""WITH s AS (SELECT DISTINCT city_id, report_date, min_temp, max_temp, avg_temp
+  FROM daily_report), c AS ({DAILY_STATS_SQL})
+SELECT coalesce(s.city_id, c.city_id) AS city_id, coalesce(s.report_date, c.report_date) AS report_date,
+  CASE WHEN s.city_id IS NULL THEN 'missing_in_store' WHEN c.city_id IS NULL THEN 'no_readings'
+       ELSE 'different' END AS status,
+  s.avg_temp AS stored_avg, c.avg_temp AS computed_avg
+FROM s FULL OUTER JOIN c ON s.city_id = c.city_id AND s.report_date = c.report_date
+WHERE s.city_id IS NULL OR c.city_id IS NULL OR s.min_temp IS DISTINCT FROM c.min_temp
+   OR s.max_temp IS DISTINCT FROM c.max_temp OR s.avg_temp IS DISTINCT FROM c.avg_temp"""
+
+
 def _key_audit(df: DataFrame, keys: list[str], extra: dict | None = None) -> DataFrame:
     """One pass over a table: rows whose non-null key repeats, plus extra per-row rule counts.
 
