@@ -223,3 +223,18 @@ def test_stale_daily_reports_match_reference_sql(spark, scale):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     expected = con.sql(M.STALE_DAILY_REPORTS_SQL).fetchall()
     assert as_rows(M.stale_daily_reports(spark, folder).collect()) == as_rows(expected)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (M.upsert_daily_report, M.UPSERT_DAILY_REPORT_SQL),
+    (M.upsert_monthly_avg, M.UPSERT_MONTHLY_AVG_SQL),
+    (M.upsert_monthly_extremes, M.UPSERT_MONTHLY_EXTREMES_SQL),
+])
+def test_upserts_match_reference_sql(spark, small, job, sql):
+    con = duckdb.connect()
+    for name in ("city", "weather", "weather_data", "daily_report", "monthly_avg_by_status", "monthly_extremes"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{small}/{name}.parquet')")
+    rel = con.sql(sql)
+    df = job(spark, small)
+    assert df.columns == rel.columns
+    assert as_rows(df.collect()) == as_rows(rel.fetchall())

@@ -18,7 +18,7 @@ from vejrlake.operators import reports as rp
 from vejrlake.operators import views
 from vejrlake.operators.joins import small_side
 from vejrlake.plans.ingest import ingest_batch, refresh_touched
-from vejrlake.plans.reports import DAILY_STATS_SQL
+from vejrlake.plans.reports import DAILY_STATS_SQL, MONTH_EXTREMES_SQL, STATUS_MONTHLY_AVG_SQL
 from vejrlake.plans.store import ObservationStore
 from vejrlake.session import ensure_checkpoint_dir, new_run_dir
 from vejrlake.sources.sinks import write_json_lines
@@ -120,6 +120,21 @@ def upsert_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.report("monthly_extremes")
 
 
+UPSERT_DAILY_REPORT_SQL = f"""WITH c AS ({DAILY_STATS_SQL}), s AS (SELECT DISTINCT * FROM daily_report)
+SELECT report_date, city_id, min_temp, max_temp, avg_temp FROM c
+UNION ALL SELECT report_date, city_id, min_temp, max_temp, avg_temp FROM s
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.city_id = s.city_id AND c.report_date = s.report_date)"""
+
+UPSERT_MONTHLY_AVG_SQL = f"""WITH c AS ({STATUS_MONTHLY_AVG_SQL}), s AS (SELECT DISTINCT * FROM monthly_avg_by_status)
+SELECT report_month, weather_status, avg_temp FROM c
+UNION ALL SELECT report_month, weather_status, avg_temp FROM s
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.report_month = s.report_month AND c.weather_status = s.weather_status)"""
+
+UPSERT_MONTHLY_EXTREMES_SQL = f"""WITH c AS ({MONTH_EXTREMES_SQL})
+SELECT * FROM c UNION ALL
+SELECT * FROM monthly_extremes s WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.report_month = s.report_month)"""
+
+
 # ---------------------------------------------------------------- audits
 
 def stale_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
