@@ -229,6 +229,8 @@ def test_stale_daily_reports_match_reference_sql(spark, scale):
     (M.upsert_daily_report, M.UPSERT_DAILY_REPORT_SQL),
     (M.upsert_monthly_avg, M.UPSERT_MONTHLY_AVG_SQL),
     (M.upsert_monthly_extremes, M.UPSERT_MONTHLY_EXTREMES_SQL),
+    (M.rebuild_reports, M.REBUILD_REPORTS_SQL),
+    (M.current_period_reports, M.CURRENT_PERIOD_REPORTS_SQL),
 ])
 def test_upserts_match_reference_sql(spark, small, job, sql):
     con = duckdb.connect()

@@ -135,6 +135,19 @@ SELECT * FROM c UNION ALL
 SELECT * FROM monthly_extremes s WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.report_month = s.report_month)"""
 
 
+REBUILD_REPORTS_SQL = f"""WITH a AS ({STATUS_MONTHLY_AVG_SQL}), e AS ({MONTH_EXTREMES_SQL})
+SELECT a.report_month, a.weather_status, a.avg_temp, c1.name AS min_city, e.min_temp, e.min_recorded_at,
+  c2.name AS max_city, e.max_temp, e.max_recorded_at
+FROM a LEFT JOIN e ON e.report_month = a.report_month
+LEFT JOIN city c1 ON c1.id = e.min_city_id LEFT JOIN city c2 ON c2.id = e.max_city_id"""
+
+CURRENT_PERIOD_REPORTS_SQL = f"""WITH c AS (SELECT * FROM ({STATUS_MONTHLY_AVG_SQL}) x
+  WHERE report_month = DATE '2024-10-01'), s AS (SELECT DISTINCT * FROM monthly_avg_by_status)
+SELECT report_month, weather_status, avg_temp FROM c
+UNION ALL SELECT report_month, weather_status, avg_temp FROM s
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.report_month = s.report_month AND c.weather_status = s.weather_status)"""
+
+
 # ---------------------------------------------------------------- audits
 
 def stale_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
