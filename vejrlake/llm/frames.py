@@ -21,25 +21,28 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.Array], Sequence[np.ndarray | pa.Array | list]], results: str,
-              keep: Sequence[str] | None = None, text: str = "text") -> DataFrame:
+              keep: Sequence[str] | None = None, text: str = "text", also: str | None = None) -> DataFrame:
     """Rows of ``docs`` with result columns computed from their texts, slice by slice.
 
     ``work`` gets the texts of a slice and returns one array for each column
     of ``results`` (a DDL schema). ``keep`` names the input columns to pass on
     (all by default); one with the name of a result gives way to the result.
-    With an empty ``keep`` the arrays may have any length.
+    With an empty ``keep`` the arrays may have any length. ``also`` names a
+    column that ``work`` gets besides the texts.
     """
     fields = T._parse_datatype_string(results).fields
     names = [f.name for f in fields]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
     schema = T.StructType([docs.schema[c] for c in kept] + fields)
 
+    read = [text, *([also] if also else [])]
+
     def run(batches):
         for batch in slices(batches, text):
-            made = [a if isinstance(a, (pa.Array, pa.ChunkedArray)) else pa.array(a) for a in work(batch.column(text))]
+            made = [a if isinstance(a, (pa.Array, pa.ChunkedArray)) else pa.array(a) for a in work(*map(batch.column, read))]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + made, names=[*kept, *names])
 
-    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*kept, *read])).mapInArrow(run, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

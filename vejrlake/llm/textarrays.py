@@ -165,3 +165,16 @@ def row_sums(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(values) + 1, np.int64 if values.dtype.kind in "biu" else np.float64)
     np.cumsum(values, out=sums[1:])
     return sums[borders[1:]] - sums[borders[:-1]]
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of every ``width`` consecutive values, from running minima of blocks of that width."""
+    n = len(values) - width + 1
+    if n <= 0:
+        return values[:0]
+    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
+    padded[:len(values)] = values
+    blocks = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
