@@ -105,15 +105,16 @@ def _stretches(t: Texts, size: int) -> tuple[np.ndarray, ...]:
     return mix(hashes[anchor[begins]]), starts[begins], number, row, sums
 
 
-def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, keep: list[str] | None = None, text: str = "text") -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_characters: bool = False,
+                            keep: list[str] | None = None, text: str = "text") -> DataFrame:
     """Texts without the strings of ``size`` bytes that stand more than once in the corpus.
 
     Every byte covered by such a string goes, in all places where it stands;
     strings don't run from one text into the next, overlapping ones count, and
     all are judged on the texts as they came in. Adds ``n_bytes``,
     ``n_removed``, ``spans`` (start and end of each removed run, one after the
-    other) and ``clean_bytes``, which can begin or end inside a character. A
-    null text counts as empty. Repeated rows are repeats of each other. ``docs``
+    other) and ``clean_bytes``. With ``whole_characters``, characters that a
+    string cuts go as a whole, so the rest is valid text. A null text counts as empty. Repeated rows are repeats of each other. ``docs``
     must read the same rows in the same order each time, as a stored table does.
     """
     if size < GRAM_BYTES + PERIOD:
@@ -195,6 +196,9 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, keep: lis
         at = found.flatten().to_numpy(zero_copy_only=False)
         base = np.repeat(t.offsets[:-1], np.diff(found.offsets.to_numpy()))
         gone = covered(len(t.data), base + (at >> 32), base + (at & 0xFFFFFFFF))
+        if whole_characters:
+            character = np.cumsum((t.data & 0xC0) != 0x80)
+            gone = np.bincount(character, gone)[character] > 0
         edges = np.flatnonzero(np.diff(gone.view(np.int8), prepend=np.int8(0)))
         row = np.searchsorted(t.offsets, edges, side="right") - 1
         stay = ~gone
