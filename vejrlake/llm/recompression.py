@@ -23,8 +23,11 @@ from vejrlake.llm.textarrays import SPACED, Texts, covered, mix, ranges, row_sum
 WINDOW_WORDS = 13
 # Words that decide a symbol, its neighbours included; symbols that depend on more aren't used.
 SYMBOL_WORDS = 5
+# Words compared around a symbol: enough that unrelated texts hardly ever agree.
+AROUND_WORDS = 8
 
 _NONE = np.uint64(2**64 - 1)
+_PLACE = np.uint64(2**32 - 1)
 
 
 def name_symbols(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,13 +55,19 @@ def name_symbols(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def shared_symbols(words: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
-    """For every ``size``-word window, the least symbol that the window decides alone, else the window's own hash."""
+    """A hash for every ``size``-word window that it has in common with its neighbours: the words around its least symbol.
+
+    Only symbols that the window decides alone count, so equal windows have
+    equal hashes. A window without one has the hash of all its words.
+    """
     symbols, low, high = name_symbols(words, first)
     fits = (high - low <= SYMBOL_WORDS) & (low >= 0)
     at = np.full(len(words), _NONE)
-    np.minimum.at(at, low[fits], mix(symbols[fits]))
-    least = sliding_min(at, size - SYMBOL_WORDS + 1)[:max(0, len(words) - size + 1)]
-    return np.where(least == _NONE, window_hashes(words, size), least)
+    np.minimum.at(at, low[fits], mix(symbols[fits]) & ~_PLACE | low[fits].astype(np.uint64))
+    least = sliding_min(at, size - AROUND_WORDS + 1)[:max(0, len(words) - size + 1)]
+    none = least == _NONE
+    around = window_hashes(words, AROUND_WORDS)
+    return np.where(none, window_hashes(words, size), around[np.where(none, 0, least & _PLACE).astype(np.int64)]) if len(least) else least
 
 
 def _windows(t: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +81,7 @@ def _windows(t: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep: list[str] | None = None, text: str = "text") -> DataFrame:
     """Texts without the passages that a document of smaller ``doc_id`` holds, too.
 
-    A word goes if it lies in a window of ``size`` words (at least 10) that
+    A word goes if it lies in a window of ``size`` words (at least 8) that
     also starts in a document with a smaller id. Adds ``n_words``,
     ``n_removed`` and ``clean_text``, the other words joined by one space.
     Words are divided by ASCII white space. A null text has no words; rows
@@ -80,8 +89,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep: li
     other alone. ``docs`` must read the same rows in the same order each time,
     as a stored table does.
     """
-    if size < 2 * SYMBOL_WORDS:
-        raise ValueError(f"windows need at least {2 * SYMBOL_WORDS} words")
+    if size < AROUND_WORDS:
+        raise ValueError(f"windows need at least {AROUND_WORDS} words")
     results = ["n_words", "n_removed", "clean_text"]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in results]
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("_rank"),
