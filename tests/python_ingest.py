@@ -7,7 +7,7 @@ from decimal import Decimal, ROUND_HALF_UP
 import pyarrow.parquet as pq
 
 STATUSES = ["Drizzle", "Rain", "Snow", "Freezing drizzle", "Freezing rain", "Graupel", "Hail"]
-PAT = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})-([0-9]{4})-([0-9]{1,2}):([0-9]{1,2})$")
+PAT = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})-([0-9]{4})-([0-9]{1,2}):([0-9]{1,2})\Z")
 
 def rc(name):
     raise ValueError(name)

@@ -99,3 +99,12 @@ def test_json_document_check():
 def test_json_ok_column(spark):
     df = spark.createDataFrame([(bytearray(b"{}"),), (bytearray(b"{"),), (None,)], "v binary")
     assert [r[0] for r in df.select(jsontext.json_ok("v")).collect()] == [True, False, False]
+
+
+def test_json_nested_beyond_the_parser():
+    from vejrlake.functions.jsontext import _is_deep_json, is_json_document
+    deep = "[" * 20_000 + "]" * 20_000
+    assert is_json_document(deep) and not is_json_document(deep + "]") and not is_json_document(deep[:-1])
+    good = ['{"a":[1,{}],"a":"x\\n"}', " 7 ", '"x"', "[]", "[null,true]", "-1.5e3"]
+    bad = ["", "[1,]", "{,}", '{"a"}', "[}", "1 2", "{\"a\":1,}", "[1 2]", "01", "NaN", '"\t"', "]"]
+    assert all(map(_is_deep_json, good)) and not any(map(_is_deep_json, bad))

@@ -194,7 +194,7 @@ def test_refreshed_monthly_means_equal_a_recompute_from_the_store(spark, small):
     months = {r.report_month for r in ing.touched_keys(result.accepted)
               .select(F.trunc("report_date", "month").alias("report_month")).collect()}
     direct = {(r.report_month, r.weather_status): r.avg_temp
-              for r in rp.monthly_avg_by_status(store.readings()).collect() if r.report_month in months}
+              for r in rp.monthly_avg_by_status(store.town_readings()).collect() if r.report_month in months}
     stored = {(r.report_month, r.weather_status): r.avg_temp
               for r in store.report("monthly_avg_by_status").collect() if r.report_month in months}
     assert stored == direct
@@ -240,3 +240,33 @@ def test_upserts_match_reference_sql(spark, small, job, sql):
     df = job(spark, small)
     assert df.columns == rel.columns
     assert as_rows(df.collect()) == as_rows(rel.fetchall())
+
+
+def test_creating_a_store_again_keeps_its_rows(spark, small):
+    store = M.new_store(spark, small)
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    before = store.towns().count()
+    try:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        assert before and store.create().towns().count() == before
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+
+
+def test_means_count_readings_stored_without_a_refresh(spark, small):
+    # Made-up readings of one town, stored in two batches of which only the second is refreshed.
+    def raw(first, temps):
+        return _raw_messages(spark, [(first + i, dt.datetime(2031, 3, 2, 10 + i), {
+            "city": "Made Up Town", "latitude": 55.5, "longitude": 12.5, "temperature": t, "wind_speed": 3.0,
+            "precipitation": "Hail", "updated_time": f"0{first}/03-2031-0{i + 1}:00"}) for i, t in enumerate(temps)])
+    store = M.new_store(spark, small)
+    ing.ingest_batch(store, raw(1, [10, 10, 10]), 0)
+    ing.refresh_touched(store, ing.ingest_batch(store, raw(5, [0]), 1).accepted)
+    means = {r.report_month: r.avg_temp for r in store.report("monthly_avg_by_status").where("weather_status = 'Hail'").collect()}
+    assert means[dt.date(2031, 3, 1)] == Decimal("7.50")
+
+
+def test_deleting_towns_deletes_their_extremes(spark, small):
+    counts = {r.table_name: (r.rows_before, r.rows_after) for r in M.cascade_delete(spark, small).collect()}
+    gone = Tables(spark, small).monthly_extremes.where("min_city_id IN (1, 2) OR max_city_id IN (1, 2)").count()
+    assert counts["monthly_extremes"][0] - counts["monthly_extremes"][1] == gone

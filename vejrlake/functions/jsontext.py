@@ -10,6 +10,7 @@ refused. Only a boolean crosses back to the JVM; decoding stays in Spark.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -20,6 +21,40 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(name)
 
 
+_TOKEN = re.compile(r'''[ \t\r\n]*(?:([][{}:,])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null))''')
+
+
+def _is_deep_json(text: str) -> bool:
+    """Validity of a text nested too deeply for the parser: one pass with a stack of open brackets."""
+    at, open_, due = 0, [], "value"
+    text = text.rstrip(" \t\r\n")
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        if not token or due == "end":
+            return False
+        at, (mark, string, _) = token.end(), token.groups()
+        if due in ("value", "first value") and mark in ("[", "{"):
+            open_.append(mark)
+            due = "first value" if mark == "[" else "first key"
+            continue
+        if due in ("key", "first key") and string:
+            due = "colon"
+            continue
+        if due == "colon" and mark == ":":
+            due = "value"
+            continue
+        if due == "more" and mark == ",":
+            due = "value" if open_[-1] == "[" else "key"
+            continue
+        closes = mark in ("]", "}") and open_ and open_[-1] + mark in ("[]", "{}") and due in ("more", "first value" if mark == "]" else "first key")
+        if closes:
+            open_.pop()
+        elif mark or due not in ("value", "first value"):
+            return False
+        due = "more" if open_ else "end"
+    return due == "end"
+
+
 def is_json_document(data: bytes | str | None) -> bool:
     """True when ``data`` is UTF-8 text holding exactly one JSON value."""
     if data is None:
@@ -30,7 +65,9 @@ def is_json_document(data: bytes | str | None) -> bool:
             text = bytes(text).decode("utf-8")
         json.loads(text, parse_constant=_refuse_constant)
         return True
-    except (ValueError, UnicodeDecodeError, RecursionError):
+    except RecursionError:
+        return _is_deep_json(text)
+    except ValueError:
         return False
 
 

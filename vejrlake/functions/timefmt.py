@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vejrlake.schemas import LOCAL_TZ
 
 # day/month-year-hour:minute with 1-2 digit fields and a 4-digit year, as a whole string.
-_WIRE_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})-([0-9]{4})-([0-9]{1,2}):([0-9]{1,2})$"
+_WIRE_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})-([0-9]{4})-([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -36,10 +36,10 @@ def linked_readings(weather: DataFrame, weather_data: DataFrame) -> DataFrame:
 def load_observations(weather: DataFrame, weather_data: DataFrame) -> DataFrame:
     """The observation fact: one row per distinct link whose reading exists, plus ``recorded_date``.
 
-    Joining first and removing repeated links afterwards lets the duplicate
-    removal reuse the join's partitioning by reading id (no second shuffle).
+    Removing repeats after the join reuses its partitioning by reading id, and
+    as it compares whole rows, filters on time still reach the readings' scan.
     """
-    joined = linked_readings(weather, weather_data).dropDuplicates(["id", "city_id"])
+    joined = linked_readings(weather, weather_data).distinct()
     return joined.select(*[F.col(f.name) for f in OBSERVATIONS.fields if f.name != "recorded_date"],
                          F.to_date("recorded_at").alias("recorded_date"))
 

@@ -47,6 +47,8 @@ def monthly_avg_by_status(readings: DataFrame, year: int | None = None, month: i
     Null statuses and groups without any temperature are left out. Columns:
     ``report_month, weather_status, avg_temp``.
     """
+    if (year is None) != (month is None):
+        raise ValueError("give both a year and a month, or neither")
     rows = readings.filter(F.col("weather_status").isNotNull())
     if year is not None and month is not None:
         from vejrlake.operators.readings import filter_month

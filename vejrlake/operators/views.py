@@ -60,6 +60,8 @@ def monthly_report(avgs: DataFrame, extremes: DataFrame, city: DataFrame,
     Extremes and names are left-joined, so a month without an extremes row keeps
     its status rows with null extremes. Ordered by month, then status text.
     """
+    if (year is None) != (month is None):
+        raise ValueError("give both a year and a month, or neither")
     rows = avgs
     if year is not None and month is not None:
         rows = filter_month(avgs, year, month, column="report_month")

@@ -31,7 +31,7 @@ from vejrlake.operators import messages as msg
 from vejrlake.operators import reports as rp
 from vejrlake.operators import towns as tw
 from vejrlake.functions.aggregate import exact_mean
-from vejrlake.plans.store import ObservationStore, status_sums
+from vejrlake.plans.store import ObservationStore, calendar_days
 from vejrlake.session import ensure_checkpoint_dir
 
 
@@ -50,21 +50,22 @@ def classify_batch(raw: DataFrame) -> DataFrame:
 
 def _not_stored_before(rows: DataFrame, stored: DataFrame, date_col: str, id_col: str,
                        batch_id: int) -> DataFrame:
-    """Rows whose id is not already stored by another batch in the same date partition."""
+    """Rows whose id is not already stored by another batch in the same date partition; other dates aren't read."""
     earlier = (stored.filter(F.col("batch_id") != F.lit(int(batch_id)))
+               .filter(F.col(date_col).isin(calendar_days(rows, date_col)))
                .select(F.col(date_col), F.col(id_col)))
     return rows.join(earlier, [date_col, id_col], "left_anti")
 
 
 def ingest_batch(store: ObservationStore, raw: DataFrame, batch_id: int) -> BatchResult:
     """Validate one batch of raw records, register unseen towns and append readings and rejects."""
-    received = raw.count()
-    if received == 0:
-        empty = store.spark.createDataFrame([], "id bigint")
-        return BatchResult(batch_id, 0, empty, empty)
     ensure_checkpoint_dir(store.spark)
     classified = classify_batch(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        received = classified.count()
+        if received == 0:
+            empty = store.spark.createDataFrame([], "id bigint")
+            return BatchResult(batch_id, 0, empty, empty)
         accepted = (msg.one_per_message(msg.accepted_readings(classified))
                     .withColumn("recorded_date", F.to_date("recorded_at")))
         accepted = _not_stored_before(accepted.withColumnRenamed("message_id", "id"),
@@ -85,6 +86,7 @@ def ingest_batch(store: ObservationStore, raw: DataFrame, batch_id: int) -> Batc
         with_ids = tw.attach_city_ids(accepted, store.towns())
         store.write_readings(with_ids.select("id", "city_id", "recorded_at", "temperature_celsius",
                                              "wind_speed_ms", "weather_status", "time_imputed"), batch_id)
+        store.write_status_sums(with_ids, batch_id)
         store.write_rejects(rejects, batch_id)
         store.write_batch_count(store.spark.createDataFrame([(received,)], "received bigint"), batch_id)
     finally:
@@ -107,17 +109,15 @@ def refresh_touched(store: ObservationStore, batch_readings: DataFrame) -> bool:
     Returns False when the batch touched nothing (and nothing is written).
     """
     keys = touched_keys(batch_readings)
-    if keys.isEmpty():
+    dates = calendar_days(keys, "report_date")
+    if not dates:
         return False
-    dates = keys.select(F.col("report_date").alias("recorded_date")).distinct()
-    rows = store.readings().join(dates, "recorded_date", "left_semi")
+    rows = store.readings().where(F.col("recorded_date").isin(dates))
     daily = rp.daily_stats(rows).join(keys, ["city_id", "report_date"], "left_semi")
     store.upsert("daily_report", daily)
-    store.upsert("daily_status_sums", status_sums(rows))
 
-    months = keys.select(F.trunc("report_date", "month").alias("report_month")).distinct()
-    month_sums = (store.report("daily_status_sums")
-                  .join(months, "report_month", "left_semi")
+    months = sorted({d.replace(day=1) for d in dates})
+    month_sums = (store.read("daily_status_sums").where(F.col("report_month").isin(months))
                   .groupBy("report_month", "weather_status")
                   .agg(F.sum("sum_cents").alias("_s"), F.sum("n").alias("_n")))
     means = (month_sums.select("report_month", "weather_status", exact_mean("_s", "_n").alias("avg_temp"))
@@ -125,8 +125,7 @@ def refresh_touched(store: ObservationStore, batch_readings: DataFrame) -> bool:
     store.upsert("monthly_avg_by_status", means)
 
     month_daily = (store.report("daily_report")
-                   .withColumn("report_month", F.trunc("report_date", "month"))
-                   .join(months, "report_month", "left_semi").drop("report_month"))
+                   .where(F.trunc("report_date", "month").isin(months)))
     store.upsert("monthly_extremes", rp.month_extremes(month_daily))
     return True
 

@@ -311,35 +311,19 @@ _PARTITION_OF = {"daily_report": "report_date", "monthly_avg_by_status": "report
 def cascade_delete(spark: SparkSession, data_dir: str, city_ids: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Delete towns with their dependents from a copy of the six tables; row counts before and after.
 
-    Each table is rewritten without the deleted rows from a checkpointed copy;
-    report tables are partitioned, and a whole-table overwrite drops any
-    partition left empty. Running it again with the same ids changes nothing.
+    The rows that stay are written once, to a new folder, so no partition of a
+    deleted town is left behind. Running it again with the same ids changes
+    nothing.
     """
     t = Tables(spark, data_dir)
     root = new_run_dir(spark, "tables")
-    ensure_checkpoint_dir(spark)
-
-    def write(df: DataFrame, name: str) -> None:
-        w = df.write.mode("overwrite")
-        if name in _PARTITION_OF:
-            w = w.partitionBy(_PARTITION_OF[name])
-        w.parquet(f"{root}/{name}")
-
-    def read(name: str) -> DataFrame:
-        schema = S.TABLE_SCHEMAS[name]
-        return conform(spark.read.schema(schema).parquet(f"{root}/{name}"), schema)
-
-    for name in _CASCADE_TABLES:
-        write(getattr(t, name), name)
-    before = {name: read(name).count() for name in _CASCADE_TABLES}
-    current = {name: read(name) for name in _CASCADE_TABLES}
-    changed = delete_towns(current, list(city_ids))
-    # Materialise every result before any table is overwritten: readings depend on the old links.
-    kept = {name: changed[name].checkpoint(eager=True)
-            for name in ("city", "weather", "weather_data", "daily_report", "monthly_extremes")}
-    for name, df in kept.items():
-        write(df, name)
-    counts = [(name, before[name], read(name).count()) for name in _CASCADE_TABLES]
+    current = {name: getattr(t, name) for name in _CASCADE_TABLES}
+    counts = []
+    for name, kept in delete_towns(current, list(city_ids)).items():
+        writer = kept.write.partitionBy(_PARTITION_OF[name]) if name in _PARTITION_OF else kept.write
+        writer.parquet(f"{root}/{name}")
+        written = spark.read.schema(S.TABLE_SCHEMAS[name]).parquet(f"{root}/{name}")
+        counts.append((name, current[name].count(), written.count()))
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
 

@@ -21,6 +21,8 @@ Tables are not atomic across each other; every step is repeatable instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,18 +63,18 @@ BATCH_COUNTS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-# Per-day, per-status cent sums and counts of temperatures: the parts monthly status means are added from.
-# Days x statuses rows only, so it is partitioned by month.
+# Cent sums and counts of temperatures for each batch, day and status, registered towns only: monthly
+# status means are added up from them, so no refresh needs to read the readings of a whole month.
 DAILY_STATUS_SUMS = T.StructType([
     T.StructField("report_date", T.DateType()),
     T.StructField("weather_status", T.StringType()),
     T.StructField("sum_cents", T.LongType()),
     T.StructField("n", T.LongType()),
     T.StructField("report_month", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 REPORTS = {
-    "daily_status_sums": (DAILY_STATUS_SUMS, ["report_date", "weather_status"], "report_month"),
     "daily_report": (S.DAILY_REPORT, ["city_id", "report_date"], "report_date"),
     "monthly_avg_by_status": (S.MONTHLY_AVG_BY_STATUS, ["report_month", "weather_status"], "report_month"),
     "monthly_extremes": (S.MONTHLY_EXTREMES, ["report_month"], "report_month"),
@@ -83,9 +85,16 @@ _PARTITIONS = {
     "readings": ["recorded_date", "batch_id"],
     "rejects": ["received_date", "batch_id"],
     "batch_counts": ["batch_id"],
+    "daily_status_sums": ["report_month", "batch_id"],
 }
-_ROW_KEYS = {"towns": ["id"], "readings": ["id"], "rejects": ["message_id"], "batch_counts": []}
-_SCHEMAS = {"towns": TOWNS, "readings": READINGS, "rejects": REJECTS, "batch_counts": BATCH_COUNTS}
+_ROW_KEYS = {"towns": ["id"], "readings": ["id"], "rejects": ["message_id"], "batch_counts": [], "daily_status_sums": ["report_date"]}
+_SCHEMAS = {"towns": TOWNS, "readings": READINGS, "rejects": REJECTS, "batch_counts": BATCH_COUNTS,
+            "daily_status_sums": DAILY_STATUS_SUMS}
+
+
+def calendar_days(df: DataFrame, column: str) -> list[dt.date]:
+    """The distinct dates of a partition column: few, whatever the number of rows, and a filter on them prunes folders."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
 def status_sums(readings: DataFrame) -> DataFrame:
@@ -128,10 +137,10 @@ class ObservationStore:
         return conform(self.spark.read.schema(schema).parquet(self.path(table)), schema)
 
     def create(self) -> ObservationStore:
-        """Create every table folder empty (so readers never meet a missing path)."""
+        """Create the table folders that are absent, so readers never meet a missing path; existing tables stay as they are."""
         for table, schema in list(_SCHEMAS.items()) + [(n, v[0]) for n, v in REPORTS.items()]:
             parts = _PARTITIONS.get(table) or [REPORTS[table][2]]
-            (self.spark.createDataFrame([], schema).write.mode("overwrite")
+            (self.spark.createDataFrame([], schema).write.mode("ignore")
              .partitionBy(*parts).parquet(self.path(table)))
         return self
 
@@ -154,11 +163,10 @@ class ObservationStore:
                 F.lit(BASE_BATCH).cast("bigint").alias("batch_id"))
             self._write(hist, "readings")
             if with_reports:
-                self._write(status_sums(self.readings()), "daily_status_sums")
+                self.write_status_sums(self.town_readings(), BASE_BATCH)
         if with_reports:
             for name, (schema, keys, _) in REPORTS.items():
-                if name != "daily_status_sums":
-                    self._write(conform(getattr(tables, name), schema).dropDuplicates(keys), name)
+                self._write(conform(getattr(tables, name), schema).dropDuplicates(keys), name)
         return self
 
     # ------------------------------------------------------------------ views
@@ -196,6 +204,10 @@ class ObservationStore:
                       .withColumn("recorded_date", F.to_date("recorded_at")), READINGS)
         self._write(out, "readings")
 
+    def write_status_sums(self, rows: DataFrame, batch_id: int) -> None:
+        """Write what a batch's readings add to the monthly status means."""
+        self._write(status_sums(rows).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), "daily_status_sums")
+
     def write_rejects(self, rows: DataFrame, batch_id: int) -> None:
         out = conform(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
                       .withColumn("received_date", F.to_date("received_at")), REJECTS)
@@ -214,12 +226,12 @@ class ObservationStore:
         """
         schema, keys, part = REPORTS[name]
         new = conform(new_rows, schema)
-        if new.isEmpty():
-            return False
         ensure_checkpoint_dir(self.spark)
         new = new.checkpoint(eager=True)
-        touched = new.select(part).distinct()
-        old = self.read(name).join(touched, part, "left_semi")
+        touched = calendar_days(new, part)
+        if not touched:
+            return False
+        old = self.read(name).where(F.col(part).isin(touched))
         merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
         self._write(merged.checkpoint(eager=True), name)
         return True

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vejrlake.schemas import LOCATIONS
+from vejrlake.sources.tables import conform
 
 # A plain decimal number with a dot, optionally signed, surrounding white space allowed.
 _PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
@@ -13,11 +14,8 @@ _PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 def read_locations_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Read the town list CSV by header name, every column as text."""
-    return (spark.read
-            .option("header", "true")
-            .option("encoding", encoding)
-            .schema(LOCATIONS)
-            .csv(path))
+    raw = spark.read.option("header", "true").option("encoding", encoding).csv(path)
+    return conform(raw, LOCATIONS)
 
 
 def parse_locations(raw: DataFrame) -> DataFrame:

@@ -39,23 +39,38 @@ def newest_per_town(accepted: DataFrame) -> DataFrame:
     return best.select("city", *[F.col(f"r.{c}").alias(c) for c in _FIELDS])
 
 
+def _versions(spark: SparkSession, table_path: str) -> DataFrame:
+    schema = T.StructType([*LATEST.fields, T.StructField("version", T.LongType())])
+    return spark.read.schema(schema).parquet(table_path)
+
+
+def _newest(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
+    """The complete table of the last batch (before batch ``before``)."""
+    versions = _versions(spark, table_path)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    last = versions.agg(F.max("version")).first()[0]
+    return conform(versions.where(F.col("version") == F.lit(last)), LATEST)
+
+
 def _merge_into(table_path: str):
+    """Write the whole table anew for each batch, from the version before: a crash while writing loses nothing."""
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         ensure_checkpoint_dir(spark)
         changed = conform(updates, LATEST).checkpoint(eager=True)
         if changed.isEmpty():
             return
-        current = conform(spark.read.schema(LATEST).parquet(table_path), LATEST)
+        current = _newest(spark, table_path, before=batch_id)
         merged = current.join(changed.select("city"), "city", "left_anti").unionByName(changed)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(table_path)
+        merged.write.mode("overwrite").parquet(f"{table_path}/version={int(batch_id)}")
     return merge
 
 
 def start_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the latest-reading stream writing to ``table_path`` (created empty if new)."""
-    spark.createDataFrame([], LATEST).write.mode("ignore").parquet(table_path)
+    spark.createDataFrame([], LATEST).write.mode("ignore").parquet(f"{table_path}/version=-1")
     accepted = msg.accepted_readings(msg.classify_messages(message_stream(spark, source, max_files_per_trigger)))
     writer = (newest_per_town(accepted).writeStream.outputMode("update")
               .foreachBatch(_merge_into(table_path))
@@ -66,4 +81,5 @@ def start_latest(spark: SparkSession, source: str, table_path: str, checkpoint:
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    return conform(spark.read.schema(LATEST).parquet(table_path), LATEST)
+    """The newest reading of each town after the last complete batch."""
+    return _newest(spark, table_path)
