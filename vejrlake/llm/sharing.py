@@ -59,18 +59,26 @@ def dealt(bucket: np.ndarray, columns: Sequence[np.ndarray]) -> list[pa.Array]:
     order = np.argsort(bucket, kind="stable")
     starts, sizes = groups(bucket[order])
     borders = pa.array(np.append(starts, len(bucket)), pa.int32())
-    return [pa.array(bucket[order][starts], pa.int32())] + [pa.ListArray.from_arrays(borders, pa.array(c[order])) for c in columns]
+    return [pa.array(bucket[order][starts].astype(np.int32))] + [pa.ListArray.from_arrays(borders, pa.array(c[order])) for c in columns]
 
 
-def by_row(rows: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
-    """One row for each document: what was found there."""
-    return pa.RecordBatch.from_arrays(dealt_rows(rows, found), names=["row", "found"])
+def by_document(rows: np.ndarray, found: np.ndarray, n: int) -> pa.RecordBatch:
+    """What was found in which documents, dealt to the documents' buckets."""
+    return pa.RecordBatch.from_arrays(dealt(rows % n, [rows, found]), names=["bucket", "rows", "found"])
 
 
-def dealt_rows(rows: np.ndarray, found: np.ndarray) -> list[pa.Array]:
-    order = np.argsort(rows, kind="stable")
-    starts, sizes = groups(rows[order])
-    return [pa.array(rows[order][starts]), pa.ListArray.from_arrays(pa.array(np.append(starts, len(rows)), pa.int32()), pa.array(found[order]))]
+def collected(found: DataFrame, kind: str) -> DataFrame:
+    """One row for each document from the batches of ``by_document``: all that was found there, an array of ``kind``."""
+    def merge(batches):
+        held = [[b.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("rows", "found")] for b in batches if b.num_rows]
+        if held:
+            rows, values = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(rows, kind="stable")
+            starts, _ = groups(rows[order])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(rows)), pa.int32()), pa.array(values[order]))
+            yield pa.RecordBatch.from_arrays([pa.array(rows[order][starts]), lists], names=["row", "found"])
+
+    return found.repartition(buckets(found) // BUCKETS_A_PARTITION, "bucket").mapInArrow(merge, f"row long, found array<{kind}>")
 
 
 def _gathered(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
@@ -120,19 +128,18 @@ def matching_places(df: DataFrame, places_of: Callable[[pa.RecordBatch], list[np
                 columns = [part.column(c).flatten().to_numpy(zero_copy_only=False) for c in part.schema.names[1:]]
                 if mask is settled:
                     if len(columns[0]):
-                        yield by_row(columns[1], columns[3] if wide else columns[0])
+                        yield by_document(columns[1], columns[3] if wide else columns[0], n)
                 else:
                     held.append(columns)
         if held:
             columns = sort([np.concatenate(c) for c in zip(*held)])
             matched = rule(columns[0], columns[2] if wide else columns[1])[0]
             if matched.any():
-                yield by_row(columns[1][matched], (columns[3] if wide else columns[0])[matched])
+                yield by_document(columns[1][matched], (columns[3] if wide else columns[0])[matched], n)
 
-    found = "int" if wide else "long"
-    return (df.mapInArrow(send, schema).repartition(n // BUCKETS_A_PARTITION, "bucket")
-            .mapInArrow(settle, f"row long, found array<{found}>")
-            .groupBy("row").agg(F.flatten(F.collect_list("found")).alias("found")))
+    kind = "int" if wide else "long"
+    return collected(df.mapInArrow(send, schema).repartition(n // BUCKETS_A_PARTITION, "bucket")
+                     .mapInArrow(settle, f"bucket int, rows array<long>, found array<{kind}>"), kind)
 
 
 def split_by_match(numbered: DataFrame, found: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:

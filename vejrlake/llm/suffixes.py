@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vejrlake.llm.frames import map_texts, read_documents
-from vejrlake.llm.sharing import BUCKETS_A_PARTITION, buckets, by_row, dealt, found_twice, groups, matching_places, split_by_match, with_found
+from vejrlake.llm.sharing import BUCKETS_A_PARTITION, buckets, by_document, collected, dealt, found_twice, groups, matching_places, split_by_match, with_found
 from vejrlake.llm.textarrays import Texts, byte_hashes, covered, mix, ranges, row_sums, slices, sliding_min
 
 REPEAT_BYTES = 200
@@ -38,14 +38,12 @@ def _heads(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _ranks(*parts: np.ndarray) -> np.ndarray:
-    """Rank of each row of a table in sorted order; equal rows have equal ranks."""
-    order = np.lexsort(parts[::-1])
-    new = np.zeros(len(order), np.int64)
-    for p in parts:
-        new[1:] |= p[order][1:] != p[order][:-1]
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Rank of each value in sorted order; equal values have equal ranks."""
+    order = np.argsort(values)
+    ordered = values[order]
     out = np.empty(len(order), np.int64)
-    out[order] = np.cumsum(new)
+    out[order] = np.cumsum(np.append(np.zeros(min(1, len(order)), bool), ordered[1:] != ordered[:-1]))
     return out
 
 
@@ -58,7 +56,7 @@ def cover_ranks(text: np.ndarray, heads: np.ndarray, most: int) -> tuple[np.ndar
     length = PERIOD
     while 2 * length <= most:
         second = np.where(sample + length < n, ranks[np.minimum(sample + length, n - 1)], -1)
-        ranks[sample] = _ranks(ranks[sample], second)
+        ranks[sample] = _ranks(ranks[sample] * (n + 1) + second + 1)
         length *= 2
     return ranks, length
 
@@ -80,10 +78,12 @@ def repeated_suffixes(text: np.ndarray, starts: np.ndarray, size: int) -> np.nda
     for offset in range(PERIOD):
         here = np.flatnonzero(np.isin((at + offset) % PERIOD, COVER))
         p = at[here]
-        parts = (heads[p], ranks[p + offset].astype(np.uint64), ranks[p + offset + step].astype(np.uint64), heads[p + size - 16], heads[p + size - 8])
-        joint = _ranks(*parts)
-        shared = np.bincount(joint) > 1
-        keys.append(here[shared[joint]])
+        joint = heads[p]
+        for part in (ranks[p + offset], ranks[p + offset + step], heads[p + size - 16], heads[p + size - 8]):
+            joint = mix(joint + part.astype(np.uint64))
+        order = np.argsort(joint)
+        _, sizes = groups(joint[order])
+        keys.append(here[order[np.repeat(sizes > 1, sizes)]])
     out[tied[np.concatenate(keys)]] = True
     return out
 
@@ -122,7 +122,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
     results = ["n_bytes", "n_removed", "spans", "clean_bytes"]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in results]
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("_text"), F.struct(*kept).alias("_kept"))
-    n = FINER * buckets(docs)
+    buckets_of_rows = buckets(docs)
+    n = FINER * buckets_of_rows
 
     def anchors_of(batch):
         if batch is None:
@@ -163,7 +164,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
     def spans(rows, starts, numbers):
         """The bytes under runs of repeated strings, start and end in one number."""
         starts, numbers = starts.astype(np.int64), numbers.astype(np.int64)
-        return by_row(rows, starts << 32 | starts + numbers + size - 1)
+        return by_document(rows, starts << 32 | starts + numbers + size - 1, buckets_of_rows)
 
     def sort_bucket(held):
         rows, starts, numbers = (np.concatenate([h[i] for h in held]).astype(np.int64) for i in range(3))
@@ -209,11 +210,10 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
         return [np.diff(t.offsets) - 1, row_sums(gone, t.offsets), lists, pa.array([raw[a:b] for a, b in zip(borders, borders[1:])], pa.binary())]
 
     none, some = split_by_match(numbered, matching_places(numbered.select("row", "_text"), anchors_of, found_twice, "_text"), "strings")
-    repeats = (some.select("row", "_text", "found")
-               .mapInArrow(send, "bucket int, rows array<long>, starts array<int>, numbers array<int>, bytes binary")
-               .repartition(buckets(docs) // BUCKETS_A_PARTITION, "bucket").sortWithinPartitions("bucket")
-               .mapInArrow(settle, "row long, found array<long>")
-               .groupBy("row").agg(F.flatten(F.collect_list("found")).alias("found")))
+    repeats = collected(some.select("row", "_text", "found")
+                        .mapInArrow(send, "bucket int, rows array<long>, starts array<int>, numbers array<int>, bytes binary")
+                        .repartition(buckets_of_rows // BUCKETS_A_PARTITION, "bucket").sortWithinPartitions("bucket")
+                        .mapInArrow(settle, "bucket int, rows array<long>, found array<long>"), "long")
     return map_texts(with_found(none, some, repeats), rewrite, "n_bytes long, n_removed long, spans array<int>, clean_bytes binary",
                      ["_kept"], "_text", also="found").select("_kept.*", *results)
 
