@@ -200,8 +200,16 @@ class BigramModel:
         """Training count of each pair, 0 for those seen less than twice."""
         return self.folder.find("pair", pairs, ["pair-count"])[1][0]
 
+    def log_probabilities(self, column: pa.Array) -> np.ndarray:
+        """Log10 probability of every token after the one before it, an end after each text included."""
+        return self._scored(column)[3]
+
     def score(self, column: pa.Array) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, base score and model score of each text."""
+        borders, *figures = self._scored(column)
+        return np.diff(borders), *(row_sums(x, borders) for x in figures)
+
+    def _scored(self, column: pa.Array) -> tuple[np.ndarray, ...]:
         tokens, borders = _tokens(column)
         before, pairs = _pairs(tokens, borders)
         words, place = np.unique(np.append(tokens, before), return_inverse=True)
@@ -213,7 +221,7 @@ class BigramModel:
         pair = self.pair_counts(pairs)
         higher = (pair - self.pair_discounts[np.minimum(pair, 3).astype(int)]) / np.maximum(count[context], 1)
         score = np.log10(higher + np.where(there, free, 1)[context] * lower[place])
-        return np.diff(borders), row_sums(there[place], borders), row_sums(base[place], borders), row_sums(score, borders)
+        return borders, there[place], base[place], score
 
 
 def train(docs: DataFrame, text: str = "text") -> BigramModel:
