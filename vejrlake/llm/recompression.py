@@ -117,8 +117,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep: li
         return [window_hashes(words, size)[starts], batch.column("row").to_numpy()[row], batch.column("_rank").to_numpy()[row],
                 (starts - first[row]).astype(np.int32)]
 
-    none, some = split_by_match(numbered, matching_places(numbered.select("row", "_text"), symbols_of, found_twice, "_text"), "passages")
-    repeats = matching_places(some.select("row", "_rank", "_text", "found"), windows_of, found_before, "_text")
+    none, some, hints = split_by_match(numbered, matching_places(numbered.select("row", "_text"), symbols_of, found_twice, "_text"), "passages")
+    repeats = matching_places(some.select("row", "_rank", "_text").join(hints, "row"), windows_of, found_before, "_text")
 
     def rewrite(column, found):
         t = Texts(column)

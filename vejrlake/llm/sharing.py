@@ -142,16 +142,16 @@ def matching_places(df: DataFrame, places_of: Callable[[pa.RecordBatch], list[np
                      .mapInArrow(settle, f"bucket int, rows array<long>, found array<{kind}>"), kind)
 
 
-def split_by_match(numbered: DataFrame, found: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """The documents without a match, and those with one together with what was found, stored."""
+def split_by_match(numbered: DataFrame, found: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents without a match, those with one, stored, and what was found in these."""
     found = stored(found, f"{name}-hints")
     ids = small_side(found.select("row"), BROADCAST_ROWS)
     some = stored(numbered.join(ids, "row", "left_semi"), f"{name}-texts")
-    return numbered.join(ids, "row", "left_anti"), some.join(found, "row")
+    return numbered.join(ids, "row", "left_anti"), some, found
 
 
 def with_found(none: DataFrame, some: DataFrame, found: DataFrame) -> DataFrame:
     """All documents again, with what was found in the end; an empty list where nothing was."""
     empty = F.array().cast(found.schema["found"].dataType)
     return none.withColumn("found", empty).unionByName(
-        some.drop("found").join(found, "row", "left").withColumn("found", F.coalesce("found", empty)))
+        some.join(found, "row", "left").withColumn("found", F.coalesce("found", empty)))

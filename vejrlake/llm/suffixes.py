@@ -209,8 +209,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
         lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(t.rows + 1)), pa.int32()), pa.array((edges - t.offsets[row]).astype(np.int32)))
         return [np.diff(t.offsets) - 1, row_sums(gone, t.offsets), lists, pa.array([raw[a:b] for a, b in zip(borders, borders[1:])], pa.binary())]
 
-    none, some = split_by_match(numbered, matching_places(numbered.select("row", "_text"), anchors_of, found_twice, "_text"), "strings")
-    repeats = collected(some.select("row", "_text", "found")
+    none, some, hints = split_by_match(numbered, matching_places(numbered.select("row", "_text"), anchors_of, found_twice, "_text"), "strings")
+    repeats = collected(some.select("row", "_text").join(hints, "row")
                         .mapInArrow(send, "bucket int, rows array<long>, starts array<int>, numbers array<int>, bytes binary")
                         .repartition(buckets_of_rows // BUCKETS_A_PARTITION, "bucket").sortWithinPartitions("bucket")
                         .mapInArrow(settle, "bucket int, rows array<long>, found array<long>"), "long")
