@@ -21,7 +21,7 @@ def corpus() -> list[tuple]:
     rows = [(i, words(rng, rng.randrange(1, 200)), f"s{i % 3}") for i in range(60)]
     rows += [(100 + i, f"{words(rng, 30)} {passage}\n{words(rng, i)}", "hot") for i in range(25)]
     rows += [(200, None, "hot"), (201, "", None), (202, " \n\t ", "hot"), (None, passage, None), (None, "é" * 300, "s1"), (203, long, "hot"),
-             (204, long + " end", "s2"), (205, "ab" * 400, "s0"), (205, "ab" * 400, "s0"), (206, "Öl ÖL öl 日本語 " * 30, "s0"), (3, passage.upper(), "s1")]
+             (204, long + " end", "s2"), (205, "ab" * 400, "s0"), (205, "ab" * 400, "s0"), (206, "Öl ÖL öl 日本語 " * 30, "s0"), (207, "It's, so… 'tis. a.b, 3. X! é. e\u0301, <|endoftext|>. <|ENDOFTEXT|> ?! ok?! Σς. İ, ...", "s0"), (3, passage.upper(), "s1")]
     return [(*r, "clash", [1]) for r in rows]
 
 

@@ -17,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vejrlake.llm.frames import add_offsets, map_texts, part_sums, read_documents
-from vejrlake.llm.textarrays import SPACED, Texts, ranges, row_sums
+from vejrlake.llm.textarrays import ALNUM, SPACED, Texts, ranges, row_sums
 from vejrlake.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Distinct words a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_200_000
 # Row groups are read whole or skipped; pages are the smallest unit a selective read touches.
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
 
+_PLAIN = ALNUM & (np.arange(256) < 0x80)
+_ENDING = np.isin(np.arange(256), list(b".,;:!?"))
+
 
 def tokenizer_text(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
     """The tokenizer's definition, to send to the workers; ``folder`` defaults to ``TOKENIZER_DIR``."""
@@ -34,6 +37,16 @@ def tokenizer_text(folder: str | None = None, file: str = TOKENIZER_FILE) -> str
         return f.read()
 
 
+def _parts(t: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts, with a point or comma at a word's end as a word of its own: the vocabulary never joins them."""
+    starts, ends = t.spans(SPACED)
+    long = ends - starts > 1
+    at = np.flatnonzero(long & _ENDING[t.data[ends - 1]] & _PLAIN[t.data[ends - 1 - long]])
+    marks = ends[at] - 1
+    ends[at] -= 1
+    return np.insert(starts, at + 1, marks), np.insert(ends, at + 1, marks + 1)
+
+
 class WordEncoder:
     """Encodes slices of texts, each distinct word once."""
 
@@ -76,14 +89,15 @@ class WordEncoder:
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` after each, and where each text's ids begin."""
         t = Texts(column)
-        starts, ends = t.spans(SPACED)
-        keys, first, place = np.unique(t.hashes(starts, ends), return_index=True, return_inverse=True)
+        starts, ends = _parts(t)
+        raw = t.data.tobytes()
+        # Case makes no difference but to special tokens, whose names begin so.
+        keys, first, place = np.unique(t.hashes(starts, ends, lower=b"<|" not in raw), return_index=True, return_inverse=True)
         if len(self.number) > REMEMBERED_WORDS:
             self.forget()
         known = keys.tolist()
         new = [i for i, k in enumerate(known) if k not in self.number]
         if new:
-            raw = t.data.tobytes()
             at = first[new]
             self.learn([known[i] for i in new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
         number = np.fromiter(map(self.number.__getitem__, known), np.int64, len(known))[place]
