@@ -22,7 +22,7 @@ from vejrlake.llm.textarrays import ALNUM, Texts, byte_hashes, row_sums
 FACTORS = 4
 PREFIX_BYTES = (4, 5)
 # Labelled texts the model learns from, at most, of each label; a fixed sample by id hash.
-TEXTS_PER_LABEL = 12_000
+TEXTS_PER_LABEL = 6_000
 # Imagined texts that pull a term's log ratio to 0, and the ratio below which a term is left out.
 PRIOR_TEXTS = 5
 LEAST_RATIO = 1.5
