@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vejrlake.llm.frames import map_texts, read_documents, running_sum, stored
 from vejrlake.llm.textarrays import ranges, slices
-from vejrlake.llm.tokens import WordEncoder, id_crcs, tokenizer_text
+from vejrlake.llm.tokens import WordEncoder, id_crcs, tokenizer_text, vocabulary_size
 from vejrlake.operators.joins import small_side
 
 WINDOW = 4096
@@ -58,28 +58,33 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW, end_i
                    shares: Mapping[str, float] | None = None) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens; one row for each piece of a document.
 
-    ``docs`` (``doc_id``, ``text``, ``source``) must read the same rows in the
-    same order each time, as a stored table does: rows are told apart by their
-    place, so null or repeated ids and repeated rows are packed like any other.
+    Texts are encoded once; their ids are stored, and cut into pieces when each
+    document has its place. Null or repeated ids and repeated rows are packed
+    like any other.
     A null text counts as empty and gives only ``end_id``; a null source is a
     source of its own. All sequences are full but the last few, whose lengths
     are falling powers of two. An empty table gives no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    numbered = docs.select("doc_id", "text", "source").withColumn("row", F.monotonically_increasing_id())
+    width = "<u2" if max(vocabulary_size(definition), end_id + 1) <= 1 << 16 else "<u4"
 
-    def count(column):
-        return [np.diff(WordEncoder.get(shared.value).encode(column, end_id)[1])]
+    def encode(column):
+        ids, borders = WordEncoder.get(shared.value).encode(column, end_id)
+        raw, ends = ids.astype(width).tobytes(), (borders * np.dtype(width).itemsize).tolist()
+        return [np.diff(borders), pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())]
 
-    counts = stored(map_texts(numbered, count, "n_tokens long", ["row", "source"]), "token-counts")
+    numbered = docs.select("doc_id", "text", "source").withColumn("row", F.monotonically_increasing_id())
+    encoded = stored(map_texts(numbered, encode, "n_tokens long, ids binary", ["row", "doc_id", "source"]), "token-ids")
+    counts = encoded.select("source", "row", "n_tokens")
     total = counts.agg(F.sum("n_tokens")).first()[0] or 0
     tail = sequence_borders(total, window)
     full = total // window
 
     def cut(batches):
-        for batch in slices(batches):
-            ids, borders = WordEncoder.get(shared.value).encode(batch.column("text"), end_id)
-            position, size = batch.column("position").to_numpy(), np.diff(borders)
+        for batch in slices(batches, "ids"):
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), width)
+            position, size = batch.column("position").to_numpy(), batch.column("n_tokens").to_numpy()
+            borders = np.concatenate([[0], np.cumsum(size)])
             first, last = position // window, (position + size - 1) // window
             inner = ranges(first + 1, last - first) * window
             owner = np.repeat(np.arange(len(size)), last - first)
@@ -105,7 +110,7 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW, end_i
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     places = schedule(counts, window, shares).select("row", "position")
-    return numbered.select("doc_id", "text", "row").join(places, "row").select("doc_id", "text", "position").mapInArrow(
+    return encoded.join(places, "row").select("doc_id", "n_tokens", "ids", "position").mapInArrow(
         cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECES}")
 
 

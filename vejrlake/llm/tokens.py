@@ -37,6 +37,12 @@ def tokenizer_text(folder: str | None = None, file: str = TOKENIZER_FILE) -> str
         return f.read()
 
 
+def vocabulary_size(definition: str) -> int:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition).get_vocab_size()
+
+
 def _parts(t: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts, with a point or comma at a word's end as a word of its own: the vocabulary never joins them."""
     starts, ends = t.spans(SPACED)
