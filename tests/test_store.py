@@ -70,13 +70,13 @@ def _refresh_expected(spark, folder):
     path = new_run_dir(spark, "accepted")
     accepted.write.parquet(path)
     con = duckdb.connect()
-    for t in ("weather", "weather_data", "daily_report"):
+    for t in ("weather", "weather_data", "daily_report", "city"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     con.execute(f"CREATE VIEW batch AS SELECT * FROM read_parquet('{path}/*.parquet')")
     exact = ("CAST(CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2))")
     return con.sql(f"""
       WITH r AS (SELECT w.city_id, d.recorded_at, d.temperature_celsius AS t
-                   FROM weather w JOIN weather_data d ON d.id = w.weather_data_id
+                   FROM weather w JOIN weather_data d ON d.id = w.weather_data_id WHERE w.city_id IN (SELECT id FROM city)
                  UNION ALL SELECT city_id, recorded_at, temperature_celsius FROM batch),
       keys AS (SELECT DISTINCT city_id, CAST(recorded_at AS DATE) AS report_date FROM batch),
       agg AS (SELECT city_id, CAST(recorded_at AS DATE) AS report_date, min(t) AS mn, max(t) AS mx,

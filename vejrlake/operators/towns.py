@@ -7,6 +7,9 @@ shuffled, so only messages with unseen names reach the grouping by name.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +63,25 @@ def attach_city_ids(rows: DataFrame, city: DataFrame, name_col: str = "city") ->
     towns = small_side(city.select(F.col("name").alias(name_col), F.col("id").alias("city_id"))
                        .filter(F.col(name_col).isNotNull()))
     return rows.join(towns, name_col, "inner")
+
+
+def plain_name(name: str) -> str:
+    """A name without outer white space, case and differences of Unicode form; o with a stroke laid over it is ø."""
+    letters = unicodedata.normalize("NFD", name.strip()).lower()
+    return unicodedata.normalize("NFD", letters.replace("o\u0338", "ø"))
+
+
+def _plain_names(names: pd.Series) -> pd.Series:
+    return names.map(plain_name, na_action="ignore")
+
+
+def name_variants(names: DataFrame, city: DataFrame) -> DataFrame:
+    """Pairs of a received name and a registered one that are alike but not equal.
+
+    ``names`` holds each distinct ``message_city`` once, with its number of
+    ``messages``; only these few rows pass through Python.
+    """
+    plain = F.pandas_udf(_plain_names, "string")
+    towns = city.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"), plain("name").alias("_plain"))
+    return (names.withColumn("_plain", plain("message_city")).join(small_side(towns), "_plain")
+            .where("message_city <> city_name").select("message_city", "city_id", "city_name", "messages"))

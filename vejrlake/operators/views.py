@@ -12,7 +12,7 @@ from vejrlake.functions.convert import decimal_text
 from vejrlake.functions.timefmt import to_local_time
 from vejrlake.operators.joins import dense_numbering, small_side
 from vejrlake.operators.readings import READING_COLUMNS, filter_month
-from vejrlake.schemas import LOCAL_TZ
+from vejrlake.schemas import LOCAL_TZ, TEMP
 
 
 def weather_view(weather: DataFrame, weather_data: DataFrame, city: DataFrame) -> DataFrame:
@@ -110,6 +110,15 @@ def list_cities(city: DataFrame) -> DataFrame:
                        F.col("longitude").cast("double").alias("lon"), "id")
 
 
+def map_snapshot(towns: DataFrame, latest: DataFrame, profile: DataFrame) -> DataFrame:
+    """Each town with its latest reading and the 24 hourly temperatures of a day graph; nulls where it has none."""
+    graph = profile.groupBy("city_id").agg(F.sort_array(F.collect_list(F.struct("recorded_hour", "avg_temp"))).alias("_hours"))
+    no_hours = F.array_repeat(F.lit(None).cast(TEMP), 24)
+    return (towns.join(latest.withColumnRenamed("id", "reading_id"), "city_id", "left").join(graph, "city_id", "left")
+            .select("city_id", "name", "lat", "lon", "reading_id", *READING_COLUMNS,
+                    F.coalesce(F.col("_hours.avg_temp"), no_hours).alias("hourly_temp")))
+
+
 def status_means(weather_data: DataFrame) -> DataFrame:
     """Count of temperatures and their exact mean per stored status (null status is a group)."""
     return (weather_data.groupBy("weather_status")

@@ -88,37 +88,54 @@ def to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.to_messages(fc.extract_forecast(_t(spark, data_dir).forecast_responses))
 
 
+def _stored(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """``rows`` written to a new folder and read back, so later steps don't repeat the work behind them."""
+    rows.write.partitionBy(*partitions).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTF-8 JSON message bytes of every usable response, written to a text folder for publishing."""
-    encoded = fc.encode_messages(to_messages(spark, data_dir)).select("response_id", "value")
-    write_text_messages(encoded, new_run_dir(spark, "outbox"))
+    run = new_run_dir(spark, "encoded")
+    encoded = _stored(fc.encode_messages(to_messages(spark, data_dir)).select("response_id", "value"), f"{run}/messages")
+    write_text_messages(encoded, f"{run}/outbox")
     return encoded
 
 
-def _set_aside_responses(responses: DataFrame) -> DataFrame:
-    """Responses not turned into messages: failed requests and unusable bodies, with the event name."""
-    failed = responses.filter(F.col("http_status") != 200).select(
-        "response_id", "fetched_at", F.lit("response_http_error").alias("event"))
-    unusable = (fc.extract_forecast(responses).filter(F.col("reject_reason").isNotNull())
-                .select("response_id", "fetched_at", F.lit("response_unusable").alias("event")))
-    return failed.unionByName(unusable)
+def _response_events(aside: DataFrame) -> DataFrame:
+    """One event-log line for each response set aside."""
+    event = F.when(F.col("reason") == "http_error", "response_http_error").otherwise("response_unusable")
+    return aside.select(format_log_time("fetched_at").alias("timestamp"), event.alias("event"),
+                        F.col("response_id").cast("string").alias("details"))
 
 
-def forecast_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable responses as wire messages; set-aside responses go to the event log.
+def convert_responses(spark: SparkSession, data_dir: str, missing: str = "zero") -> tuple[DataFrame, DataFrame]:
+    """Turn responses into messages, and set the others aside.
 
-    Writes the encoded messages to a text folder and one event-log line per
-    set-aside response, then returns the messages with their bytes.
+    Each body is parsed once. Writes the messages as text for publishing, the
+    responses set aside as a quarantine table with body and reason, and one
+    event-log line for each of them. Returns the messages and the quarantine.
     """
     responses = _t(spark, data_dir).forecast_responses
     run = new_run_dir(spark, "forecast-to-messages")
-    messages = fc.encode_messages(fc.to_messages(fc.extract_forecast(responses)))
+    extracted = fc.extract_forecast(responses, missing, keep=("http_status", "body"))
+    extracted = _stored(extracted.withColumn("body", F.when(F.col("reject_reason").isNotNull(), F.col("body"))), f"{run}/extracted")
+    aside = _stored(fc.set_aside(responses, extracted), f"{run}/quarantine")
+    messages = fc.encode_messages(fc.to_messages(extracted))
     write_text_messages(messages.select("response_id", "value"), f"{run}/outbox")
-    aside = _set_aside_responses(responses)
-    write_event_log(aside.select(format_log_time("fetched_at").alias("timestamp"), "event",
-                                 F.col("response_id").cast("string").alias("details")), f"{run}/event_log")
-    return messages.select("response_id", "city", "latitude", "longitude", "temperature", "wind_speed",
-                           "precipitation", "updated_time", "value")
+    write_event_log(_response_events(aside), f"{run}/event_log")
+    return messages, aside
+
+
+def forecast_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable responses as wire messages with their bytes; the others go to the quarantine and the event log."""
+    return convert_responses(spark, data_dir)[0].select(
+        "response_id", "city", "latitude", "longitude", "temperature", "wind_speed", "precipitation", "updated_time", "value")
+
+
+def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that gave no message, as stored with body and reason when all were converted."""
+    return convert_responses(spark, data_dir)[1]
 
 
 # ---------------------------------------------------------------- message topic
@@ -128,8 +145,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relay_valid_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered record with ``passed``: valid UTF-8 holding one JSON value."""
-    return msg.relay_valid_json(_raw(spark, data_dir)).select("message_id", "value", "passed")
+    """Every delivered record with ``passed``: valid UTF-8 holding one JSON value.
+
+    Records are written unchanged, those that pass to the folder
+    ``passed=true`` for the next consumer and the others beside them.
+    """
+    relayed = msg.relay_valid_json(_raw(spark, data_dir)).select("message_id", "value", "passed")
+    return _stored(relayed, new_run_dir(spark, "relayed"), "passed")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +181,10 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reject reason (null when accepted) of every distinct message id."""
-    return msg.one_per_message(_classified(spark, data_dir).select("message_id", "reject_reason"))
+    """Reject reason (null when accepted) of every distinct message id; the written table keeps the bytes of rejects."""
+    value = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
+    judged = msg.one_per_message(_classified(spark, data_dir).select("message_id", "received_at", "reject_reason", value))
+    return _stored(judged, new_run_dir(spark, "validated")).select("message_id", "reject_reason")
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,12 +229,11 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return tw.assign_ids(_accepted(spark, data_dir), t.city).select("name", "first_message_id", "id")
 
 
-def register_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The town table after registering names first seen in accepted messages."""
-    t = _t(spark, data_dir)
-    from vejrlake.sources.tables import conform
-    from vejrlake.schemas import CITY
-    return conform(t.city, CITY).unionByName(tw.new_town_rows(tw.assign_ids(_accepted(spark, data_dir), t.city)))
+def town_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted town names that differ from a registered one only by case, padding or Unicode form."""
+    names = (msg.one_per_message(_accepted(spark, data_dir).select("message_id", "city"))
+             .groupBy(F.col("city").alias("message_city")).agg(F.count(F.lit(1)).alias("messages")))
+    return tw.name_variants(names, _t(spark, data_dir).city)
 
 
 _EVENT_OF_REASON = {"bad_json": "message_bad_json", "null_city": "message_null_city",
@@ -218,18 +241,20 @@ _EVENT_OF_REASON = {"bad_json": "message_bad_json", "null_city": "message_null_c
                     "overflow": "message_overflow"}
 
 
-def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-log lines for every set-aside response and rejected message, appended to a CSV log."""
+def reject_log(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Event-log lines for every set-aside response and rejected message.
+
+    They are appended to the CSV log in the folder ``log`` (a new one by
+    default), and the whole log is returned.
+    """
     t = _t(spark, data_dir)
-    aside = _set_aside_responses(t.forecast_responses).select(
-        format_log_time("fetched_at").alias("timestamp"), "event",
-        F.col("response_id").cast("string").alias("details"))
+    extracted = fc.extract_forecast(t.forecast_responses, keep=("http_status", "body"))
     mapping = F.create_map(*[F.lit(x) for kv in _EVENT_OF_REASON.items() for x in kv])
     rejected = (msg.one_per_message(_classified(spark, data_dir).filter(F.col("reject_reason").isNotNull())
                                     .select("message_id", "received_at", "reject_reason"))
                 .select(format_log_time("received_at").alias("timestamp"),
                         F.element_at(mapping, F.col("reject_reason")).alias("event"),
                         F.col("message_id").cast("string").alias("details")))
-    lines = aside.unionByName(rejected)
-    write_event_log(lines, new_run_dir(spark, "event-log"))
-    return lines
+    log = log or new_run_dir(spark, "event-log")
+    write_event_log(_response_events(fc.set_aside(t.forecast_responses, extracted)).unionByName(rejected), log)
+    return spark.read.schema("timestamp string, event string, details string").option("header", "true").csv(log)

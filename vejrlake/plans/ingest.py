@@ -112,7 +112,7 @@ def refresh_touched(store: ObservationStore, batch_readings: DataFrame) -> bool:
     dates = calendar_days(keys, "report_date")
     if not dates:
         return False
-    rows = store.readings().where(F.col("recorded_date").isin(dates))
+    rows = store.town_readings().where(F.col("recorded_date").isin(dates))
     daily = rp.daily_stats(rows).join(keys, ["city_id", "report_date"], "left_semi")
     store.upsert("daily_report", daily)
 

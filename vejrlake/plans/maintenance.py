@@ -17,6 +17,7 @@ from vejrlake.operators import readings as rd
 from vejrlake.operators import reports as rp
 from vejrlake.operators import views
 from vejrlake.operators.joins import small_side
+from vejrlake.plans.feeds import convert_responses
 from vejrlake.plans.ingest import ingest_batch, refresh_touched
 from vejrlake.plans.reports import DAILY_STATS_SQL, MONTH_EXTREMES_SQL, STATUS_MONTHLY_AVG_SQL
 from vejrlake.plans.store import ObservationStore
@@ -47,6 +48,38 @@ def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(store)
 
 
+def quarantine_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages as an ingest stored them: bytes, reason and arrival time."""
+    store = new_store(spark, data_dir, history=False, reports=False)
+    ingest_batch(store, Tables(spark, data_dir).raw_messages, INGEST_BATCH)
+    return store.read("rejects").select("message_id", "value", "reject_reason", "received_at")
+
+
+def register_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The town table after an ingest, which writes towns first seen in accepted messages before their readings."""
+    store = new_store(spark, data_dir, history=False, reports=False)
+    ingest_batch(store, Tables(spark, data_dir).raw_messages, INGEST_BATCH)
+    return store.towns()
+
+
+def forecasts_to_daily_report(spark: SparkSession, data_dir: str, missing: str = "zero") -> DataFrame:
+    """Landed responses the whole way: messages, stored readings, and the report of every town and date.
+
+    ``missing`` tells whether an absent forecast value counts as 0 (``zero``)
+    or stays null (``null``). Starts with the registered towns and no readings.
+    """
+    messages, _ = convert_responses(spark, data_dir, missing)
+    store = new_store(spark, data_dir, history=False, reports=False)
+    fetched = Tables(spark, data_dir).forecast_responses.select("response_id", F.col("fetched_at").alias("received_at"))
+    result = ingest_batch(store, messages.join(fetched, "response_id").select(
+        F.col("response_id").alias("message_id"), "received_at", "value"), INGEST_BATCH)
+    refresh_touched(store, result.accepted)
+    counts = store.town_readings().groupBy("city_id", F.col("recorded_date").alias("report_date")).agg(F.count(F.lit(1)).alias("readings"))
+    towns = small_side(store.towns().select(F.col("id").alias("city_id"), F.col("name").alias("city_name")))
+    return store.report("daily_report").join(counts, ["city_id", "report_date"]).join(towns, "city_id").select(
+        "city_id", "city_name", "report_date", "readings", "min_temp", "max_temp", "avg_temp")
+
+
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after appending the accepted messages to the stored history."""
     store = new_store(spark, data_dir, reports=False)

@@ -245,9 +245,10 @@ WHERE CAST(timezone('Europe/Copenhagen', timezone('UTC', recorded_at)) AS DATE)
 GROUP BY 1, 2, 3"""
 
 
-def temperature_profile(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULT_LOCAL_DAY) -> DataFrame:
-    """The day graph: 24 local hours per town, each the mean of the hour's latest time of day."""
-    return hourly.temperature_profile(hourly.local_time_avg(_readings(_tables(spark, data_dir)), day))
+def temperature_profile(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULT_LOCAL_DAY,
+                        city_id: int | None = None) -> DataFrame:
+    """The day graph of one town or all: 24 local hours, each the mean of the hour's latest time of day."""
+    return hourly.temperature_profile(hourly.local_time_avg(_readings(_tables(spark, data_dir)), day, city_id=city_id))
 
 
 TEMPERATURE_PROFILE_SQL = f"""WITH l AS ({LOCAL_TIME_AVG_SQL}),
@@ -259,9 +260,9 @@ FROM towns t CROSS JOIN slots s LEFT JOIN per_hour p ON p.city_id = t.city_id AN
 
 
 def temperature_profile_mean(spark: SparkSession, data_dir: str,
-                             day: dt.date | str = DEFAULT_LOCAL_DAY) -> DataFrame:
-    """The day graph with the exact mean of each local hour."""
-    return hourly.temperature_profile_mean(_readings(_tables(spark, data_dir), with_name=False), day)
+                             day: dt.date | str = DEFAULT_LOCAL_DAY, city_id: int | None = None) -> DataFrame:
+    """The day graph of one town or all with the exact mean of each local hour."""
+    return hourly.temperature_profile_mean(_readings(_tables(spark, data_dir), with_name=False), day, city_id=city_id)
 
 
 TEMPERATURE_PROFILE_MEAN_SQL = f"""WITH r AS (SELECT city_id, temperature_celsius,
@@ -437,10 +438,11 @@ STATUS_BOARD_SQL = f"""SELECT report_month, min(min_temp) AS lowest_temp, max(ma
 FROM ({_MONTHLY_REPORT_ALL_SQL}) GROUP BY 1"""
 
 
-def latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest stored reading of every town id that has linked readings."""
+def latest_weather(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
+    """The newest stored reading of one town, or of every town id that has linked readings."""
     t = _tables(spark, data_dir)
-    return views.latest_weather(t.weather, t.weather_data)
+    links = t.weather if city_id is None else t.weather.where(F.col("city_id") == int(city_id))
+    return views.latest_weather(links, t.weather_data)
 
 
 LATEST_WEATHER_SQL = """SELECT city_id, id, recorded_at, temperature_celsius, wind_speed_ms, weather_status FROM (
@@ -448,10 +450,9 @@ LATEST_WEATHER_SQL = """SELECT city_id, id, recorded_at, temperature_celsius, wi
   FROM weather w JOIN weather_data d ON d.id = w.weather_data_id) WHERE rn = 1"""
 
 
-def format_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map-card labels for each town's latest reading."""
-    t = _tables(spark, data_dir)
-    return views.format_latest(views.latest_weather(t.weather, t.weather_data))
+def format_latest(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
+    """Map-card labels for the latest reading of one town or each."""
+    return views.format_latest(latest_weather(spark, data_dir, city_id))
 
 
 FORMAT_LATEST_SQL = f"""WITH l AS ({LATEST_WEATHER_SQL})
@@ -470,3 +471,21 @@ def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIST_CITIES_SQL = "SELECT name, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon, id FROM city"
+
+
+def map_snapshot(spark: SparkSession, data_dir: str, day: dt.date | str = dt.date(2024, 10, 31),
+                 city_id: int | None = None) -> DataFrame:
+    """What the map shows of one town or all: position, latest reading and the 24 hours of a local day."""
+    towns = list_cities(spark, data_dir).select(F.col("id").alias("city_id"), "name", "lat", "lon")
+    if city_id is not None:
+        towns = towns.where(F.col("city_id") == int(city_id))
+    return views.map_snapshot(towns, latest_weather(spark, data_dir, city_id), temperature_profile(spark, data_dir, day, city_id))
+
+
+MAP_SNAPSHOT_SQL = f"""WITH l AS ({LATEST_WEATHER_SQL}),
+g AS (SELECT city_id, list(avg_temp ORDER BY recorded_hour) AS hourly_temp
+  FROM ({TEMPERATURE_PROFILE_SQL.replace('2024-10-27', '2024-10-31')}) GROUP BY 1)
+SELECT c.id AS city_id, c.name, CAST(c.latitude AS DOUBLE) AS lat, CAST(c.longitude AS DOUBLE) AS lon, l.id AS reading_id,
+  l.recorded_at, l.temperature_celsius, l.wind_speed_ms, l.weather_status,
+  coalesce(g.hourly_temp, (SELECT list(CAST(NULL AS DECIMAL(5,2))) FROM range(24))) AS hourly_temp
+FROM city c LEFT JOIN l ON l.city_id = c.id LEFT JOIN g ON g.city_id = c.id"""

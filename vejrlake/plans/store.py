@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from vejrlake import schemas as S
 from vejrlake.operators import readings as rd
+from vejrlake.operators.joins import small_side
 from vejrlake.session import ensure_checkpoint_dir
 from vejrlake.sources.tables import Tables, conform
 
@@ -180,10 +181,15 @@ class ObservationStore:
         return self.read("readings")
 
     def town_readings(self) -> DataFrame:
-        """Readings of registered towns with the town name (what rebuilt reports count)."""
-        towns = self.towns().select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
-        from vejrlake.operators.joins import small_side
-        return self.readings().join(small_side(towns), "city_id")
+        """Readings of registered towns: what reports count.
+
+        A loaded reading whose town id was missing from the town table belongs
+        to no town, even if a town registered later gets that id.
+        """
+        loaded = (self.read("towns").where(F.col("batch_id") == BASE_BATCH)
+                  .select(F.col("id").alias("city_id"), F.lit(True).alias("_known")).distinct())
+        return (self.readings().join(small_side(loaded), "city_id", "left")
+                .where((F.col("source") == "message") | F.col("_known")).drop("_known"))
 
     def message_readings(self) -> DataFrame:
         return self.readings().filter(F.col("source") == "message")
