@@ -154,6 +154,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_tokens(read_documents(spark, data_dir, "doc_id", "text"), path, tokenizer_text(), end_id=1)
 
     def check(batches):
+        WordEncoder._by_definition.clear()  # a reused worker still holds the words it encoded
         for batch in batches:
             lists = batch.column("ids")
             borders = lists.offsets.to_numpy()
