@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -194,6 +195,14 @@ def test_license_notices(spark, docs, corpus):
     assert licenses.scan_licenses(docs).where("labels <> ''").count() == 0
 
 
+@pytest.mark.parametrize("width", [70, 80])
+def test_wrapped_license_notices(spark, width):
+    notes = [(i, "\n".join(["Some code.", *textwrap.wrap(notice, width), "More code."])) for i, (_, notice) in enumerate(licenses.NOTICES)]
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(notes, "doc_id long, text string")).collect()}
+    for i, (label, _) in enumerate(licenses.NOTICES):
+        assert label in found[i]["labels"].split(",") and found[i]["score"] == 1
+
+
 def test_quality_counts(spark, docs, corpus):
     def counts(text):
         w, seen, repeated = spaced(text), set(), 0

@@ -1,18 +1,21 @@
 """License scan: which licence notices a text holds.
 
-A notice counts as found in a line when the line holds at least a given share
-of the notice's distinct words (containment). The search is an exact
-set-similarity join of all lines with the notices: words are ordered by how
-rare they are in the corpus, and a line can only reach the threshold if it
-holds one of a notice's few rarest words (prefix filter), has enough words
+A notice counts as found where a stretch of words about as long as the notice
+holds at least a given share of its distinct words (containment). Stretches
+begin at every word and run across line breaks, as notices are mostly
+published in wrapped lines. The search is an exact set-similarity join of all
+stretches with the notices: words are ordered by how rare they are in the
+corpus, and a stretch can only reach the threshold if it holds one of a
+notice's few rarest words (prefix filter), if the text has enough words
 (length filter) and enough of them still to come in that order (positional
-filter). The lines that are left are compared in full.
+filter). The stretches that are left are compared in full.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,8 @@ NOTICES = [
 ]
 
 CONTAINMENT = 0.8
+# Places of rare words whose surroundings are compared at once.
+HITS_AT_ONCE = 10_000
 
 RESULTS = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
 
@@ -69,35 +74,65 @@ def word_counts(docs: DataFrame, words: Sequence[int], text: str = "text") -> di
     return {int(known[r["word"]]): r["n"] for r in counts.collect()}
 
 
+@dataclass
+class Notice:
+    """A notice's distinct words as ranks, rarest first, how many of them a stretch needs, and a stretch's length."""
+
+    label: str
+    words: np.ndarray
+    need: int
+    width: int
+
+
 class NoticeIndex:
     """Notices as word sets, found through their rarest words."""
 
     def __init__(self, notices: Sequence[tuple[str, str]], counts: Mapping[int, int], threshold: float):
-        sets = [(label, set(_hashes(text))) for label, text in notices]
-        order = sorted({w for _, s in sets for w in s}, key=lambda w: (counts.get(w, 0), w))
-        self.rank = {w: i for i, w in enumerate(order)}
-        self.by_word: dict[int, list[tuple[str, list[int], int, int]]] = {}
-        for label, words in sets:
-            ordered = sorted(words, key=self.rank.__getitem__)
-            need = math.ceil(threshold * len(ordered) - 1e-9)
-            for i, w in enumerate(ordered[:len(ordered) - need + 1]):
-                self.by_word.setdefault(w, []).append((label, ordered, need, i))
-        self.prefixes = np.array(sorted(self.by_word), np.uint64)
-
-    def matches(self, line: set[int]) -> dict[str, float]:
-        """The notices that a line's word set holds best, if they reach the threshold, and their containment."""
-        ordered = sorted((self.rank[w] for w in line if w in self.rank))
-        place = {r: i for i, r in enumerate(ordered)}
-        found: dict[str, float] = {}
-        for w in line & self.by_word.keys():
-            for label, words, need, i in self.by_word[w]:
-                left = min(len(words) - i, len(ordered) - place[self.rank[w]])
-                if len(line) < need or i + left < need:
-                    continue
-                shared = sum(x in line for x in words)
-                if shared >= need:
-                    found[label] = max(found.get(label, 0.0), shared / len(words))
-        return {label: share for label, share in found.items() if share == max(found.values())}
+        lists = [(label, _hashes(text)) for label, text in notices]
+        order = sorted({w for _, words in lists for w in words}, key=lambda w: (counts.get(w, 0), w))
+        rank = {w: i for i, w in enumerate(order)}
+        by_hash = np.argsort(np.array(order, np.uint64))
+        self.hashes, self.ranks = np.array(order, np.uint64)[by_hash], by_hash
+        self.notices = [Notice(label, np.array(sorted({rank[w] for w in words})), math.ceil(threshold * len(set(words)) - 1e-9),
+                               math.ceil(len(words) / threshold)) for label, words in lists]
+
+    def ranked(self, words: np.ndarray) -> np.ndarray:
+        """Rank of each word, -1 for those in no notice."""
+        if not len(self.hashes):
+            return np.full(len(words), -1)
+        near = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(self.hashes[near] == words, self.ranks[near], -1)
+
+    def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """For each notice: its label, the texts with a stretch that reaches the threshold, and the containment there."""
+        ranks = self.ranked(words)
+        known = np.flatnonzero(ranks >= 0)
+        for notice in self.notices:
+            prefix = notice.words[:len(notice.words) - notice.need + 1]
+            hits = known[np.isin(ranks[known], prefix)]
+            row = np.searchsorted(first, hits, side="right") - 1
+            long = first[row + 1] - first[row] >= notice.need
+            hits, row = hits[long], row[long]
+            for at in range(0, len(hits), HITS_AT_ONCE):
+                shares = self._best(notice, ranks, first, hits[at:at + HITS_AT_ONCE], row[at:at + HITS_AT_ONCE])
+                found = shares > 0
+                yield notice.label, row[at:at + HITS_AT_ONCE][found], shares[found]
+
+    def _best(self, notice: Notice, ranks: np.ndarray, first: np.ndarray, hits: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Highest containment among the stretches around each hit, 0 if none reaches the threshold."""
+        around = hits[:, None] + np.arange(1 - notice.width, notice.width)
+        inside = (around >= first[row][:, None]) & (around < first[row + 1][:, None])
+        near = np.where(inside, ranks[np.clip(around, 0, len(ranks) - 1)], -1)
+        before = np.searchsorted(notice.words, ranks[hits])
+        left = np.flatnonzero(before + (near >= ranks[hits][:, None]).sum(axis=1) >= notice.need)
+        near, shares = near[left], np.zeros(len(hits))
+        shared = np.zeros((len(left), notice.width), np.int64)
+        for word in notice.words:
+            sums = np.cumsum(np.pad(near == word, ((0, 0), (1, 0))), axis=1)
+            shared += sums[:, notice.width:] > sums[:, :-notice.width]
+        most = shared.max(axis=1, initial=0)
+        shares[left] = np.where(most >= notice.need, most / len(notice.words), 0)
+        return shares
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, phrases: Mapping[str, str] = PHRASES,
@@ -134,15 +169,10 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
             for r in np.unique(row):
                 base[r].add(label)
         labels, score = [set(b) for b in base], (n_base > 0).astype(float)
-        near = np.minimum(np.searchsorted(index.prefixes, words), len(index.prefixes) - 1)
-        hits = np.flatnonzero(index.prefixes[near] == words)
-        line_ends = np.union1d(np.flatnonzero(t.data == 10), t.offsets[1:] - 1)
-        for line in np.unique(np.searchsorted(line_ends, starts[hits])):
-            a, b = np.searchsorted(starts, [line_ends[line - 1] if line else 0, line_ends[line]])
-            for label, share in index.matches(set(words[a:b].tolist())).items():
-                row = np.searchsorted(first, a, side="right") - 1
+        for label, rows, shares in index.matches(words, first):
+            np.maximum.at(score, rows, shares)
+            for row in np.unique(rows):
                 labels[row].add(label)
-                score[row] = max(score[row], share)
         none = n_base == 0
         return [np.diff(first), n_base, pa.array(low, mask=none), pa.array(high, mask=none),
                 [",".join(sorted(b)) for b in base], [",".join(sorted(x)) for x in labels], score]
