@@ -203,6 +203,15 @@ def test_wrapped_license_notices(spark, width):
         assert label in found[i]["labels"].split(",") and found[i]["score"] == 1
 
 
+def test_similar_licenses_are_told_apart(spark):
+    permission = next(n for _, n in licenses.NOTICES if n.startswith("Permission"))
+    terms = next(n for label, n in licenses.NOTICES if label == "bsd").replace("following ", "")
+    notes = [(1, "Licensed under CC BY 4.0", "cc-by"), (2, "Released under the Apache License", "apache"), (3, "Licensed under CC BY-NC 4.0", "cc-by,cc-by-nc-4.0"),
+             (4, f"{permission} {terms}", "bsd,mit"), (5, "This work is licensed under the GNU General Public License, version 2", "gpl")]
+    found = licenses.scan_licenses(spark.createDataFrame(notes, "doc_id long, text string, expected string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == {i: expected for i, _, expected in notes}
+
+
 def test_quality_counts(spark, docs, corpus):
     def counts(text):
         w, seen, repeated = spaced(text), set(), 0

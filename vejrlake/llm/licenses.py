@@ -1,7 +1,8 @@
 """License scan: which licence notices a text holds.
 
 A notice counts as found where a stretch of words about as long as the notice
-holds at least a given share of its distinct words (containment). Stretches
+holds at least a given share of its distinct words (containment), among them
+those that tell its licence from others. Stretches
 begin at every word and run across line breaks, as notices are mostly
 published in wrapped lines. The search is an exact set-similarity join of all
 stretches with the notices: words are ordered by how rare they are in the
@@ -76,10 +77,15 @@ def word_counts(docs: DataFrame, words: Sequence[int], text: str = "text") -> di
 
 @dataclass
 class Notice:
-    """A notice's distinct words as ranks, rarest first, how many of them a stretch needs, and a stretch's length."""
+    """A notice's distinct words as ranks, rarest first, how many of them a stretch needs, and a stretch's length.
+
+    ``telling`` words are those that the label names, such as ``nc`` or a
+    version number; without them a stretch may belong to another licence.
+    """
 
     label: str
     words: np.ndarray
+    telling: set[int]
     need: int
     width: int
 
@@ -93,8 +99,8 @@ class NoticeIndex:
         rank = {w: i for i, w in enumerate(order)}
         by_hash = np.argsort(np.array(order, np.uint64))
         self.hashes, self.ranks = np.array(order, np.uint64)[by_hash], by_hash
-        self.notices = [Notice(label, np.array(sorted({rank[w] for w in words})), math.ceil(threshold * len(set(words)) - 1e-9),
-                               math.ceil(len(words) / threshold)) for label, words in lists]
+        self.notices = [Notice(label, np.array(sorted({rank[w] for w in words})), {rank[w] for w in {*_hashes(label)} & {*words} - {*_hashes("0")}},
+                               math.ceil(threshold * len(set(words)) - 1e-9), math.ceil(len(words) / threshold)) for label, words in lists]
 
     def ranked(self, words: np.ndarray) -> np.ndarray:
         """Rank of each word, -1 for those in no notice."""
@@ -126,11 +132,14 @@ class NoticeIndex:
         before = np.searchsorted(notice.words, ranks[hits])
         left = np.flatnonzero(before + (near >= ranks[hits][:, None]).sum(axis=1) >= notice.need)
         near, shares = near[left], np.zeros(len(hits))
-        shared = np.zeros((len(left), notice.width), np.int64)
-        for word in notice.words:
+        shared, told = np.zeros((len(left), notice.width), np.int64), np.ones((len(left), notice.width), bool)
+        for word in notice.words.tolist():
             sums = np.cumsum(np.pad(near == word, ((0, 0), (1, 0))), axis=1)
-            shared += sums[:, notice.width:] > sums[:, :-notice.width]
-        most = shared.max(axis=1, initial=0)
+            present = sums[:, notice.width:] > sums[:, :-notice.width]
+            shared += present
+            if word in notice.telling:
+                told &= present
+        most = np.where(told, shared, 0).max(axis=1, initial=0)
         shares[left] = np.where(most >= notice.need, most / len(notice.words), 0)
         return shares
 
