@@ -212,6 +212,13 @@ def test_similar_licenses_are_told_apart(spark):
     assert {r["doc_id"]: r["labels"] for r in found} == {i: expected for i, _, expected in notes}
 
 
+def test_long_boilerplate_lines_stay_failed(spark):
+    menu = " | ".join(["Home", "News", "Privacy policy", *(f"Topic {i}" for i in range(20))])
+    notice = "We store what this page needs, as the privacy policy says in " + " ".join(f"part{i}" for i in range(30)) + "."
+    judged = quality.judge_lines(spark.createDataFrame([(1, f"{menu}\n{notice}\n{notice}")], "doc_id long, text string"), with_text=True).first()
+    assert judged["clean_text"] == notice and judged["n_kept_words"] == len(notice.split())
+
+
 def test_quality_counts(spark, docs, corpus):
     def counts(text):
         w, seen, repeated = spaced(text), set(), 0

@@ -95,7 +95,7 @@ def judge_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent:
         bars = row_sums(NAVIGATION[t.data], line_borders)
         fails = repeated | (size < HEADING_WORDS) & ~SENTENCE_ENDS[final] | (bars >= 2) & (4 * bars >= size) | (2 * marks > size)
         for m in BOILERPLATE.finditer(t.data):
-            fails[np.searchsorted(line_ends, m.start())] = size[np.searchsorted(line_ends, m.start())] < 4 * HEADING_WORDS
+            fails[np.searchsorted(line_ends, m.start())] |= size[np.searchsorted(line_ends, m.start())] < 4 * HEADING_WORDS
         passed = np.bincount(row, weights=np.where(fails, 0, size), minlength=t.rows).astype(np.int64)
 
         repeats = row_sums(repeated_words(words, first, 3), first)
