@@ -52,7 +52,9 @@ def test_repeated_passages(docs, corpus, empty):
     assert out.count() == 0 and out.columns == ["doc_id", "text", "source", "extra", "n_words", "n_removed", "clean_text"]
 
 
-def test_repeated_strings(docs, corpus, empty):
+@pytest.mark.parametrize("crowded", [1_000, 1])
+def test_repeated_strings(docs, corpus, empty, monkeypatch, crowded):
+    monkeypatch.setattr(suffixes, "CROWDED", crowded)
     raw = [(r[1] or "").encode() for r in corpus]
     count = Counter(b[i:i + 200] for b in raw for i in range(len(b) - 199))
     expected = []
@@ -70,6 +72,24 @@ def test_repeated_strings(docs, corpus, empty):
     assert suffixes.remove_repeated_strings(empty).count() == 0
 
 
+def test_common_passage_fills_no_bucket(spark, tmp_path, monkeypatch):
+    sort = suffixes.repeated_suffixes
+
+    def sort_little(text, starts, size):
+        assert len(text) < 400_000
+        return sort(text, starts, size)
+
+    monkeypatch.setattr(suffixes, "repeated_suffixes", sort_little)
+    rng = np.random.default_rng(3)
+    parts = rng.integers(97, 123, (4001, 250)).astype(np.uint8)
+    passage = parts[-1].tobytes().decode()
+    rows = [(i, f"{a.tobytes().decode()}, {passage}; {a[::-1].tobytes().decode()}") for i, a in enumerate(parts[:-1])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = suffixes.remove_repeated_strings(spark.read.parquet(str(tmp_path / "docs"))).select("n_removed", "spans").distinct().collect()
+    # Neighbouring bytes that happen to be equal go, too.
+    assert all(len(r["spans"]) == 2 and r["spans"][0] <= 250 and r["spans"][1] >= 504 and r["n_removed"] < 270 for r in found)
+
+
 @pytest.mark.parametrize("size", [71, 100, 200])
 def test_suffix_ties(size):
     rng = np.random.default_rng(size)

@@ -7,7 +7,12 @@ chose it. The rest travel as stretches of text to the bucket of their anchor,
 and a task sorts one bucket at a time. Suffixes that still tie after their
 first bytes are told apart by a difference-cover sample: the ranks of long
 blocks at three of every seven positions, computed once for the bucket, hold a
-common offset for any two suffixes. Memory follows the largest bucket.
+common offset for any two suffixes.
+
+A passage that many texts hold between different neighbours gives one anchor
+as many different stretches. Strings of such crowded anchors are dealt out one
+by one, by a hash of the whole string, and a task sends at most two of each.
+So no bucket grows with the number of texts that hold a passage.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vejrlake.llm.frames import map_texts, read_documents
-from vejrlake.llm.sharing import BUCKETS_A_PARTITION, buckets, by_document, collected, dealt, found_twice, groups, matching_places, split_by_match, with_found
+from vejrlake.llm.sharing import BUCKETS_A_PARTITION, GATHERED, buckets, by_document, collected, dealt, found_twice, groups, matching_places, split_by_match, with_found
 from vejrlake.llm.textarrays import Texts, byte_hashes, covered, mix, ranges, row_sums, slices, sliding_min
 
 REPEAT_BYTES = 200
@@ -27,6 +32,8 @@ GRAM_BYTES = 64
 PERIOD, COVER = 7, (0, 1, 3)
 # Buckets a task sorts one after another, for each bucket of the shared exchange.
 FINER = 8
+# Stretches that one anchor may bring to a bucket; more are allowed where buckets hold more on average.
+CROWDED = 1_000
 
 
 def _heads(text: np.ndarray) -> np.ndarray:
@@ -105,6 +112,21 @@ def _stretches(t: Texts, size: int) -> tuple[np.ndarray, ...]:
     return mix(hashes[anchor[begins]]), starts[begins], number, row, sums
 
 
+def crowded_anchors(found: DataFrame, n: int) -> np.ndarray:
+    """Anchors with more stretches than one of ``n`` buckets should hold; there are fewer than ``n``."""
+    average = (found.agg(F.sum(F.size("found"))).first()[0] or 0) // n
+    counts = found.select(F.explode("found").alias("anchor")).groupBy("anchor").count()
+    return np.array([r["anchor"] for r in counts.where(F.col("count") > max(CROWDED, average)).collect()], np.int64).view(np.uint64)
+
+
+def _runs(rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first place and length of each run of neighbouring places."""
+    order = np.lexsort((places, rows))
+    rows, places = rows[order], places[order]
+    new = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(places, prepend=-1) != 1))
+    return rows[new], places[new], np.diff(np.append(new, len(rows)))
+
+
 def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_characters: bool = False,
                             keep: list[str] | None = None, text: str = "text") -> DataFrame:
     """Texts without the strings of ``size`` bytes that stand more than once in the corpus.
@@ -131,7 +153,30 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
         keys, _, _, row, _ = _stretches(Texts(batch.column("_text")), size)
         return [keys, batch.column("row").to_numpy()[row]]
 
+    names = ["bucket", "rows", "starts", "numbers", "bytes"]
+
+    def settled(rows, starts, numbers):
+        lists = dealt(rows % n + n, [rows, starts.astype(np.int32), numbers.astype(np.int32)])
+        return pa.RecordBatch.from_arrays([*lists, pa.array([b""] * len(lists[0]), pa.binary())], names=names)
+
+    def matched_strings(held):
+        """Single strings sorted by hash, which of them stand twice, and which two of each stand for all."""
+        keys, rows, places = (np.concatenate(c) for c in zip(*held))
+        order = np.argsort(keys, kind="stable")
+        return keys[order], rows[order], places[order], *found_twice(keys[order], order)
+
+    def send_strings(held):
+        keys, rows, places, matched, sent = matched_strings(held)
+        if matched.any():
+            yield settled(*_runs(rows[matched], places[matched]))
+        bucket = (keys[sent] % np.uint64(n)).astype(np.int64) + 2 * n
+        order = np.argsort(bucket, kind="stable")
+        lists = dealt(bucket[order], [rows[sent][order], places[sent][order].astype(np.int32), np.ones(len(order), np.int32)])
+        data, borders = keys[sent][order].tobytes(), (8 * lists[1].offsets.to_numpy().astype(np.int64)).tolist()
+        yield pa.RecordBatch.from_arrays([*lists, pa.array([data[a:b] for a, b in zip(borders, borders[1:])], pa.binary())], names=names)
+
     def send(batches):
+        strings = []
         for batch in slices(batches, "_text"):
             t, found = Texts(batch.column("_text")), batch.column("found")
             keys, starts, number, row, sums = _stretches(t, size)
@@ -146,10 +191,16 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
             ids, begins = batch.column("row").to_numpy()[row], starts - t.offsets[row]
             at = order[matched]
             if len(at):
-                bucket = ids[at] % n + n
-                lists = dealt(bucket, [ids[at], begins[at].astype(np.int32), number[at].astype(np.int32)])
-                yield pa.RecordBatch.from_arrays([*lists, pa.array([b""] * len(lists[0]), pa.binary())], names=["bucket", "rows", "starts", "numbers", "bytes"])
+                yield settled(ids[at], begins[at], number[at])
             at = order[sent]
+            single = np.isin(keys[at], crowded)
+            alone, at = at[single], at[~single]
+            if len(alone):
+                places, owner = ranges(starts[alone], number[alone]), np.repeat(alone, number[alone])
+                strings.append((byte_hashes(sums, places, places + size), ids[owner], places - t.offsets[row[owner]]))
+                if sum(len(x[0]) for x in strings) > GATHERED:
+                    yield from send_strings(strings)
+                    strings = []
             if len(at):
                 bucket = (keys[at] % np.uint64(n)).astype(np.int64)
                 at = at[np.argsort(bucket, kind="stable")]
@@ -159,7 +210,9 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
                 data = t.data[ranges(starts[at], lengths)].tobytes()
                 ends = np.cumsum(lengths)[np.append(np.flatnonzero(bucket[1:] != bucket[:-1]), len(bucket) - 1)]
                 pieces = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-                yield pa.RecordBatch.from_arrays([*lists, pa.array(pieces, pa.binary())], names=["bucket", "rows", "starts", "numbers", "bytes"])
+                yield pa.RecordBatch.from_arrays([*lists, pa.array(pieces, pa.binary())], names=names)
+        if strings:
+            yield from send_strings(strings)
 
     def spans(rows, starts, numbers):
         """The bytes under runs of repeated strings, start and end in one number."""
@@ -176,21 +229,28 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
         new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))
         return spans(rows[owner[new]], at[new], np.diff(np.append(new, len(at))))
 
+    def match_bucket(held):
+        _, rows, places, matched, _ = matched_strings([(np.frombuffer(h[3], np.uint64), h[0], h[1].astype(np.int64)) for h in held])
+        return spans(*_runs(rows[matched], places[matched]))
+
+    def finish(bucket, held):
+        return sort_bucket(held) if bucket < n else match_bucket(held)
+
     def settle(batches):
         held, current = [], None
         for batch in batches:
             for bucket, *columns in zip(*(batch.column(c) for c in ("bucket", "rows", "starts", "numbers", "bytes"))):
                 rows, starts, numbers = (c.values.to_numpy(zero_copy_only=False) for c in columns[:3])
-                if bucket.as_py() >= n:
+                if n <= bucket.as_py() < 2 * n:
                     yield spans(rows, starts, numbers)
                     continue
                 if bucket.as_py() != current and held:
-                    yield sort_bucket(held)
+                    yield finish(current, held)
                     held = []
                 current = bucket.as_py()
                 held.append((rows, starts, numbers, columns[3].as_py()))
         if held:
-            yield sort_bucket(held)
+            yield finish(current, held)
 
     def rewrite(column, found):
         t = Texts(column)
@@ -210,6 +270,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
         return [np.diff(t.offsets) - 1, row_sums(gone, t.offsets), lists, pa.array([raw[a:b] for a, b in zip(borders, borders[1:])], pa.binary())]
 
     none, some, hints = split_by_match(numbered, matching_places(numbered.select("row", "_text"), anchors_of, found_twice, "_text"), "strings")
+    crowded = crowded_anchors(hints, n)
     repeats = collected(some.select("row", "_text").join(hints, "row")
                         .mapInArrow(send, "bucket int, rows array<long>, starts array<int>, numbers array<int>, bytes binary")
                         .repartition(buckets_of_rows // BUCKETS_A_PARTITION, "bucket").sortWithinPartitions("bucket")
