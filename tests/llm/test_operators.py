@@ -205,6 +205,17 @@ def test_toxicity_of_held_out_texts(spark, docs, corpus, empty):
     assert {r["predicted"] for r in toxicity.score_toxicity(docs, unlearned).collect()} == {0}
 
 
+def test_toxicity_of_pairs():
+    # Made-up texts: each word stands in as many toxic texts as clean ones, and only the pair tells.
+    rng = np.random.default_rng(1)
+    labels = np.array([i % 2 == i // 2 % 2 for i in range(4000)], float)
+    texts = [" ".join([*(f"word{k}" for k in rng.integers(0, 400, 40)), ("villagers", "sailors")[i % 2], ("vermin", "thieves")[i // 2 % 2]]) for i in range(4000)]
+    terms, borders = toxicity.distinct_terms(pa.array(texts))
+    model = toxicity.fit([terms[a:b] for a, b in zip(borders[:3000], borders[1:])], labels[:3000])
+    held_out = model.scores(*toxicity.distinct_terms(pa.array(texts[3000:])))
+    assert np.mean((held_out >= 0.5) == labels[3000:]) > 0.95
+
+
 def test_license_notices(spark, docs, corpus):
     notes = [(1, "Some text\nReleased under the MIT License.\nmore"), (2, "apache license gnu general public license"), (3, "license mit"),
              (4, "permission is hereby granted free of charge to any person obtaining copies of this software and documentation files"), (5, None)]

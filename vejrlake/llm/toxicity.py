@@ -23,14 +23,20 @@ FACTORS = 4
 PREFIX_BYTES = (4, 5)
 # Labelled texts the model learns from, at most, of each label; a fixed sample by id hash.
 TEXTS_PER_LABEL = 6_000
-# Imagined texts that pull a term's log ratio to 0, and the ratio below which a term is left out.
+# Texts that must hold a term for the model to know it, unless it tells the label alone.
+LEAST_TEXTS = 10
+# Imagined texts that pull a term's log ratio to 0, and the ratio below which a term's weight starts at 0.
 PRIOR_TEXTS = 5
 LEAST_RATIO = 1.5
 EPOCHS = 8
+# Spread of the factors at the start.
+SPREAD = 0.01
 BATCH_TEXTS = 128
 RATE = 0.05
+FACTOR_RATE = 0.02
 # Pull of weights towards 0: terms that only come along with telling ones, as in copies of one text, lose theirs.
 SPARSITY = 2e-4
+FACTOR_SPARSITY = 2e-4
 FOLDS = 5
 
 
@@ -86,10 +92,11 @@ def _probability(margin: np.ndarray) -> np.ndarray:
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> FactorizationMachine:
     """Fit to texts' distinct terms.
 
-    Terms that say little about the label are left out. The others start from
-    what their log ratio has beyond that limit, and AdaGrad steps on the log loss fit weights and
-    factors, both labels weighing the same in total. Without texts of both
-    labels the model is a bias.
+    Rare terms that say little are left out. All others get factors, as a term that says
+    nothing alone may tell the label beside another. Weights start from what a
+    term's log ratio has beyond a limit, and AdaGrad steps on the log loss fit
+    weights and factors, both labels weighing the same in total. Without texts
+    of both labels the model is a bias.
     """
     if not len(texts) or labels.min() == labels.max():
         return FactorizationMachine(float(4 * np.sign(2 * labels[0] - 1)) if len(texts) else -4.0, np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, FACTORS)))
@@ -100,8 +107,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Factoriza
     clean = np.bincount(place, minlength=len(terms)) - toxic
     ratio = np.log((toxic + PRIOR_TEXTS * share) / share) - np.log((clean + PRIOR_TEXTS * (1 - share)) / (1 - share))
     excess = np.sign(ratio) * np.maximum(np.abs(ratio) - LEAST_RATIO, 0)
-    chosen = excess != 0
-    model = FactorizationMachine(-2.0, terms[chosen], excess[chosen], rng.normal(0, 0.01, (int(chosen.sum()), FACTORS)))
+    chosen = (toxic + clean >= LEAST_TEXTS) | (excess != 0)
+    model = FactorizationMachine(-2.0, terms[chosen], excess[chosen], rng.normal(0, SPREAD, (int(chosen.sum()), FACTORS)))
     places = [model.known(x, np.array([0, len(x)]))[0] for x in texts]
     weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
     seen_w, seen_v, seen_b = np.full(len(model.weights), 1e-6), np.full(model.factors.shape, 1e-6), 1e-6
@@ -124,7 +131,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Factoriza
             for f in range(FACTORS):
                 step = np.bincount(local, each * own[:, f], len(touched))
                 seen_v[touched, f] += step**2
-                model.factors[touched, f] -= RATE / 10 * step / np.sqrt(seen_v[touched, f])
+                rate = FACTOR_RATE / np.sqrt(seen_v[touched, f])
+                moved = model.factors[touched, f] - rate * step
+                model.factors[touched, f] = np.sign(moved) * np.maximum(np.abs(moved) - rate * FACTOR_SPARSITY, 0)
             seen_b += error.sum() ** 2
             model.bias -= RATE * error.sum() / np.sqrt(seen_b)
     return model
