@@ -192,6 +192,15 @@ def test_language_model(docs, corpus, empty):
     assert ngrams.score_texts(docs, ngrams.train(empty)).count() == len(corpus)
 
 
+def test_language_model_knows_what_stood_once(spark):
+    texts = ["red fox ran home", "old dog ran away", "grey cat sat still"]
+    model = ngrams.train(spark.createDataFrame([(x,) for x in texts], "text string"))
+    after = {x: model.log_probabilities(pa.array([x]))[-2] for x in ("grey cat sat", "grey cat still", "red fox ran home", "old dog ran home", "grey cat sat home")}
+    assert after["grey cat sat"] > after["grey cat still"] + 0.2
+    # The word two places back tells which of two known pairs goes on.
+    assert after["red fox ran home"] > after["old dog ran home"] + 0.05 > after["grey cat sat home"] + 0.05
+
+
 def test_toxicity_of_held_out_texts(spark, docs, corpus, empty):
     # Made-up insults; a label is 1 where one stands.
     insults = ["blockhead", "nitwit", "scoundrel"]

@@ -1,12 +1,10 @@
-"""Language-model scores from an interpolated modified Kneser-Ney bigram model.
-
-Spark counts words and word pairs; the counts are stored as sorted hash arrays
-in the shared work folder, one file for each range of hashes, and workers map
-the files into memory, so a model larger than a worker's memory still scores.
-Pairs seen once are fully discounted, the usual cut-off, and needn't be
-stored. What the model needs of them follows from the word counts: a word's
-distinct predecessors are its count less what repeated pairs hold beyond one
-each, and a context's free mass is what its repeated pairs leave over.
+"""Language-model scores from an interpolated modified Kneser-Ney trigram model.
+
+Spark counts words, word pairs and triples; the counts are stored as sorted
+hash arrays in the shared work folder, one file for each range of hashes, and
+workers map the files into memory, so a model larger than a worker's memory
+still scores. Triples count as often as they stand in the texts, pairs and
+words by how many different words come before them.
 """
 
 from __future__ import annotations
@@ -48,7 +46,9 @@ class ArrayFolder:
         return self.__dict__ | {"opened": {}}
 
     def write(self, name: str, part: int, values: np.ndarray) -> None:
-        """Store one range; a repeated task puts the same file in place of the first."""
+        """Store one range, counts in as few bytes as they need; a repeated task puts the same file in place of the first."""
+        if values.dtype == np.uint32:
+            values = values.astype(np.min_scalar_type(values.max(initial=0)))
         url = urlparse(self.path)
         if url.scheme in ("", "file"):
             os.makedirs(url.path, exist_ok=True)
@@ -177,31 +177,48 @@ def _discounts(some: np.ndarray) -> np.ndarray:
     return np.array([0, *(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k, 0.95 * k) for k in (1, 2, 3))])
 
 
-def _pairs(tokens: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's predecessor, an end before a text's first one, and the hash of both."""
+# Context of a text's first token, a hash that no pair has.
+START = np.uint64(1)
+
+
+def _chained(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Hash of what stands before each token and the token itself."""
+    return mix(mix(before + np.uint64(0x9E3779B97F4A7C15)) + tokens)
+
+
+def _pairs(tokens: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's predecessor, the hash of both, and the hash of the two tokens before; a text's first token has an end before it and START as its context."""
     before = np.append(np.zeros(1, np.uint64), tokens[:-1])
     before[borders[:-1]] = 0
-    return before, mix(mix(before + np.uint64(0x9E3779B97F4A7C15)) + tokens)
+    pairs = _chained(before, tokens)
+    contexts = np.append(pairs[:1], pairs[:-1])
+    contexts[borders[:-1]] = START
+    return before, pairs, contexts
+
+
+def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return counts - discounts[np.minimum(counts, 3).astype(int)]
 
 
 @dataclass
-class BigramModel:
+class TrigramModel:
     """A counted model; its arrays lie in ``folder``."""
 
     folder: ArrayFolder
     tokens: int = 0
     distinct: int = 0
+    triple_discounts: np.ndarray | None = None
     pair_discounts: np.ndarray | None = None
     pairs: float = 0
     word_discounts: np.ndarray | None = None
     free_words: float = 1
 
-    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        """Training count of each pair, 0 for those seen less than twice."""
-        return self.folder.find("pair", pairs, ["pair-count"])[1][0]
+    def triple_counts(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Training count of each token after the two before it."""
+        return self.folder.find("triple", _chained(contexts, tokens), ["triple-count"])[1][0]
 
     def log_probabilities(self, column: pa.Array) -> np.ndarray:
-        """Log10 probability of every token after the one before it, an end after each text included."""
+        """Log10 probability of every token after the two before it, an end after each text included."""
         return self._scored(column)[3]
 
     def score(self, column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -211,29 +228,32 @@ class BigramModel:
 
     def _scored(self, column: pa.Array) -> tuple[np.ndarray, ...]:
         tokens, borders = _tokens(column)
-        before, pairs = _pairs(tokens, borders)
+        before, pairs, contexts = _pairs(tokens, borders)
         words, place = np.unique(np.append(tokens, before), return_inverse=True)
         place, context = np.split(place, 2)
-        there, (count, predecessors, free) = self.folder.find("word", words, ["word-count", "word-before", "word-free"])
+        there, (count, predecessors, total, free) = self.folder.find("word", words, ["word-count", "word-before", "word-total", "word-free"])
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-        kept = predecessors - self.word_discounts[np.minimum(predecessors, 3).astype(int)]
-        lower = kept / max(self.pairs, 1) + self.free_words / (self.distinct + 1)
-        pair = self.pair_counts(pairs)
-        higher = (pair - self.pair_discounts[np.minimum(pair, 3).astype(int)]) / np.maximum(count[context], 1)
-        score = np.log10(higher + np.where(there, free, 1)[context] * lower[place])
-        return borders, there[place], base[place], score
+        word = _discounted(predecessors, self.word_discounts) / max(self.pairs, 1) + self.free_words / (self.distinct + 1)
+
+        found = self.folder.find("pair", pairs, ["pair-before"])[1][0]
+        pair = _discounted(found, self.pair_discounts) / np.maximum(total, 1)[context] + np.where(there, free, 1)[context] * word[place]
 
+        met, (followed, left) = self.folder.find("pair", contexts, ["pair-count", "pair-free"])
+        triple = _discounted(self.triple_counts(contexts, tokens), self.triple_discounts) / np.maximum(followed, 1)
+        return borders, there[place], base[place], np.log10(triple + np.where(met, left, 1) * pair)
 
-def train(docs: DataFrame, text: str = "text") -> BigramModel:
+
+def train(docs: DataFrame, text: str = "text") -> TrigramModel:
     """Count a model over whole texts, an end after each; a null text counts as empty.
 
-    Three passes: words, pairs, and what each word has of its pairs. A pair
-    with count ``c`` is met ``c`` times, so ``1 / c`` at each place adds up to
-    one for each distinct predecessor, and the discount over ``c`` to a
-    context's free mass. Without texts all words are equally likely.
+    Four passes: words, triples, what each pair has of its triples, and what
+    each word has of its pairs. A triple with count ``c`` is met ``c`` times,
+    so ``1 / c`` at each place adds up to one for each distinct predecessor of
+    a pair, and the discount over ``c`` to a context's free mass; pairs and
+    words likewise. Without texts all words are equally likely.
     """
     folder = ArrayFolder(new_run_dir(docs.sparkSession, "ngrams"), max(1, buckets(docs).bit_length() - 1))
-    model = BigramModel(folder)
+    model = TrigramModel(folder)
 
     def words(column):
         tokens, _ = _tokens(column)
@@ -244,29 +264,49 @@ def train(docs: DataFrame, text: str = "text") -> BigramModel:
         folder.write("word-count", part, sums[0].astype(np.uint32))
         return len(keys), sums[0].sum()
 
+    def triples(column):
+        tokens, borders = _tokens(column)
+        return _chained(_pairs(tokens, borders)[2], tokens), np.ones(len(tokens))
+
+    def store_triples(part, keys, sums):
+        folder.write("triple", part, keys)
+        folder.write("triple-count", part, sums[0].astype(np.uint32))
+        return _how_many(sums[0])
+
     def pairs(column):
-        hashes = _pairs(*_tokens(column))[1]
-        return hashes, np.ones(len(hashes))
+        tokens, borders = _tokens(column)
+        _, hashes, contexts = _pairs(tokens, borders)
+        count = np.maximum(model.triple_counts(contexts, tokens), 1)
+        none = np.zeros(len(tokens))
+        discount = model.triple_discounts[np.minimum(count, 3).astype(int)]
+        # A pair is a context as often as it stands in the texts, unless it ends one; START stands nowhere else.
+        return np.append(hashes, contexts), np.append(none + 1, contexts == START), np.append(1 / count, none), np.append(none, discount / count)
 
     def store_pairs(part, keys, sums):
-        folder.write("pair", part, keys[sums[0] > 1])
-        folder.write("pair-count", part, sums[0][sums[0] > 1].astype(np.uint32))
-        return _how_many(sums[0])
+        predecessors = np.rint(sums[1])
+        folder.write("pair", part, keys)
+        folder.write("pair-count", part, sums[0].astype(np.uint32))
+        folder.write("pair-before", part, predecessors.astype(np.uint32))
+        folder.write("pair-free", part, (sums[2] / sums[0]).astype(np.float32))
+        return _how_many(predecessors)
 
     def shares(column):
         tokens, borders = _tokens(column)
-        before, hashes = _pairs(tokens, borders)
-        count = np.maximum(model.pair_counts(hashes), 1)
-        none, discount = np.zeros(len(tokens)), np.array([0, 1, *model.pair_discounts[2:]])[np.minimum(count, 3).astype(int)]
-        return np.append(tokens, before), np.append(1 / count, none), np.append(none, discount / count)
+        before, hashes, _ = _pairs(tokens, borders)
+        count, predecessors = folder.find("pair", hashes, ["pair-count", "pair-before"])[1]
+        count, none = np.maximum(count, 1), np.zeros(len(tokens))
+        discount = model.pair_discounts[np.minimum(predecessors, 3).astype(int)]
+        return (np.append(tokens, before), np.append(1 / count, none), np.append(none, predecessors / count), np.append(none, discount / count))
 
     def store_shares(part, keys, sums):
         predecessors = np.rint(sums[0])
         folder.write("word-before", part, predecessors.astype(np.uint32))
-        folder.write("word-free", part, (sums[1] / folder.read("word-count", part)).astype(np.float32))
+        folder.write("word-total", part, np.rint(sums[1]))
+        folder.write("word-free", part, np.where(sums[1] > 0, sums[2] / np.maximum(sums[1], 1), 1).astype(np.float32))
         return *_how_many(predecessors), predecessors.sum()
 
     model.distinct, model.tokens = (int(x) for x in _summed(docs, words, folder, "word", store_words, text)[:2])
+    model.triple_discounts = _discounts(_summed(docs, triples, folder, "triple", store_triples, text)[:4])
     model.pair_discounts = _discounts(_summed(docs, pairs, folder, "pair", store_pairs, text)[:4])
     *some, model.pairs = _summed(docs, shares, folder, "word", store_shares, text)[:5]
     model.word_discounts = _discounts(np.array(some))
@@ -276,7 +316,7 @@ def train(docs: DataFrame, text: str = "text") -> BigramModel:
     return model
 
 
-def score_texts(docs: DataFrame, model: BigramModel, keep: list[str] | None = None, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: TrigramModel, keep: list[str] | None = None, text: str = "text") -> DataFrame:
     """Adds ``n_tokens``, ``n_known``, ``base_score`` (smoothed word counts) and ``score``, both log10 probabilities of the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(docs, lambda column: shared.value.score(column), "n_tokens long, n_known long, base_score double, score double", keep, text)
