@@ -2,9 +2,9 @@
 
 Spark's ``try_parse_json`` stops after the first JSON value, so ``{"a":1} x``
 passes, and it refuses duplicate object keys, which JSON allows. Neither
-matches "the whole text is one JSON value", so validity is decided by a small
-Arrow-batched helper around Python's strict parser, with NaN and Infinity
-refused. Only a boolean crosses back to the JVM; decoding stays in Spark.
+matches "the whole text is one JSON value", so validity is decided by a pattern
+that follows the JSON grammar down to a few levels of nesting. Only texts it
+doesn't match - broken or deeply nested ones - go through Python's strict parser.
 """
 
 from __future__ import annotations
@@ -17,6 +17,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Levels of arrays and objects that the pattern follows; forecast bodies have four.
+_PATTERN_DEPTH = 5
+
+
+def _json_pattern(depth: int) -> str:
+    """A pattern for one whole JSON text; possessive repeats keep matching linear and free of recursion."""
+    gap = r"[ \t\n\r]*+"
+    string = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+    scalar = string + r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+    value = f"(?:{scalar})"
+    for _ in range(depth):
+        items = rf"\[{gap}(?:{value}{gap}(?:,{gap}(?!\])|(?=\])))*+\]"
+        members = rf"\{{{gap}(?:{string}{gap}:{gap}{value}{gap}(?:,{gap}(?!\}})|(?=\}})))*+\}}"
+        value = f"(?:{scalar}|{items}|{members})"
+    return rf"\A{gap}{value}{gap}\z"
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(name)
 
@@ -72,7 +89,8 @@ def is_json_document(data: bytes | str | None) -> bool:
 
 
 def _check_batch(values: pd.Series) -> pd.Series:
-    return values.map(is_json_document).astype(bool)
+    """Validity of the texts left to check; a null stands for one that needs no check."""
+    return values.map(lambda v: v is None or is_json_document(v)).astype(bool)
 
 
 _UDF = []
@@ -83,4 +101,6 @@ def json_ok(col: Column | str) -> Column:
     if not _UDF:
         _UDF.append(F.pandas_udf(_check_batch, "boolean"))
     c = F.col(col) if isinstance(col, str) else col
-    return _UDF[0](c)
+    text = c.cast("string")
+    plain = F.is_valid_utf8(text) & text.rlike(_json_pattern(_PATTERN_DEPTH))
+    return c.isNotNull() & _UDF[0](F.when(~plain, c))

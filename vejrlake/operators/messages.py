@@ -112,13 +112,30 @@ def reject_reason(statuses: tuple[str, ...] = STATUSES) -> Column:
             .when(overflow, F.lit("overflow")))
 
 
+def judged_messages(classified: DataFrame) -> DataFrame:
+    """Each distinct message once, accepted or rejected, with the number of its ``copies``.
+
+    Message bytes are carried on only for rejected messages.
+    """
+    reading = accepted_columns()
+    return (classified.groupBy("message_id").agg(
+        F.first(F.struct(F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"), "reject_reason", *reading)).alias("m"),
+        F.count(F.lit(1)).alias("copies"))
+        .select("message_id", "m.*", F.to_date("m.recorded_at").alias("recorded_date"),
+                F.to_date("m.received_at").alias("received_date"), "copies"))
+
+
+def accepted_columns() -> list[Column]:
+    """A classified record's fields under the names and types of stored readings."""
+    return [F.col("city"), F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
+            F.col("recorded_at"), F.col("temperature").cast(TEMP).alias("temperature_celsius"),
+            F.col("wind").cast(TEMP).alias("wind_speed_ms"), F.col("weather_status"), F.col("time_imputed"), F.col("received_at")]
+
+
 def accepted_readings(classified: DataFrame) -> DataFrame:
     """Accepted records as readings with stored types (town name not yet resolved to an id)."""
     return (classified.filter(F.col("reject_reason").isNull())
-            .select("message_id", "city", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
-                    "recorded_at", F.col("temperature").cast(TEMP).alias("temperature_celsius"),
-                    F.col("wind").cast(TEMP).alias("wind_speed_ms"), "weather_status", "time_imputed",
-                    "received_at"))
+            .select("message_id", *accepted_columns()))
 
 
 def rejected_records(classified: DataFrame) -> DataFrame:

@@ -2,97 +2,96 @@
 
 ``ingest_batch`` is what a micro-batch does and what a batch run does once:
 
-1. JSON check, decode, time resolution and validation in one pass;
-2. one row per message id (copies delivered twice are identical, so they are
-   removed from the narrow results rather than from the raw bytes);
-3. ids already stored by an earlier batch are skipped (looked up only in the
-   date partitions the batch touches);
-4. unseen town names get dense ids after the largest one and are written
-   before any reading that refers to them;
-5. readings, rejects and the received count are written to the batch's own
-   partitions, so replaying a batch id rewrites the same files.
-
-``refresh_touched`` recomputes the daily rows of every (town, date) a batch
-touched, then the status means and extremes of every touched month, and
-upserts each; keys outside the touched set keep their stored values. Only the
-readings of touched dates are read: monthly means are added up from stored
-per-day cent sums and counts (exact), and extremes from the daily table.
+1. one pass over the records: JSON check, decode, time resolution and
+   validation, then one row per message id, kept in files for the next steps;
+2. messages stored before, accepted or quarantined, are skipped, whichever
+   batch brought them (only the files of the dates concerned are read);
+3. unseen town names get dense ids after the largest one;
+4. towns, readings, their report parts, rejects and the received count become
+   visible together, so a batch that fails is stored not at all, and one that
+   is replayed adds nothing.
+
+``refresh_touched`` merges the stored report parts of the town-days a batch
+touched: minimum, maximum, cent sum and count per town, day and status. No
+reading is read again, however many a day already has.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vejrlake.functions.aggregate import exact_mean
 from vejrlake.operators import messages as msg
 from vejrlake.operators import reports as rp
 from vejrlake.operators import towns as tw
-from vejrlake.functions.aggregate import exact_mean
-from vejrlake.plans.store import ObservationStore, calendar_days
-from vejrlake.session import ensure_checkpoint_dir
+from vejrlake.operators.joins import small_side
+from vejrlake.plans.store import ObservationStore
+from vejrlake.schemas import STATUSES
 
 
 @dataclass
 class BatchResult:
+    """What a batch left in the store."""
+
+    store: ObservationStore
     batch_id: int
     received: int
-    accepted: DataFrame
-    new_towns: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.store.read("readings", batch_id=self.batch_id).where("source = 'message'")
+
+    @property
+    def new_towns(self) -> DataFrame:
+        return self.store.read("towns", batch_id=self.batch_id)
+
+    @property
+    def touched(self) -> DataFrame:
+        """The town-days that the batch's readings belong to."""
+        return self.store.read("report_parts", batch_id=self.batch_id).select("city_id", "report_date").distinct()
 
 
-def classify_batch(raw: DataFrame) -> DataFrame:
-    """Records of a batch with decoded fields and reject reason (copies not yet removed)."""
-    return msg.classify_messages(raw)
+def _stored_ids(store: ObservationStore, recorded: list[dt.date], received: list[dt.date]) -> DataFrame | None:
+    """Ids of messages that the store knows for these dates, as readings, rejects or withdrawn ones; None if it has no file there."""
+    received = {d.replace(day=1) for d in received}
+    ids = None
+    for table, dates, column in (("readings", recorded, "id"), ("rejects", received, "message_id"), ("withdrawn", recorded, "message_id")):
+        if any(f.part in dates for f in store.live_files(table)):
+            rows = store.read(table, dates)
+            rows = (rows.where("source = 'message'") if table == "readings" else rows).select(F.col(column).alias("message_id"))
+            ids = rows if ids is None else ids.unionByName(rows)
+    return ids
 
 
-def _not_stored_before(rows: DataFrame, stored: DataFrame, date_col: str, id_col: str,
-                       batch_id: int) -> DataFrame:
-    """Rows whose id is not already stored by another batch in the same date partition; other dates aren't read."""
-    earlier = (stored.filter(F.col("batch_id") != F.lit(int(batch_id)))
-               .filter(F.col(date_col).isin(calendar_days(rows, date_col)))
-               .select(F.col(date_col), F.col(id_col)))
-    return rows.join(earlier, [date_col, id_col], "left_anti")
+def store_accepted(store: ObservationStore, accepted: DataFrame, batch_id: int, expected: int | None = None) -> DataFrame:
+    """Register the towns of accepted messages that have no id yet, then append the readings."""
+    with store.transaction():
+        known = store.town_names()
+        largest = max(tw.max_town_id(store.towns()), tw.max_town_id(store.read("town_aliases").select(F.col("city_id").alias("id"))))
+        unseen = tw.assign_ids(accepted, known, largest)
+        if not unseen.isEmpty():
+            store.append("towns", tw.new_town_rows(unseen), batch_id)
+        return store.add_readings(tw.attach_city_ids(accepted.withColumnRenamed("message_id", "id"), store.town_names()), batch_id, expected=expected)
 
 
-def ingest_batch(store: ObservationStore, raw: DataFrame, batch_id: int) -> BatchResult:
+def ingest_batch(store: ObservationStore, raw: DataFrame, batch_id: int, statuses: tuple[str, ...] = STATUSES) -> BatchResult:
     """Validate one batch of raw records, register unseen towns and append readings and rejects."""
-    ensure_checkpoint_dir(store.spark)
-    classified = classify_batch(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        received = classified.count()
-        if received == 0:
-            empty = store.spark.createDataFrame([], "id bigint")
-            return BatchResult(batch_id, 0, empty, empty)
-        accepted = (msg.one_per_message(msg.accepted_readings(classified))
-                    .withColumn("recorded_date", F.to_date("recorded_at")))
-        accepted = _not_stored_before(accepted.withColumnRenamed("message_id", "id"),
-                                      store.readings().filter(F.col("source") == "message"),
-                                      "recorded_date", "id", batch_id)
-        rejects = (msg.one_per_message(msg.rejected_records(classified))
-                   .withColumn("received_date", F.to_date("received_at")))
-        rejects = _not_stored_before(rejects, store.read("rejects"), "received_date", "message_id", batch_id)
-        # Both read the folders they are about to be written into: materialise them first.
-        accepted = accepted.checkpoint(eager=True)
-        rejects = rejects.checkpoint(eager=True)
-
-        towns = store.towns()
-        assigned = tw.assign_ids(accepted.withColumnRenamed("id", "message_id"), towns)
-        new_towns = tw.new_town_rows(assigned)
-        store.append_towns(new_towns, batch_id)
-
-        with_ids = tw.attach_city_ids(accepted, store.towns())
-        store.write_readings(with_ids.select("id", "city_id", "recorded_at", "temperature_celsius",
-                                             "wind_speed_ms", "weather_status", "time_imputed"), batch_id)
-        store.write_status_sums(with_ids, batch_id)
-        store.write_rejects(rejects, batch_id)
-        store.write_batch_count(store.spark.createDataFrame([(received,)], "received bigint"), batch_id)
-    finally:
-        classified.unpersist()
-    written = store.readings().filter((F.col("batch_id") == F.lit(int(batch_id))) & (F.col("source") == "message"))
-    return BatchResult(batch_id, received, written, store.read("towns").filter(F.col("batch_id") == batch_id))
+    judged = store.stage(msg.judged_messages(msg.classify_messages(raw, statuses)))
+    received, recorded, arrived = judged.agg(F.sum("copies"), F.collect_set("recorded_date"), F.collect_set("received_date")).first()
+    if received:
+        with store.transaction():
+            before = _stored_ids(store, recorded, arrived)
+            new = judged if before is None else judged.join(before, "message_id", "left_anti")
+            store_accepted(store, new.where("reject_reason IS NULL"), batch_id, received if len(recorded) > 1 else None)
+            store.append("rejects", new.where("reject_reason IS NOT NULL"), batch_id)
+            if not any(f.batch_id == batch_id for f in store.live_files("batch_counts")):
+                store.append("batch_counts", store.spark.createDataFrame([(received,)], "received bigint"), batch_id)
+    return BatchResult(store, batch_id, received or 0)
 
 
 def touched_keys(batch_readings: DataFrame) -> DataFrame:
@@ -100,36 +99,56 @@ def touched_keys(batch_readings: DataFrame) -> DataFrame:
     return batch_readings.select("city_id", F.to_date("recorded_at").alias("report_date")).distinct()
 
 
-def refresh_touched(store: ObservationStore, batch_readings: DataFrame) -> bool:
+def daily_rows(parts: DataFrame, *keys: str) -> DataFrame:
+    """Minimum, maximum and exact mean per town and date (and further ``keys``) from report parts."""
+    merged = parts.groupBy("city_id", "report_date", *keys).agg(
+        F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp"), F.sum("sum_cents").alias("_s"), F.sum("n").alias("_n"))
+    return merged.select("city_id", "report_date", *keys, "min_temp", "max_temp", exact_mean("_s", "_n").alias("avg_temp"))
+
+
+def status_means(parts: DataFrame) -> DataFrame:
+    """Exact mean temperature per month and status from report parts; null without temperatures."""
+    merged = parts.where("weather_status IS NOT NULL").groupBy(F.trunc("report_date", "month").alias("report_month"), "weather_status").agg(
+        F.sum("sum_cents").alias("_s"), F.sum("n").alias("_n"))
+    return merged.select("report_month", "weather_status", exact_mean("_s", "_n").alias("avg_temp"))
+
+
+def refresh_touched(store: ObservationStore, touched: DataFrame, corrected: bool = False) -> bool:
     """Refresh daily rows of touched town-days, then status means and extremes of touched months.
 
-    Daily rows are recomputed from every stored reading of the touched dates
-    (reading partitions of other dates are pruned), upserted first, and the
-    extremes of a touched month are then derived from the refreshed daily table.
-    Returns False when the batch touched nothing (and nothing is written).
+    ``touched`` holds readings or pairs of ``city_id`` and ``report_date``. All
+    else keeps its stored values, and so does a month's status or extreme for
+    which no temperature is stored; where readings were ``corrected`` or taken
+    away, such rows go instead. Returns False (and changes nothing) when
+    nothing was touched.
     """
-    keys = touched_keys(batch_readings)
-    dates = calendar_days(keys, "report_date")
+    keys = store.stage(touched if "report_date" in touched.columns else touched_keys(touched))
+    dates = keys.agg(F.collect_set("report_date")).first()[0]
     if not dates:
         return False
-    rows = store.town_readings().where(F.col("recorded_date").isin(dates))
-    daily = rp.daily_stats(rows).join(keys, ["city_id", "report_date"], "left_semi")
-    store.upsert("daily_report", daily)
-
-    months = sorted({d.replace(day=1) for d in dates})
-    month_sums = (store.read("daily_status_sums").where(F.col("report_month").isin(months))
-                  .groupBy("report_month", "weather_status")
-                  .agg(F.sum("sum_cents").alias("_s"), F.sum("n").alias("_n")))
-    means = (month_sums.select("report_month", "weather_status", exact_mean("_s", "_n").alias("avg_temp"))
-             .filter(F.col("avg_temp").isNotNull()))
-    store.upsert("monthly_avg_by_status", means)
-
-    month_daily = (store.report("daily_report")
-                   .where(F.trunc("report_date", "month").isin(months)))
-    store.upsert("monthly_extremes", rp.month_extremes(month_daily))
+    months = {d.replace(day=1) for d in dates}
+    parts = store.read("report_parts", months)
+    with store.transaction():
+        of_days = parts.where(F.col("report_date").isin(dates)).join(small_side(keys), ["city_id", "report_date"], "left_semi")
+        _replace_rows(store, "daily_report", months, keys, daily_rows(of_days))
+        means = store.stage(status_means(parts))
+        known = means.where("avg_temp IS NOT NULL")
+        _replace_rows(store, "monthly_avg_by_status", months, (means if corrected else known).select("report_month", "weather_status"), known)
+        extremes = store.stage(rp.month_extremes(store.read("daily_report", months)))
+        all_months = store.spark.createDataFrame([(m,) for m in months], "report_month date")
+        _replace_rows(store, "monthly_extremes", months, all_months if corrected else extremes.select("report_month"), extremes)
     return True
 
 
+def _replace_rows(store: ObservationStore, table: str, months: set[dt.date], keys: DataFrame, rows: DataFrame) -> None:
+    """Exchange the rows of a report table that have one of ``keys``, all within ``months``, for ``rows``."""
+    old = [f for f in store.live_files(table) if f.part in months]
+    if old:
+        kept = store.read(table, months).join(small_side(keys), keys.columns, "left_anti")
+        rows = kept.unionByName(rows.select(*kept.columns))
+    store.swap(table, old, rows)
+
+
 def maintain_by_arrival_day(store: ObservationStore, raw: DataFrame, first_batch_id: int = 0) -> int:
     """Apply landed records one arrival day (UTC date of ``received_at``) at a time, oldest first.
 
@@ -141,8 +160,7 @@ def maintain_by_arrival_day(store: ObservationStore, raw: DataFrame, first_batch
     """
     days = [r["d"] for r in raw.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
     for step, day in enumerate(days):
-        batch = raw.filter(F.to_date("received_at") == F.lit(day))
-        result = ingest_batch(store, batch, first_batch_id + step)
-        if result.received:
-            refresh_touched(store, result.accepted)
+        with store.transaction():
+            result = ingest_batch(store, raw.filter(F.to_date("received_at") == F.lit(day)), first_batch_id + step)
+            refresh_touched(store, result.touched)
     return len(days)

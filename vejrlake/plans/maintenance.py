@@ -73,8 +73,8 @@ def forecasts_to_daily_report(spark: SparkSession, data_dir: str, missing: str =
     fetched = Tables(spark, data_dir).forecast_responses.select("response_id", F.col("fetched_at").alias("received_at"))
     result = ingest_batch(store, messages.join(fetched, "response_id").select(
         F.col("response_id").alias("message_id"), "received_at", "value"), INGEST_BATCH)
-    refresh_touched(store, result.accepted)
-    counts = store.town_readings().groupBy("city_id", F.col("recorded_date").alias("report_date")).agg(F.count(F.lit(1)).alias("readings"))
+    refresh_touched(store, result.touched)
+    counts = store.read("report_parts").groupBy("city_id", "report_date").agg(F.sum("readings").alias("readings"))
     towns = small_side(store.towns().select(F.col("id").alias("city_id"), F.col("name").alias("city_name")))
     return store.report("daily_report").join(counts, ["city_id", "report_date"]).join(towns, "city_id").select(
         "city_id", "city_name", "report_date", "readings", "min_temp", "max_temp", "avg_temp")
@@ -94,7 +94,7 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed messages as one batch, then refresh every touched report key."""
     store = new_store(spark, data_dir)
     result = ingest_batch(store, Tables(spark, data_dir).raw_messages, INGEST_BATCH)
-    refresh_touched(store, result.accepted)
+    refresh_touched(store, result.touched)
     return store.report("daily_report").select("report_date", "city_id", "min_temp", "max_temp", "avg_temp")
 
 

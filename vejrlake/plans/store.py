@@ -1,39 +1,53 @@
-"""The observation store: partitioned Parquet tables under one root folder.
-
-Layout under ``root``:
-
-* ``towns/``       town rows, partitioned by ``batch_id`` (the initial towns are batch -1)
-* ``readings/``    one row per reading and town link, partitioned by
-                   ``recorded_date`` and ``batch_id``; ``source`` is ``store`` for
-                   the initial history and ``message`` for ingested messages
-* ``rejects/``     quarantined records with bytes and reason, partitioned by
-                   ``received_date`` and ``batch_id``
-* ``batch_counts/`` records received per micro-batch, partitioned by ``batch_id``
-* ``daily_report/``, ``monthly_avg_by_status/``, ``monthly_extremes/``
-                   report tables partitioned by ``report_date`` / ``report_month``
-
-Writes use dynamic partition overwrite, so writing a batch again replaces
-exactly the partitions it wrote before: a replayed batch id adds nothing
-twice. Upserts first merge the touched partitions with the new rows, cut the
-lineage with a reliable checkpoint, then overwrite only those partitions.
-Tables are not atomic across each other; every step is repeatable instead.
+"""The observation store: Parquet tables under one root folder, changed one commit at a time.
+
+Tables under ``root``:
+
+* ``towns``         town rows; ``town_aliases`` names of merged towns with the town that stayed
+* ``readings``      one row per reading and town link; ``source`` is ``store`` for the initial
+                    history and ``message`` for ingested messages
+* ``report_parts``  what each batch adds to the reports: minimum, maximum, cent sum and count of
+                    the temperatures of a town, day and status. Parts of several batches merge,
+                    so reports are refreshed from them and readings aren't read again
+* ``rejects``       quarantined records with bytes and reason
+* ``withdrawn``     ids of messages taken back, which no later ingest may bring back
+* ``batch_counts``  records received per micro-batch
+* ``compactions``   files per day before and after each compaction
+* ``daily_report``, ``monthly_avg_by_status``, ``monthly_extremes``
+
+Every write makes new files in a folder of its own. Which files are live is
+written down in ``manifest/version=<n>``, one small file for each version, so a
+version becomes visible in one step with all tables it changed. A job that
+stops halfway leaves the version before it; running it again finds that state.
+Files that no version needs any more stay on disk for readers that still use
+them; :meth:`ObservationStore.live_files` tells which are needed.
+
+One writer at a time: a second one fails when it publishes the same version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vejrlake import schemas as S
+from vejrlake.functions.aggregate import cents_sum
 from vejrlake.operators import readings as rd
 from vejrlake.operators.joins import small_side
-from vejrlake.session import ensure_checkpoint_dir
 from vejrlake.sources.tables import Tables, conform
 
 BASE_BATCH = -1
+# A day's readings are rewritten into files of about this size.
+COMPACTED_FILE_BYTES = 256 << 20
+READINGS_A_TASK = 10_000_000
+
+_BATCH = [T.StructField("batch_id", T.LongType())]
 
 READINGS = T.StructType([
     T.StructField("id", T.LongType()),
@@ -43,12 +57,20 @@ READINGS = T.StructType([
     T.StructField("wind_speed_ms", S.TEMP),
     T.StructField("weather_status", T.StringType()),
     T.StructField("time_imputed", T.BooleanType()),
+    T.StructField("received_at", T.TimestampNTZType()),
     T.StructField("source", T.StringType()),
+    # Whether the town was registered when the reading was stored; a town added later may get the same id.
+    T.StructField("of_town", T.BooleanType()),
     T.StructField("recorded_date", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
-])
+] + _BATCH)
 
-TOWNS = T.StructType(S.CITY.fields + [T.StructField("batch_id", T.LongType())])
+TOWNS = T.StructType(S.CITY.fields + _BATCH)
+
+TOWN_ALIASES = T.StructType([
+    T.StructField("city_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("kept_city_id", T.LongType()),
+])
 
 REJECTS = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -56,95 +78,241 @@ REJECTS = T.StructType([
     T.StructField("reject_reason", T.StringType()),
     T.StructField("received_at", T.TimestampNTZType()),
     T.StructField("received_date", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
-])
+] + _BATCH)
 
-BATCH_COUNTS = T.StructType([
-    T.StructField("received", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
+WITHDRAWN = T.StructType([T.StructField("message_id", T.LongType()), T.StructField("recorded_date", T.DateType())])
+
+BATCH_COUNTS = T.StructType([T.StructField("received", T.LongType())] + _BATCH)
 
-# Cent sums and counts of temperatures for each batch, day and status, registered towns only: monthly
-# status means are added up from them, so no refresh needs to read the readings of a whole month.
-DAILY_STATUS_SUMS = T.StructType([
+REPORT_PARTS = T.StructType([
+    T.StructField("city_id", T.LongType()),
     T.StructField("report_date", T.DateType()),
     T.StructField("weather_status", T.StringType()),
+    T.StructField("min_temp", S.TEMP),
+    T.StructField("max_temp", S.TEMP),
     T.StructField("sum_cents", T.LongType()),
     T.StructField("n", T.LongType()),
-    T.StructField("report_month", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("readings", T.LongType()),
+] + _BATCH)
+
+COMPACTIONS = T.StructType([
+    T.StructField("recorded_date", T.DateType()),
+    T.StructField("files_before", T.LongType()),
+    T.StructField("files_after", T.LongType()),
 ])
 
-REPORTS = {
-    "daily_report": (S.DAILY_REPORT, ["city_id", "report_date"], "report_date"),
-    "monthly_avg_by_status": (S.MONTHLY_AVG_BY_STATUS, ["report_month", "weather_status"], "report_month"),
-    "monthly_extremes": (S.MONTHLY_EXTREMES, ["report_month"], "report_month"),
+
+class Layout(NamedTuple):
+    """A table's columns, the date column that divides its files (not always stored), and the row order in them."""
+
+    schema: T.StructType
+    part: str | None = None
+    order: tuple[str, ...] = ()
+
+
+TABLES = {
+    "towns": Layout(TOWNS),
+    "town_aliases": Layout(TOWN_ALIASES),
+    "readings": Layout(READINGS, "recorded_date", ("city_id", "id")),
+    "report_parts": Layout(REPORT_PARTS, "report_month", ("report_date", "city_id")),
+    "rejects": Layout(REJECTS, "received_month", ("message_id",)),
+    "withdrawn": Layout(WITHDRAWN, "recorded_date", ("message_id",)),
+    "batch_counts": Layout(BATCH_COUNTS),
+    "compactions": Layout(COMPACTIONS),
+    "daily_report": Layout(S.DAILY_REPORT, "report_month", ("report_date", "city_id")),
+    "monthly_avg_by_status": Layout(S.MONTHLY_AVG_BY_STATUS, "report_month", ("weather_status",)),
+    "monthly_extremes": Layout(S.MONTHLY_EXTREMES, "report_month"),
 }
 
-_PARTITIONS = {
-    "towns": ["batch_id"],
-    "readings": ["recorded_date", "batch_id"],
-    "rejects": ["received_date", "batch_id"],
-    "batch_counts": ["batch_id"],
-    "daily_status_sums": ["report_month", "batch_id"],
+# Small tables are divided by month; the column that tells it.
+_MONTH_OF = {"report_month": "report_date", "received_month": "received_date"}
+
+REPORT_KEYS = {
+    "daily_report": ["city_id", "report_date"],
+    "monthly_avg_by_status": ["report_month", "weather_status"],
+    "monthly_extremes": ["report_month"],
 }
-_ROW_KEYS = {"towns": ["id"], "readings": ["id"], "rejects": ["message_id"], "batch_counts": [], "daily_status_sums": ["report_date"]}
-_SCHEMAS = {"towns": TOWNS, "readings": READINGS, "rejects": REJECTS, "batch_counts": BATCH_COUNTS,
-            "daily_status_sums": DAILY_STATUS_SUMS}
 
 
-def calendar_days(df: DataFrame, column: str) -> list[dt.date]:
-    """The distinct dates of a partition column: few, whatever the number of rows, and a filter on them prunes folders."""
-    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+class LiveFile(NamedTuple):
+    """A data file of the current version; ``batch_id`` is null once it holds rows of several batches."""
+
+    table_name: str
+    path: str
+    part: dt.date | None
+    batch_id: int | None
+
+
+_MANIFEST = "table_name string, path string, part date, batch_id bigint"
+
+
+def report_parts(readings: DataFrame) -> DataFrame:
+    """Mergeable parts of all reports: temperatures per town, reading date and status (null is one)."""
+    return readings.groupBy("city_id", F.to_date("recorded_at").alias("report_date"), "weather_status").agg(
+        F.min("temperature_celsius").alias("min_temp"), F.max("temperature_celsius").alias("max_temp"),
+        F.coalesce(cents_sum("temperature_celsius"), F.lit(0)).alias("sum_cents"),
+        F.count("temperature_celsius").alias("n"), F.count(F.lit(1)).alias("readings"))
+
+
+def _writers(spark: SparkSession, rows: int) -> int:
+    """Tasks that write ``rows`` readings: one for each core at most, unless each would get too many."""
+    return max(min(-(-rows // 1_000), spark.sparkContext.defaultParallelism), rows // READINGS_A_TASK)
 
 
-def status_sums(readings: DataFrame) -> DataFrame:
-    """Cent sums and counts of temperatures per reading date and (non-null) status."""
-    from vejrlake.functions.aggregate import cents_sum
-    return (readings.filter(F.col("weather_status").isNotNull())
-            .groupBy(F.to_date("recorded_at").alias("report_date"), "weather_status")
-            .agg(cents_sum("temperature_celsius").alias("sum_cents"),
-                 F.count("temperature_celsius").alias("n"))
-            .withColumn("report_month", F.trunc("report_date", "month")))
+def _stored_name(path: str) -> str:
+    """A file's path below its table: the folder of its write and what follows."""
+    return path[path.rindex("/write=") + 1:]
+
+
+def _part_of(path: str) -> dt.date | None:
+    value = path.split("/")[-2].split("=")[1]
+    try:
+        return dt.date.fromisoformat(value)
+    except ValueError:  # a table without parts, or rows without a date
+        return None
 
 
 class ObservationStore:
-    """Readers and writers for one store root. Create the folders with :meth:`create`."""
+    """Readers and writers for one store root. Start a new one with :meth:`create`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    # ------------------------------------------------------------------ layout
+        self._version: int | None = None
+        self._files: tuple[LiveFile, ...] = ()
+        self._changing = False
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
-        """Write partitioned by the table's partition columns, replacing only the partitions written.
-
-        Rows are range-clustered on the partition columns and then a row key, so
-        each task writes few partition folders (no small-file spray) while a very
-        large partition is still split over several tasks.
-        """
-        parts = _PARTITIONS.get(table) or [REPORTS[table][2]]
-        order = parts + [c for c in _ROW_KEYS.get(table, REPORTS.get(table, (None, []))[1]) if c not in parts]
-        clustered = df.repartitionByRange(*[F.col(c) for c in order])
-        (clustered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path(table)))
-
-    def read(self, table: str) -> DataFrame:
-        schema = _SCHEMAS.get(table) or REPORTS[table][0]
-        return conform(self.spark.read.schema(schema).parquet(self.path(table)), schema)
+    # ------------------------------------------------------------------ versions
 
     def create(self) -> ObservationStore:
-        """Create the table folders that are absent, so readers never meet a missing path; existing tables stay as they are."""
-        for table, schema in list(_SCHEMAS.items()) + [(n, v[0]) for n, v in REPORTS.items()]:
-            parts = _PARTITIONS.get(table) or [REPORTS[table][2]]
-            (self.spark.createDataFrame([], schema).write.mode("ignore")
-             .partitionBy(*parts).parquet(self.path(table)))
+        """Write an empty first version unless the store exists already."""
+        (self.spark.createDataFrame([], _MANIFEST).coalesce(1).write.mode("ignore")
+         .parquet(f"{self.path('manifest')}/version=0"))
         return self
 
+    def reload(self) -> ObservationStore:
+        """Take over the newest published version."""
+        written = self.spark.read.schema(_MANIFEST).parquet(self.path("manifest")).inputFiles()
+        self._version = max((int(_version_of(p)) for p in written), default=0)
+        rows = self.spark.read.schema(_MANIFEST).parquet(f"{self.path('manifest')}/version={self._version}").collect()
+        self._files = tuple(LiveFile(*r) for r in rows)
+        return self
+
+    def live_files(self, table: str | None = None) -> list[LiveFile]:
+        """The files that make up the current version."""
+        if self._version is None:
+            self.reload()
+        return [f for f in self._files if table in (None, f.table_name)]
+
+    @contextmanager
+    def transaction(self) -> Iterator[ObservationStore]:
+        """All changes made inside are published as one version, or none of them if an error ends the block.
+
+        Reads inside see the changes made so far. A transaction inside another
+        one is part of it; a write outside any is one of its own.
+        """
+        if self._changing:
+            yield self
+            return
+        self.live_files()
+        before, self._changing = self._files, True
+        try:
+            yield self
+            if self._files != before:
+                self._publish()
+        except BaseException:
+            self._files = before
+            raise
+        finally:
+            self._changing = False
+
+    def _publish(self) -> None:
+        version = self._version + 1
+        (self.spark.createDataFrame(list(self._files), _MANIFEST).coalesce(1)
+         .write.mode("error").parquet(f"{self.path('manifest')}/version={version}"))
+        self._version = version
+
+    # ------------------------------------------------------------------ files
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``rows`` written beside the tables and read back, for steps that use them several times."""
+        path = f"{self.path('staging')}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _written(self, table: str, rows: DataFrame, batch_id: int | None, tasks: int | None = None) -> tuple[DataFrame, list[LiveFile]]:
+        """``rows`` as stored in new files.
+
+        Rows of one part go to one task, and adaptive execution splits a very
+        large part. With ``tasks``, that many take even shares of the rows in
+        their stored order; 0 leaves them where the caller put them.
+        """
+        layout = TABLES[table]
+        out = conform(rows, layout.schema)
+        if layout.part in _MONTH_OF:
+            out = out.withColumn(layout.part, F.trunc(_MONTH_OF[layout.part], "month")) if layout.part not in out.columns else out
+        folder = f"{self.path(table)}/write={uuid.uuid4().hex}"
+        if layout.part:
+            order = [layout.part, *layout.order]
+            if tasks is None:
+                out = out.hint("rebalance", F.col(layout.part))
+            elif tasks:
+                out = out.repartitionByRange(tasks, *order)
+            out.sortWithinPartitions(*order).write.partitionBy(layout.part).parquet(folder)
+        else:
+            out.hint("rebalance").write.parquet(folder)
+        stored = self.spark.read.schema(out.schema).option("basePath", self.path(table)).parquet(folder)
+        files = [LiveFile(table, _stored_name(p), _part_of(p) if layout.part else None, batch_id) for p in stored.inputFiles()]
+        return conform(stored, layout.schema), files
+
+    def _frame(self, table: str, files: Iterable[LiveFile]) -> DataFrame:
+        schema = TABLES[table].schema
+        paths = [f"{self.path(table)}/{f.path}" for f in files]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return conform(self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths), schema)
+
+    def read(self, table: str, parts: Iterable[dt.date] | None = None, batch_id: int | None = None) -> DataFrame:
+        """A table as of now, or only the files of some dates (months for report tables) or of one batch."""
+        wanted = None if parts is None else set(parts)
+        live = [f for f in self.live_files(table)
+                if (wanted is None or f.part in wanted) and (batch_id is None or f.batch_id in (batch_id, None))]
+        rows = self._frame(table, live)
+        return rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
+
+    def append(self, table: str, rows: DataFrame, batch_id: int | None = None, tasks: int | None = None) -> DataFrame:
+        """Add rows to a table; returns them as stored."""
+        if batch_id is not None:
+            rows = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        with self.transaction():
+            stored, new = self._written(table, rows, batch_id, tasks)
+            self._files += tuple(new)
+        return stored
+
+    def swap(self, table: str, old: Iterable[LiveFile], rows: DataFrame, tasks: int | None = None) -> list[LiveFile]:
+        """Put files with ``rows`` in the place of ``old`` ones."""
+        gone = set(old)
+        with self.transaction():
+            _, new = self._written(table, rows, None, tasks)
+            self._files = tuple(f for f in self._files if f not in gone) + tuple(new)
+        return new
+
+    def files_with(self, table: str, condition: Column | str) -> list[LiveFile]:
+        """The live files that hold a row for which ``condition`` is true; one path per file reaches the driver."""
+        found = self.read(table).where(condition).select(F.col("_metadata.file_path")).distinct().collect()
+        names = {_stored_name(r[0]) for r in found}
+        return [f for f in self.live_files(table) if f.path in names]
+
+    def rewrite(self, table: str, condition: Column | str, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply ``change`` to the files that hold a row with ``condition``; all others stay. Returns their number."""
+        hit = self.files_with(table, condition)
+        if hit:
+            self.swap(table, hit, change(self._frame(table, hit)))
+        return len(hit)
+
     # ------------------------------------------------------------------ initial load
 
     def load_history(self, tables: Tables, with_readings: bool = True, with_reports: bool = True) -> ObservationStore:
@@ -153,21 +321,16 @@ class ObservationStore:
         Every link whose reading exists becomes a reading row (a repeated link
         twice), town ids kept even when the town is gone.
         """
-        towns = tables.city.withColumn("batch_id", F.lit(BASE_BATCH).cast("bigint"))
-        self._write(towns, "towns")
-        if with_readings:
-            linked = rd.linked_readings(tables.weather, tables.weather_data)
-            hist = linked.select(
-                "id", "city_id", "recorded_at", "temperature_celsius", "wind_speed_ms", "weather_status",
-                F.lit(False).alias("time_imputed"), F.lit("store").alias("source"),
-                F.to_date("recorded_at").alias("recorded_date"),
-                F.lit(BASE_BATCH).cast("bigint").alias("batch_id"))
-            self._write(hist, "readings")
+        with self.transaction():
+            self.append("towns", tables.city, BASE_BATCH)
+            if with_readings:
+                known = tables.city.select(F.col("id").alias("city_id"), F.lit(True).alias("_known")).distinct()
+                linked = rd.linked_readings(tables.weather, tables.weather_data).join(small_side(known), "city_id", "left")
+                self.add_readings(linked.withColumns({"of_town": F.coalesce("_known", F.lit(False)), "time_imputed": F.lit(False)}),
+                                  BASE_BATCH, "store", expected=tables.weather.count())
             if with_reports:
-                self.write_status_sums(self.town_readings(), BASE_BATCH)
-        if with_reports:
-            for name, (schema, keys, _) in REPORTS.items():
-                self._write(conform(getattr(tables, name), schema).dropDuplicates(keys), name)
+                for name, keys in REPORT_KEYS.items():
+                    self.append(name, conform(getattr(tables, name), TABLES[name].schema).dropDuplicates(keys))
         return self
 
     # ------------------------------------------------------------------ views
@@ -176,77 +339,96 @@ class ObservationStore:
         """The town table: every stored and registered town."""
         return self.read("towns").drop("batch_id")
 
+    def town_names(self) -> DataFrame:
+        """``id`` by ``name``, with the names of merged towns, so that messages under these reach the town that stayed."""
+        aliases = self.read("town_aliases").select(F.col("kept_city_id").alias("id"), "name")
+        return self.towns().select("id", "name").unionByName(aliases)
+
     def readings(self) -> DataFrame:
         """Every reading row of the store (initial history and ingested messages)."""
         return self.read("readings")
 
-    def town_readings(self) -> DataFrame:
-        """Readings of registered towns: what reports count.
-
-        A loaded reading whose town id was missing from the town table belongs
-        to no town, even if a town registered later gets that id.
-        """
-        loaded = (self.read("towns").where(F.col("batch_id") == BASE_BATCH)
-                  .select(F.col("id").alias("city_id"), F.lit(True).alias("_known")).distinct())
-        return (self.readings().join(small_side(loaded), "city_id", "left")
-                .where((F.col("source") == "message") | F.col("_known")).drop("_known"))
+    def town_readings(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """Readings of registered towns, of some dates or all: what reports count."""
+        return self.read("readings", dates).where("of_town")
 
     def message_readings(self) -> DataFrame:
-        return self.readings().filter(F.col("source") == "message")
+        return self.readings().where("source = 'message'")
 
     def report(self, name: str) -> DataFrame:
         return self.read(name)
 
     # ------------------------------------------------------------------ writes
 
-    def append_towns(self, rows: DataFrame, batch_id: int) -> None:
-        """Write newly registered towns as the batch's town partition (replaces a replayed one)."""
-        self._write(conform(rows, S.CITY).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), "towns")
-
-    def write_readings(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch's readings; only its (date, batch) partitions are replaced."""
-        out = conform(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-                      .withColumn("source", F.lit("message"))
-                      .withColumn("recorded_date", F.to_date("recorded_at")), READINGS)
-        self._write(out, "readings")
-
-    def write_status_sums(self, rows: DataFrame, batch_id: int) -> None:
-        """Write what a batch's readings add to the monthly status means."""
-        self._write(status_sums(rows).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), "daily_status_sums")
+    def add_readings(self, rows: DataFrame, batch_id: int, source: str = "message", expected: int | None = None) -> DataFrame:
+        """Append readings together with the parts they add to the reports.
 
-    def write_rejects(self, rows: DataFrame, batch_id: int) -> None:
-        out = conform(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-                      .withColumn("received_date", F.to_date("received_at")), REJECTS)
-        self._write(out, "rejects")
-
-    def write_batch_count(self, received: DataFrame, batch_id: int) -> None:
-        """Record a batch's received row count (``received`` is a one-row frame)."""
-        self._write(received.select(F.col("received").cast("bigint"),
-                                    F.lit(int(batch_id)).cast("bigint").alias("batch_id")), "batch_counts")
+        With the number of rows ``expected``, readings of many dates are
+        written by several tasks even if they are few.
+        """
+        rows = rows.withColumns({"source": F.lit(source), "recorded_date": F.to_date("recorded_at")})
+        if "of_town" not in rows.columns:
+            rows = rows.withColumn("of_town", F.lit(True))
+        with self.transaction():
+            added = self.append("readings", rows, batch_id, expected and _writers(self.spark, expected))
+            self.append("report_parts", report_parts(added.where("of_town")), batch_id)
+        return added
+
+    def write_readings(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Append a batch's message readings."""
+        return self.add_readings(rows, batch_id)
 
     def upsert(self, name: str, new_rows: DataFrame) -> bool:
         """Insert or replace report rows by key; keys absent from ``new_rows`` survive.
 
-        Only partitions holding a new row are read, merged and rewritten.
-        Returns False (and writes nothing) when ``new_rows`` is empty.
+        Only months holding a new row are read, merged and rewritten. Returns
+        False (and changes nothing) when ``new_rows`` is empty.
         """
-        schema, keys, part = REPORTS[name]
-        new = conform(new_rows, schema)
-        ensure_checkpoint_dir(self.spark)
-        new = new.checkpoint(eager=True)
-        touched = calendar_days(new, part)
-        if not touched:
-            return False
-        old = self.read(name).where(F.col(part).isin(touched))
-        merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-        self._write(merged.checkpoint(eager=True), name)
-        return True
+        with self.transaction():
+            before = self._files
+            new = self.append(name, new_rows)
+            months = {f.part for f in self._files[len(before):]}
+            old = [f for f in before if f.table_name == name and f.part in months]
+            if old:
+                keys = REPORT_KEYS[name]
+                kept = self._frame(name, old).join(new.select(*keys), keys, "left_anti")
+                self.swap(name, [*old, *self._files[len(before):]], kept.unionByName(new))
+        return bool(months)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Overwrite a whole report table."""
-        schema, _, part = REPORTS[name]
-        data = conform(rows, schema)
-        ensure_checkpoint_dir(self.spark)
-        data = data.checkpoint(eager=True)
-        (data.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(part).parquet(self.path(name)))
+        """Exchange all rows of a table."""
+        self.swap(name, self.live_files(name), rows)
+
+    # ------------------------------------------------------------------ compaction
+
+    def compact(self, today: dt.date, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
+        """Rewrite the readings of days before ``today`` into as few files of about ``file_bytes`` as hold them.
+
+        Days that have no more files than that already, and later days, keep
+        theirs. The rows don't change, so neither do reports. Returns
+        ``recorded_date, files_before, files_after`` of the days rewritten,
+        which is also kept in the table ``compactions``.
+        """
+        by_day: dict[dt.date, list[LiveFile]] = {}
+        for f in self.live_files("readings"):
+            if f.part is not None and f.part < today:
+                by_day.setdefault(f.part, []).append(f)
+        several = [f for files in by_day.values() if len(files) > 1 for f in files]
+        sizes = (self._frame("readings", several).select("recorded_date", F.col("_metadata.file_path"), F.col("_metadata.file_size"))
+                 .distinct().groupBy("recorded_date").agg(F.sum("file_size")).collect()) if several else []
+        wanted = {day: -(-size // file_bytes) for day, size in sizes if -(-size // file_bytes) < len(by_day[day])}
+        if not wanted:
+            return self.spark.createDataFrame([], COMPACTIONS)
+        old = [f for day in wanted for f in by_day[day]]
+        rows = self._frame("readings", old)
+        large = [F.when(F.col("recorded_date") == day, F.pmod(F.hash("city_id", "id"), F.lit(n))) for day, n in wanted.items() if n > 1]
+        slot = F.coalesce(*large, F.lit(0)) if large else F.lit(0)
+        with self.transaction():
+            new = self.swap("readings", old, rows.repartition(F.col("recorded_date"), slot), tasks=0)
+            after = {day: sum(f.part == day for f in new) for day in wanted}
+            return self.append("compactions", self.spark.createDataFrame(
+                [(day, len(by_day[day]), after[day]) for day in sorted(wanted)], COMPACTIONS))
+
+
+def _version_of(path: str) -> str:
+    return path.split("/")[-2].split("=")[1]

@@ -3,10 +3,10 @@
 The source is the landed message topic (a folder of record files, or Kafka with
 the connector). Each micro-batch runs the same repeatable steps as a batch
 ingest (``vejrlake.plans.ingest.ingest_batch``) inside ``foreachBatch``:
-validate and quarantine, register new towns, append readings to the batch's
-own partitions, record the batch size. Source positions are tracked in the
-query's checkpoint; a batch replayed after a failure rewrites exactly the same
-partitions, so nothing is stored twice. Late messages are stored under their
+validate and quarantine, register new towns, append readings, record the batch
+size. All of a batch, refreshed reports included, becomes visible at once.
+Source positions are tracked in the query's checkpoint; a batch replayed after
+a failure finds its messages stored, so nothing is stored twice. Late messages are stored under their
 own reading time; there is no watermark, because nothing may be dropped.
 """
 
@@ -31,9 +31,10 @@ def batch_writer(store: ObservationStore, refresh: bool = False,
     ``after_batch`` runs after the batch is fully written (for monitoring).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = ingest_batch(store, batch, int(batch_id))
-        if refresh and result.received:
-            refresh_touched(store, result.accepted)
+        with store.transaction():
+            result = ingest_batch(store, batch, int(batch_id))
+            if refresh and result.received:
+                refresh_touched(store, result.touched)
         if after_batch is not None:
             after_batch(result)
     return write
