@@ -62,9 +62,11 @@ def _physical(df) -> str:
 
 
 def test_message_payload_is_parsed_once(spark, sf001):
+    from vejrlake.operators.messages import classify_messages
     from vejrlake.plans import feeds
-    for job in (feeds.validate_observations, feeds.reject_summary):
-        df = job(spark, sf001)
+    from vejrlake.sources.tables import Tables
+    classified = classify_messages(Tables(spark, sf001).raw_messages).select("message_id", "reject_reason")
+    for df in (classified, feeds.reject_summary(spark, sf001)):
         assert _optimized(df).count("from_json") == 1
         assert _physical(df).count("ArrowEvalPython") == 1
 

@@ -75,6 +75,13 @@ def _plain_names(names: pd.Series) -> pd.Series:
     return names.map(plain_name, na_action="ignore")
 
 
+def variant_groups(city: DataFrame) -> DataFrame:
+    """Towns whose name is like that of one with a lower id: ``city_id, name, kept_city_id``, the lowest id of the group."""
+    named = city.where("name IS NOT NULL").select(F.col("id").alias("city_id"), "name", F.pandas_udf(_plain_names, "string")("name").alias("_plain"))
+    kept = named.groupBy("_plain").agg(F.min("city_id").alias("kept_city_id"))
+    return named.join(kept, "_plain").where("city_id > kept_city_id").select("city_id", "name", "kept_city_id")
+
+
 def name_variants(names: DataFrame, city: DataFrame) -> DataFrame:
     """Pairs of a received name and a registered one that are alike but not equal.
 

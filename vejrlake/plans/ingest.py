@@ -130,17 +130,17 @@ def refresh_touched(store: ObservationStore, touched: DataFrame, corrected: bool
     parts = store.read("report_parts", months)
     with store.transaction():
         of_days = parts.where(F.col("report_date").isin(dates)).join(small_side(keys), ["city_id", "report_date"], "left_semi")
-        _replace_rows(store, "daily_report", months, keys, daily_rows(of_days))
+        replace_rows(store, "daily_report", months, keys, daily_rows(of_days))
         means = store.stage(status_means(parts))
         known = means.where("avg_temp IS NOT NULL")
-        _replace_rows(store, "monthly_avg_by_status", months, (means if corrected else known).select("report_month", "weather_status"), known)
+        replace_rows(store, "monthly_avg_by_status", months, (means if corrected else known).select("report_month", "weather_status"), known)
         extremes = store.stage(rp.month_extremes(store.read("daily_report", months)))
         all_months = store.spark.createDataFrame([(m,) for m in months], "report_month date")
-        _replace_rows(store, "monthly_extremes", months, all_months if corrected else extremes.select("report_month"), extremes)
+        replace_rows(store, "monthly_extremes", months, all_months if corrected else extremes.select("report_month"), extremes)
     return True
 
 
-def _replace_rows(store: ObservationStore, table: str, months: set[dt.date], keys: DataFrame, rows: DataFrame) -> None:
+def replace_rows(store: ObservationStore, table: str, months: set[dt.date], keys: DataFrame, rows: DataFrame) -> None:
     """Exchange the rows of a report table that have one of ``keys``, all within ``months``, for ``rows``."""
     old = [f for f in store.live_files(table) if f.part in months]
     if old:

@@ -342,21 +342,22 @@ _PARTITION_OF = {"daily_report": "report_date", "monthly_avg_by_status": "report
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, city_ids: tuple[int, ...] = (1, 2)) -> DataFrame:
-    """Delete towns with their dependents from a copy of the six tables; row counts before and after.
+    """Delete towns with their dependents from the six tables; row counts before and after.
 
-    The rows that stay are written once, to a new folder, so no partition of a
-    deleted town is left behind. Running it again with the same ids changes
-    nothing.
+    Tables that lose rows are written anew without them, to a new folder, so no
+    partition of a deleted town is left behind; the others stay where they are.
+    Running it again with the same ids changes nothing. In a live store,
+    :func:`vejrlake.plans.corrections.delete_towns` rewrites single files.
     """
     t = Tables(spark, data_dir)
     root = new_run_dir(spark, "tables")
     current = {name: getattr(t, name) for name in _CASCADE_TABLES}
     counts = []
     for name, kept in delete_towns(current, list(city_ids)).items():
-        writer = kept.write.partitionBy(_PARTITION_OF[name]) if name in _PARTITION_OF else kept.write
-        writer.parquet(f"{root}/{name}")
-        written = spark.read.schema(S.TABLE_SCHEMAS[name]).parquet(f"{root}/{name}")
-        counts.append((name, current[name].count(), written.count()))
+        before, after = current[name].count(), kept.count()
+        if after < before:
+            (kept.write.partitionBy(_PARTITION_OF[name]) if name in _PARTITION_OF else kept.write).parquet(f"{root}/{name}")
+        counts.append((name, before, after))
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
 
@@ -373,6 +374,7 @@ def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_city", "min_temp", F.date_format("min_recorded_at", iso).alias("min_recorded_at"),
         "max_city", "max_temp", F.date_format("max_recorded_at", iso).alias("max_recorded_at")),
         {"ignoreNullFields": "false"})
-    out = rows.select("report_month", "weather_status", doc.alias("json"))
-    write_json_lines(out, "json", new_run_dir(spark, "report-export"))
-    return out
+    out = new_run_dir(spark, "report-export")
+    write_json_lines(rows.select(doc.alias("json")), "json", out)
+    line = F.from_json("value", "report_month date, weather_status string")
+    return spark.read.text(out).select(line["report_month"].alias("report_month"), line["weather_status"].alias("weather_status"), F.col("value").alias("json"))

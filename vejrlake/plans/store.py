@@ -6,12 +6,13 @@ Tables under ``root``:
 * ``readings``      one row per reading and town link; ``source`` is ``store`` for the initial
                     history and ``message`` for ingested messages
 * ``report_parts``  what each batch adds to the reports: minimum, maximum, cent sum and count of
-                    the temperatures of a town, day and status. Parts of several batches merge,
+                    the temperatures of a town, day, status and arrival date. Parts of several batches merge,
                     so reports are refreshed from them and readings aren't read again
 * ``rejects``       quarantined records with bytes and reason
 * ``withdrawn``     ids of messages taken back, which no later ingest may bring back
 * ``batch_counts``  records received per micro-batch
 * ``compactions``   files per day before and after each compaction
+* ``daily_report_versions`` what the daily report showed from one date to another
 * ``daily_report``, ``monthly_avg_by_status``, ``monthly_extremes``
 
 Every write makes new files in a folder of its own. Which files are live is
@@ -32,7 +33,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +89,8 @@ REPORT_PARTS = T.StructType([
     T.StructField("city_id", T.LongType()),
     T.StructField("report_date", T.DateType()),
     T.StructField("weather_status", T.StringType()),
+    # The date on which the readings arrived; null for the initial history.
+    T.StructField("known_from", T.DateType()),
     T.StructField("min_temp", S.TEMP),
     T.StructField("max_temp", S.TEMP),
     T.StructField("sum_cents", T.LongType()),
@@ -95,6 +98,9 @@ REPORT_PARTS = T.StructType([
     T.StructField("readings", T.LongType()),
 ] + _BATCH)
 
+DAILY_REPORT_VERSIONS = T.StructType(S.DAILY_REPORT.fields + [
+    T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType())])
+
 COMPACTIONS = T.StructType([
     T.StructField("recorded_date", T.DateType()),
     T.StructField("files_before", T.LongType()),
@@ -120,6 +126,7 @@ TABLES = {
     "batch_counts": Layout(BATCH_COUNTS),
     "compactions": Layout(COMPACTIONS),
     "daily_report": Layout(S.DAILY_REPORT, "report_month", ("report_date", "city_id")),
+    "daily_report_versions": Layout(DAILY_REPORT_VERSIONS, "report_month", ("report_date", "city_id")),
     "monthly_avg_by_status": Layout(S.MONTHLY_AVG_BY_STATUS, "report_month", ("weather_status",)),
     "monthly_extremes": Layout(S.MONTHLY_EXTREMES, "report_month"),
 }
@@ -146,9 +153,10 @@ class LiveFile(NamedTuple):
 _MANIFEST = "table_name string, path string, part date, batch_id bigint"
 
 
-def report_parts(readings: DataFrame) -> DataFrame:
-    """Mergeable parts of all reports: temperatures per town, reading date and status (null is one)."""
-    return readings.groupBy("city_id", F.to_date("recorded_at").alias("report_date"), "weather_status").agg(
+def report_parts(readings: DataFrame, *keys: str) -> DataFrame:
+    """Mergeable parts of all reports: temperatures per town, reading date, status (null is one), arrival date and further ``keys``."""
+    return readings.groupBy("city_id", F.to_date("recorded_at").alias("report_date"), "weather_status",
+                            F.to_date("received_at").alias("known_from"), *keys).agg(
         F.min("temperature_celsius").alias("min_temp"), F.max("temperature_celsius").alias("max_temp"),
         F.coalesce(cents_sum("temperature_celsius"), F.lit(0)).alias("sum_cents"),
         F.count("temperature_celsius").alias("n"), F.count(F.lit(1)).alias("readings"))
@@ -300,15 +308,17 @@ class ObservationStore:
             self._files = tuple(f for f in self._files if f not in gone) + tuple(new)
         return new
 
-    def files_with(self, table: str, condition: Column | str) -> list[LiveFile]:
-        """The live files that hold a row for which ``condition`` is true; one path per file reaches the driver."""
-        found = self.read(table).where(condition).select(F.col("_metadata.file_path")).distinct().collect()
-        names = {_stored_name(r[0]) for r in found}
-        return [f for f in self.live_files(table) if f.path in names]
+    def rewrite(self, table: str, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply ``change`` to the files that hold an ``affected`` row; all others stay.
 
-    def rewrite(self, table: str, condition: Column | str, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Apply ``change`` to the files that hold a row with ``condition``; all others stay. Returns their number."""
-        hit = self.files_with(table, condition)
+        ``affected`` selects rows of the table it is given. One path for each
+        file found reaches the driver. Returns their number.
+        """
+        if not self.live_files(table):
+            return 0
+        located = self.read(table).withColumn("_file", F.col("_metadata.file_path"))
+        names = {_stored_name(r[0]) for r in affected(located).select("_file").distinct().collect()}
+        hit = [f for f in self.live_files(table) if f.path in names]
         if hit:
             self.swap(table, hit, change(self._frame(table, hit)))
         return len(hit)
