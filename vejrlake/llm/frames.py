@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,23 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], Sequence[np.ndarray |
     return docs.select(*dict.fromkeys([*kept, *read])).mapInArrow(run, schema)
 
 
+def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
+    """``docs`` with a number for each row that stays the same however often, and by however many tasks, it is read.
+
+    The number is made of a row's file and its place there, so ``docs`` must be
+    a stored table, of which columns and rows may have been selected. Rows that
+    don't come from files are stored first. The list of files is sorted on the
+    driver and broadcast.
+    """
+    try:
+        placed = docs.withColumns({"_file": F.col("_metadata.file_path"), name: F.col("_metadata.row_index")})
+    except AnalysisException:
+        return numbered(stored(docs, "rows"), name)
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    offsets = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "_file string, _before long")
+    return placed.join(F.broadcast(offsets), "_file").withColumn(name, F.col(name) + F.col("_before")).drop("_file", "_before")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared work root and read back.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vejrlake.llm.frames import map_texts, read_documents
+from vejrlake.llm.frames import map_texts, numbered, read_documents
 from vejrlake.llm.sharing import found_before, found_twice, groups, matching_places, split_by_match, with_found
 from vejrlake.llm.textarrays import SPACED, Texts, covered, mix, ranges, row_sums, sliding_min, window_hashes
 
@@ -86,15 +86,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep: li
     ``n_removed`` and ``clean_text``, the other words joined by one space.
     Words are divided by ASCII white space. A null text has no words; rows
     without an id come after all others, and rows with equal ids leave each
-    other alone. ``docs`` must read the same rows in the same order each time,
-    as a stored table does.
+    other alone. ``docs`` is a stored table, or is stored first.
     """
     if size < AROUND_WORDS:
         raise ValueError(f"windows need at least {AROUND_WORDS} words")
     results = ["n_words", "n_removed", "clean_text"]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in results]
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("_rank"),
-                           F.col(text).alias("_text"), F.struct(*kept).alias("_kept"))
+    rows = numbered(docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("_rank"), F.col(text).alias("_text"), F.struct(*kept).alias("_kept")))
 
     def symbols_of(batch):
         if batch is None:
@@ -117,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep: li
         return [window_hashes(words, size)[starts], batch.column("row").to_numpy()[row], batch.column("_rank").to_numpy()[row],
                 (starts - first[row]).astype(np.int32)]
 
-    none, some, hints = split_by_match(numbered, matching_places(numbered.select("row", "_text"), symbols_of, found_twice, "_text"), "passages")
+    none, some, hints = split_by_match(rows, matching_places(rows.select("row", "_text"), symbols_of, found_twice, "_text"), "passages")
     repeats = matching_places(some.select("row", "_rank", "_text").join(hints, "row"), windows_of, found_before, "_text")
 
     def rewrite(column, found):

@@ -81,8 +81,9 @@ def collected(found: DataFrame, kind: str) -> DataFrame:
     return found.repartition(buckets(found) // BUCKETS_A_PARTITION, "bucket").mapInArrow(merge, f"row long, found array<{kind}>")
 
 
-def _gathered(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    held: list[list[np.ndarray]] = []
+def gathered(parts: Iterator[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The same arrays joined until they have about ``GATHERED`` values each."""
+    held: list[Sequence[np.ndarray]] = []
     for part in parts:
         held.append(part)
         if sum(len(p[0]) for p in held) > GATHERED:
@@ -109,7 +110,7 @@ def matching_places(df: DataFrame, places_of: Callable[[pa.RecordBatch], list[np
         return [c[by] for c in columns]
 
     def send(batches):
-        for columns in _gathered(map(places_of, slices(batches, text))):
+        for columns in gathered(map(places_of, slices(batches, text))):
             columns = sort(columns)
             matched, sent = rule(columns[0], columns[2] if wide else columns[1])
             for mask, settled in ((sent, 0), (matched, n)):

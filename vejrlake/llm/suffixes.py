@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vejrlake.llm.frames import map_texts, read_documents
-from vejrlake.llm.sharing import BUCKETS_A_PARTITION, GATHERED, buckets, by_document, collected, dealt, found_twice, groups, matching_places, split_by_match, with_found
+from vejrlake.llm.frames import map_texts, numbered, read_documents
+from vejrlake.llm.sharing import BUCKETS_A_PARTITION, GATHERED, buckets, by_document, collected, dealt, found_twice, gathered, groups, matching_places, split_by_match, with_found
 from vejrlake.llm.textarrays import Texts, byte_hashes, covered, mix, ranges, row_sums, slices, sliding_min
 
 REPEAT_BYTES = 200
@@ -136,14 +136,15 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
     all are judged on the texts as they came in. Adds ``n_bytes``,
     ``n_removed``, ``spans`` (start and end of each removed run, one after the
     other) and ``clean_bytes``. With ``whole_characters``, characters that a
-    string cuts go as a whole, so the rest is valid text. A null text counts as empty. Repeated rows are repeats of each other. ``docs``
-    must read the same rows in the same order each time, as a stored table does.
+    string cuts go as a whole, so the rest is valid text. A null text counts as
+    empty. Repeated rows are repeats of each other. ``docs`` is a stored table,
+    or is stored first.
     """
     if size < GRAM_BYTES + PERIOD:
         raise ValueError(f"strings need at least {GRAM_BYTES + PERIOD} bytes")
     results = ["n_bytes", "n_removed", "spans", "clean_bytes"]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in results]
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("_text"), F.struct(*kept).alias("_kept"))
+    table = numbered(docs.select(F.col(text).alias("_text"), F.struct(*kept).alias("_kept")))
     buckets_of_rows = buckets(docs)
     n = FINER * buckets_of_rows
 
@@ -217,7 +218,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
     def spans(rows, starts, numbers):
         """The bytes under runs of repeated strings, start and end in one number."""
         starts, numbers = starts.astype(np.int64), numbers.astype(np.int64)
-        return by_document(rows, starts << 32 | starts + numbers + size - 1, buckets_of_rows)
+        return rows, starts << 32 | starts + numbers + size - 1
 
     def sort_bucket(held):
         rows, starts, numbers = (np.concatenate([h[i] for h in held]).astype(np.int64) for i in range(3))
@@ -236,7 +237,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
     def finish(bucket, held):
         return sort_bucket(held) if bucket < n else match_bucket(held)
 
-    def settle(batches):
+    def found_spans(batches):
         held, current = [], None
         for batch in batches:
             for bucket, *columns in zip(*(batch.column(c) for c in ("bucket", "rows", "starts", "numbers", "bytes"))):
@@ -252,6 +253,12 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
         if held:
             yield finish(current, held)
 
+    def settle(batches):
+        """All that a task finds, dealt out together: one row for each partition of documents, however many buckets it sorts."""
+        for rows, found in gathered(found_spans(batches)):
+            if len(rows):
+                yield by_document(rows, found, buckets_of_rows // BUCKETS_A_PARTITION)
+
     def rewrite(column, found):
         t = Texts(column)
         at = found.flatten().to_numpy(zero_copy_only=False)
@@ -269,7 +276,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = REPEAT_BYTES, whole_cha
         lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(t.rows + 1)), pa.int32()), pa.array((edges - t.offsets[row]).astype(np.int32)))
         return [np.diff(t.offsets) - 1, row_sums(gone, t.offsets), lists, pa.array([raw[a:b] for a, b in zip(borders, borders[1:])], pa.binary())]
 
-    none, some, hints = split_by_match(numbered, matching_places(numbered.select("row", "_text"), anchors_of, found_twice, "_text"), "strings")
+    none, some, hints = split_by_match(table, matching_places(table.select("row", "_text"), anchors_of, found_twice, "_text"), "strings")
     crowded = crowded_anchors(hints, n)
     repeats = collected(some.select("row", "_text").join(hints, "row")
                         .mapInArrow(send, "bucket int, rows array<long>, starts array<int>, numbers array<int>, bytes binary")
