@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vejrlake.llm import decontamination, packing, simhash, suffixes, tokens, toxicity
-from vejrlake.llm.frames import stored
+from vejrlake.llm.frames import numbered, stored
 from vejrlake.llm.sharing import BROADCAST_ROWS
 from vejrlake.operators.joins import small_side
 
@@ -25,10 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = simhash.near_duplicate_groups(numbered, keep=["_row"])
+    rows = numbered(docs, "_row")
+    groups = simhash.near_duplicate_groups(rows, keep=["_row"])
     first = stored(groups.groupBy("group_fingerprint").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")), "survivors")
-    return numbered.join(small_side(first.select("_row"), BROADCAST_ROWS), "_row", "left_semi").select(*docs.columns)
+    return rows.join(small_side(first.select("_row"), BROADCAST_ROWS), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
