@@ -26,7 +26,7 @@ from vejrlake.operators.joins import small_side
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 # Distinct pieces of text a worker remembers before it starts anew.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 600_000
 
 Group = tuple[int, int, int, int]
 
@@ -94,6 +94,8 @@ class PieceAligner:
             self.a_bytes[i] = bytes(byte[c] for c in token)
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
+        self.a_sizes, self.b_sizes = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
+        self.a_names, self.b_names = list(map(str, range(len(self.a_bytes)))), list(map(str, range(len(self.b_bytes))))
         self.forget()
 
     @classmethod
@@ -117,19 +119,19 @@ class PieceAligner:
         """
         texts = [p.decode() for p in pieces]
         sizes, links = [], []
-        start = len(self.links)
+        start, n_b = len(self.links), len(self.b_bytes)
         for piece, first, b_ids in zip(pieces, self.a.encode_batch_fast(texts, add_special_tokens=False),
                                        self.b.encode([t[1:] for t in texts], num_threads=1)):
             a_ids = first.ids
-            a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            if b"".join(a_parts) != piece or b"".join(b_parts) != piece:
+            if b"".join([self.a_bytes[i] for i in a_ids]) != piece or b"".join([self.b_bytes[i] for i in b_ids]) != piece:
                 self.groups.append(None)
                 sizes.append((0, 0, 0, 0, start))
                 continue
-            a_sizes, b_sizes = list(map(len, a_parts)), list(map(len, b_parts))
+            a_sizes, b_sizes = [self.a_sizes[i] for i in a_ids], [self.b_sizes[i] for i in b_ids]
+            a_names, b_names = [self.a_names[i] for i in a_ids], [self.b_names[i] for i in b_ids]
             found = token_groups(a_sizes, b_sizes)
-            pairs = [a_ids[i] * len(self.b_bytes) + b_ids[j] for g in found for i, j in linked_tokens(g, a_sizes, b_sizes)]
-            self.groups.append(";".join(",".join(map(str, a_ids[a:a2])) + "|" + ",".join(map(str, b_ids[b:b2])) for a, a2, b, b2 in found).encode())
+            pairs = [a_ids[i] * n_b + b_ids[j] for g in found for i, j in linked_tokens(g, a_sizes, b_sizes)]
+            self.groups.append(";".join([f"{','.join(a_names[a:a2])}|{','.join(b_names[b:b2])}" for a, a2, b, b2 in found]).encode())
             sizes.append((len(a_ids), len(b_ids), len(found), len(pairs), start))
             links += pairs
             start += len(pairs)

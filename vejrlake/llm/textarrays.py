@@ -8,6 +8,7 @@ entries of a prefix sum. Python objects are made per document, never per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -129,6 +130,14 @@ def word_hash(word: str) -> int:
     return int(t.hashes(np.array([0]), np.array([len(t.data) - 1]))[0])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps idle workers, and the next stage's need room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``size`` bytes of text, so memory doesn't follow the batch size."""
     for batch in batches:
@@ -141,6 +150,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    release_memory()
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
