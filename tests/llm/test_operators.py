@@ -151,6 +151,20 @@ def test_token_files(spark, docs, corpus, encode, tmp_path):
     assert [(r["doc_id"], r["ids"]) for r in rows] == [(r[0], encode(r[1], 1)) for r in ordered]
 
 
+def test_token_places_are_read_back(spark, docs, empty, encode, tmp_path):
+    rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in tokens.token_files(spark, str(tmp_path)).collect()}
+    before = 0
+    for doc_id, text in sorted((r["doc_id"], r["text"]) for r in spark.read.parquet(str(tmp_path / "documents.parquet")).collect()):
+        ids = encode(text, 1)
+        assert tuple(found.pop(doc_id)) == (doc_id, before, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        before += len(ids)
+    assert not found
+    empty.write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert tokens.token_files(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_packing(docs, corpus, encode, empty):
     pieces = packing.pack_documents(docs, tokens.tokenizer_text(), window=256).collect()
     sequences, whole = defaultdict(list), defaultdict(list)

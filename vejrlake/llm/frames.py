@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,16 +79,24 @@ def doc_hash_remainder(doc_id, divisor: int):
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(divisor)).cast("int")
 
 
-def part_sums(df: DataFrame, value: str, part: str, before: str) -> DataFrame:
-    """Adds each row's partition and the sum of ``value`` over the rows before it there."""
-    schema = T.StructType([*df.schema.fields, T.StructField(part, T.IntegerType()), T.StructField(before, T.LongType())])
+def part_sums(df: DataFrame, value: str, part: str, before: str,
+              changed: Mapping[str, tuple[str, Callable[[pa.Array], pa.Array]]] | None = None) -> DataFrame:
+    """Adds each row's partition and the sum of ``value`` over the rows before it there.
+
+    ``changed`` gives the new type of a column and what makes it, for work to be done in the same pass.
+    """
+    changed = changed or {}
+    kept = [T.StructField(f.name, T._parse_datatype_string(changed[f.name][0])) if f.name in changed else f for f in df.schema.fields]
+    schema = T.StructType([*kept, T.StructField(part, T.IntegerType()), T.StructField(before, T.LongType())])
+    makers = {name: make for name, (_, make) in changed.items()}
 
     def add(batches):
         number, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             values = batch.column(value).to_numpy(zero_copy_only=False)
             ends = total + np.cumsum(values, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(values), number, np.int32)), pa.array(ends - values)],
+            columns = [makers[n](c) if n in makers else c for n, c in zip(batch.schema.names, batch.columns)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(values), number, np.int32)), pa.array(ends - values)],
                                              names=schema.names)
             total = int(ends[-1]) if len(ends) else total
 

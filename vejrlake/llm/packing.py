@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vejrlake.llm.frames import map_texts, read_documents, running_sum, stored
+from vejrlake.llm.frames import read_documents, running_sum
 from vejrlake.llm.textarrays import ranges, slices
-from vejrlake.llm.tokens import WordEncoder, id_crcs, tokenizer_text, vocabulary_size
+from vejrlake.llm.tokens import id_crcs, stored_ids, tokenizer_text
 from vejrlake.operators.joins import small_side
 
 WINDOW = 4096
@@ -65,16 +65,8 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW, end_i
     source of its own. All sequences are full but the last few, whose lengths
     are falling powers of two. An empty table gives no pieces.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    width = "<u2" if max(vocabulary_size(definition), end_id + 1) <= 1 << 16 else "<u4"
-
-    def encode(column):
-        ids, borders = WordEncoder.get(shared.value).encode(column, end_id)
-        raw, ends = ids.astype(width).tobytes(), (borders * np.dtype(width).itemsize).tolist()
-        return [np.diff(borders), pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())]
-
     numbered = docs.select("doc_id", "text", "source").withColumn("row", F.monotonically_increasing_id())
-    encoded = stored(map_texts(numbered, encode, "n_tokens long, ids binary", ["row", "doc_id", "source"]), "token-ids")
+    encoded, width = stored_ids(numbered, definition, end_id, ["row", "doc_id", "source"])
     counts = encoded.select("source", "row", "n_tokens")
     total = counts.agg(F.sum("n_tokens")).first()[0] or 0
     tail = sequence_borders(total, window)

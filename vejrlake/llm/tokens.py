@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vejrlake.llm.frames import add_offsets, map_texts, part_sums, read_documents
+from vejrlake.llm.frames import add_offsets, map_texts, part_sums, read_documents, stored
+from vejrlake.llm.sharing import BROADCAST_ROWS
 from vejrlake.llm.textarrays import ALNUM, SPACED, Texts, ranges, row_sums
+from vejrlake.operators.joins import small_side
 from vejrlake.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -73,24 +75,22 @@ class WordEncoder:
         return cls._by_definition[definition]
 
     def forget(self) -> None:
-        self.number: dict[int, int] = {}
-        self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.keys = np.zeros(0, np.uint64)  # sorted hashes of the words known; the next two have their places in ids
+        self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.used = 0
 
-    def learn(self, keys: list[int], words: list[str]) -> None:
+    def learn(self, at: np.ndarray, keys: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new words, whose sorted hashes belong before the places ``at``."""
         new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         size = np.fromiter(map(len, new), np.int64, len(new))
-        n, total = len(self.number), int(size.sum())
-        if n + len(new) > len(self.size):
-            room = max(2 * len(self.size), n + len(new), 1 << 12)
-            self.start, self.size = (np.concatenate([a[:n], np.zeros(room - n, np.int64)]) for a in (self.start, self.size))
+        total = int(size.sum())
         if self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids[:self.used], np.zeros(max(self.used, total, 1 << 14), np.int32)])
-        self.size[n:n + len(new)] = size
-        self.start[n:n + len(new)] = self.used + np.cumsum(size) - size
         self.ids[self.used:self.used + total] = np.fromiter((i for ids in new for i in ids), np.int32, total)
+        self.keys = np.insert(self.keys, at, keys)
+        self.start = np.insert(self.start, at, self.used + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
         self.used += total
-        self.number.update(zip(keys, range(n, n + len(new))))
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` after each, and where each text's ids begin."""
@@ -99,14 +99,14 @@ class WordEncoder:
         raw = t.data.tobytes()
         # Case makes no difference but to special tokens, whose names begin so.
         keys, first, place = np.unique(t.hashes(starts, ends, lower=b"<|" not in raw), return_index=True, return_inverse=True)
-        if len(self.number) > REMEMBERED_WORDS:
+        if len(self.keys) > REMEMBERED_WORDS:
             self.forget()
-        known = keys.tolist()
-        new = [i for i, k in enumerate(known) if k not in self.number]
-        if new:
-            at = first[new]
-            self.learn([known[i] for i in new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-        number = np.fromiter(map(self.number.__getitem__, known), np.int64, len(known))[place]
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            self.learn(at[new], keys[new], [raw[a:b].decode() for a, b in spans])
+        number = np.searchsorted(self.keys, keys)[place]
         size = self.size[number]
         n_tokens = row_sums(size, t.first_word(starts)) + 1
         borders = np.concatenate([[0], np.cumsum(n_tokens)])
@@ -123,6 +123,23 @@ def id_crcs(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return np.fromiter((zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends.tolist())), np.int64, len(starts))
 
 
+def stored_ids(docs: DataFrame, definition: str, end_id: int, keep: list[str], text: str = "text") -> tuple[DataFrame, str]:
+    """Every text's ids, written once so that later sorts and joins move ids and never encode again.
+
+    Returns the columns in ``keep`` with ``n_tokens`` and ``ids``, little-endian
+    integers of the numpy type that is returned, too.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    width = "<u2" if max(vocabulary_size(definition), end_id + 1) <= 1 << 16 else "<u4"
+
+    def encode(column):
+        ids, borders = WordEncoder.get(shared.value).encode(column, end_id)
+        raw, ends = ids.astype(width).tobytes(), (borders * np.dtype(width).itemsize).tolist()
+        return [np.diff(borders), pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())]
+
+    return stored(map_texts(docs, encode, "n_tokens long, ids binary", keep, text), "token-ids"), width
+
+
 def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, text: str = "text") -> None:
     """Encode texts and write their ids in ascending ``doc_id`` order.
 
@@ -132,17 +149,22 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, text:
     65,536. Row groups are bounded and pages carry indexes, so a read of
     metadata skips the ids, and a read of some documents skips the other pages.
     A null text counts as empty and gives only ``end_id``; null ids come first,
-    and repeated ids follow each other ordered by text.
+    and repeated ids follow each other ordered by text, which only their rows carry
+    into the sort.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    repeated = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id", F.lit(True).alias("_repeated"))
+    tied = (docs.select("doc_id", text).join(small_side(repeated, BROADCAST_ROWS), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+            .withColumn("_tie", F.when(F.col("_repeated"), F.col(text))))
+    encoded, width = stored_ids(tied, definition, end_id, ["doc_id", "_tie"], text)
 
-    def encode(column):
-        ids, borders = WordEncoder.get(shared.value).encode(column, end_id)
-        return [np.diff(borders), pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids))]
+    def as_lists(column):
+        WordEncoder._by_definition.clear()  # a reused worker still holds the words it encoded
+        raw = column.to_pylist()
+        borders = np.cumsum([0, *map(len, raw)]) // np.dtype(width).itemsize
+        return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(np.frombuffer(b"".join(raw), width).astype(np.int32)))
 
-    ordered = docs.select("doc_id", text).repartitionByRange("doc_id").sortWithinPartitions("doc_id", text)
-    encoded = map_texts(ordered, encode, "n_tokens long, ids array<int>", ["doc_id"], text)
-    (part_sums(encoded, "n_tokens", "part", "part_start").write
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "_tie").drop("_tie")
+    (part_sums(ordered, "n_tokens", "part", "part_start", {"ids": ("array<int>", as_lists)}).write
      .option("compression", "zstd").option("parquet.enable.dictionary", "true")
      .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.row.count.limit", PAGE_ROWS)
      .parquet(path))
@@ -154,7 +176,6 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_tokens(read_documents(spark, data_dir, "doc_id", "text"), path, tokenizer_text(), end_id=1)
 
     def check(batches):
-        WordEncoder._by_definition.clear()  # a reused worker still holds the words it encoded
         for batch in batches:
             lists = batch.column("ids")
             borders = lists.offsets.to_numpy()
