@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 
@@ -116,3 +117,45 @@ def test_plan_requests_urls(spark, sf001):
     assert r.url.startswith("https://forecast.example/position?coords=POINT(")
     assert "&crs=crs84&parameter-name=temperature-0m,wind-speed-10m,precipitation-type&datetime=2024-10-31T" in r.url
     assert "key" not in r.url.lower() and "token" not in r.url.lower()
+
+
+def python_hours(folder):
+    """Response, town, fetch time, hours ahead, hour and the three values, of each hour that a usable response covers."""
+    usable = {i for i, (*_, reason) in python_extract(folder).items() if reason is None}
+    for r in pq.read_table(f"{folder}/forecast_responses.parquet").to_pylist():
+        if r["response_id"] not in usable:
+            continue
+        ranges = json.loads(r["body"]).get("ranges")
+        entries = [(ranges.get(p) if isinstance(ranges, dict) else None) for p in PARAMS]
+        lists = [(e.get("values") if isinstance(e, dict) else None) or [] for e in entries]
+        start = r["fetched_at"].replace(minute=0, second=0, microsecond=0)
+        for lead in range(max(map(len, lists))):
+            values = [v[lead] if lead < len(v) and _number(v[lead]) else None for v in lists]
+            yield r["response_id"], r["city"], r["fetched_at"], lead, start + dt.timedelta(hours=lead), *values
+
+
+def test_hourly_town_forecast_takes_the_last_fetch(spark, folder):
+    best = {}
+    for response, city, fetched, lead, hour, kelvin, wind, code in python_hours(folder):
+        if kelvin is not None:
+            best[city, hour] = max(best.get((city, hour), ()), (fetched, response, lead, round(kelvin - 273.15), wind is None, code is None))
+    got = {(r.city, r.forecast_hour): (r.response_id, r.lead_hours, r.temperature, r.wind_speed is None, r.precipitation is None)
+           for r in feeds.hourly_town_forecast(spark, folder).collect()}
+    assert got and got == {k: v[1:] for k, v in best.items()}
+
+
+def test_forecast_accuracy_compares_with_what_was_reported(spark, folder):
+    hours = [h for h in python_hours(folder) if h[5] is not None]
+    outcome = {}
+    for response, city, fetched, lead, hour, kelvin, *_ in hours:
+        if lead == 0:
+            outcome[city, hour] = max(outcome.get((city, hour), ()), (fetched, response, kelvin))
+    errors = {}
+    for _, city, _, lead, hour, kelvin, *_ in hours:
+        if lead and (city, hour) in outcome:
+            errors.setdefault(lead, []).append(kelvin - outcome[city, hour][2])
+    got = {r.lead_hours: r for r in feeds.forecast_accuracy(spark, folder).collect()}
+    assert {k: r.comparisons for k, r in got.items()} == {k: len(e) for k, e in errors.items()}
+    for lead, e in errors.items():
+        assert got[lead].mean_error == pytest.approx(sum(e) / len(e))
+        assert got[lead].mean_abs_error == pytest.approx(sum(map(abs, e)) / len(e))

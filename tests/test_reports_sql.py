@@ -30,6 +30,7 @@ CASES = {
     "to_local_time": (R.to_local_time_view, R.TO_LOCAL_TIME_SQL),
     "format_wire_time": (R.wire_times, R.FORMAT_WIRE_TIME_SQL),
     "repeated_readings": (R.repeated_readings, R.REPEATED_READINGS_SQL),
+    "suspect_temperatures": (R.suspect_temperatures, R.SUSPECT_TEMPERATURES_SQL),
     "weather_view": (R.weather_view, R.WEATHER_VIEW_SQL),
     "daily_reports": (R.daily_reports, R.DAILY_REPORTS_SQL),
     "daily_reports_for_month": (R.daily_reports_for_month, R.DAILY_REPORTS_FOR_MONTH_SQL),

@@ -83,6 +83,16 @@ def precipitation_label_view(spark: SparkSession, data_dir: str) -> DataFrame:
                                            precipitation_label("precipitation_code").alias("label"))
 
 
+def hourly_town_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hour-by-hour series for every town; hours without a fetch come from the further hours of earlier forecasts."""
+    return fc.hourly_town_forecast(fc.forecast_hours(_t(spark, data_dir).forecast_responses))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature error of the service's forecasts for each number of hours ahead."""
+    return fc.forecast_accuracy(fc.forecast_hours(_t(spark, data_dir).forecast_responses))
+
+
 def to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven message fields of every usable response."""
     return fc.to_messages(fc.extract_forecast(_t(spark, data_dir).forecast_responses))

@@ -17,7 +17,7 @@ from vejrlake.functions.aggregate import duckdb_exact_avg as _avg
 from vejrlake.functions.aggregate import exact_avg as exact_avg_column
 from vejrlake.functions.convert import format_log_time, format_wire_time
 from vejrlake.functions.timefmt import time_buckets, to_local_time
-from vejrlake.operators import hourly, readings as rd, reports as rp, views
+from vejrlake.operators import hourly, neighbours, readings as rd, reports as rp, views
 from vejrlake.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2024, 3, 31)
@@ -489,3 +489,28 @@ SELECT c.id AS city_id, c.name, CAST(c.latitude AS DOUBLE) AS lat, CAST(c.longit
   l.recorded_at, l.temperature_celsius, l.wind_speed_ms, l.weather_status,
   coalesce(g.hourly_temp, (SELECT list(CAST(NULL AS DECIMAL(5,2))) FROM range(24))) AS hourly_temp
 FROM city c LEFT JOIN l ON l.city_id = c.id LEFT JOIN g ON g.city_id = c.id"""
+
+
+# ---------------------------------------------------------------- doubtful readings
+
+def suspect_temperatures(spark: SparkSession, data_dir: str, radius_km: float = 50, min_others: int = 3,
+                         max_difference: float = 10) -> DataFrame:
+    """Stored temperatures more than ``max_difference`` degrees off the median of nearby towns on the same date."""
+    t = _tables(spark, data_dir)
+    return neighbours.suspect_temperatures(observations(t), t.city, radius_km, min_others, max_difference)
+
+
+SUSPECT_TEMPERATURES_SQL = f"""
+WITH near AS (
+  SELECT a.id AS city_id, b.id AS near_id FROM city a JOIN city b ON a.id <> b.id
+  WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 50),
+known AS (SELECT * FROM {_OBSERVATIONS_SQL} WHERE temperature_celsius IS NOT NULL),
+typical AS (
+  SELECT n.city_id, k.recorded_date, count(*) AS others,
+    CAST((CAST(quantile_disc(CAST(temperature_celsius * 100 AS INT), 0.5) AS BIGINT)
+      - quantile_disc(-CAST(temperature_celsius * 100 AS INT), 0.5)) / 200.0 AS DECIMAL(6,3)) AS typical_temp
+  FROM near n JOIN known k ON k.city_id = n.near_id GROUP BY ALL)
+SELECT k.id, k.city_id, k.recorded_at, k.temperature_celsius, t.typical_temp, t.others
+FROM known k JOIN typical t ON t.city_id = k.city_id AND t.recorded_date = k.recorded_date
+WHERE t.others >= 3 AND abs(k.temperature_celsius - t.typical_temp) > 10"""
