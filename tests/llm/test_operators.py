@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
 import re
 import textwrap
 import zlib
@@ -206,6 +208,49 @@ def test_language_model(docs, corpus, empty):
     assert ngrams.score_texts(docs, ngrams.train(empty)).count() == len(corpus)
 
 
+def kneser_ney(texts):
+    """Log10 probabilities by an interpolated modified Kneser-Ney trigram model, counted with dictionaries."""
+    start = object()
+    triples = Counter()
+    for words in texts:
+        padded = [start, None, *words, None]  # a text begins after an end; what stands before that is no word
+        triples.update(zip(padded, padded[1:], padded[2:]))
+    pairs = Counter((b, c) for _, b, c in triples)
+    singles = Counter(c for _, c in pairs)
+    vocabulary = {c for _, _, c in triples}
+
+    def discounts(counts):
+        n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k), 0.95 * k) for k in (1, 2, 3))]
+
+    def level(counts, context_of):
+        d = discounts(counts)
+        total, free = Counter(), Counter()
+        for gram, c in counts.items():
+            total[context_of(gram)] += c
+            free[context_of(gram)] += d[min(c, 3)]
+        return lambda gram, lower: ((counts[gram] - d[min(counts[gram], 3)] + free[context_of(gram)] * lower) / total[context_of(gram)]
+                                    if total[context_of(gram)] else lower)
+
+    by_triple, by_pair, by_word = level(triples, lambda g: g[:2]), level(pairs, lambda g: g[0]), level(singles, lambda g: None)
+
+    def score(words):
+        padded = [start, None, *words, None]
+        return [math.log10(by_triple((a, b, c), by_pair((b, c), by_word(c, 1 / (len(vocabulary) + 1)))))
+                for a, b, c in zip(padded, padded[1:], padded[2:])]
+    return score
+
+
+def test_language_model_equals_a_plain_count(spark):
+    rng = random.Random(3)
+    texts = [[rng.choice("abcdefghij") * rng.choice((1, 1, 1, 2)) for _ in range(rng.randrange(0, 30))] for _ in range(80)]
+    model = ngrams.train(spark.createDataFrame([(" ".join(t),) for t in texts], "text string").repartition(5))
+    score = kneser_ney(texts)
+    for t in [*texts[:20], ["a", "unheard", "b", "c"], ["unheard"], []]:
+        assert list(model.log_probabilities(pa.array([" ".join(t)]))) == pytest.approx(score(t), abs=1e-5)
+
+
 def test_language_model_knows_what_stood_once(spark):
     texts = ["red fox ran home", "old dog ran away", "grey cat sat still"]
     model = ngrams.train(spark.createDataFrame([(x,) for x in texts], "text string"))

@@ -13,7 +13,8 @@ import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -23,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vejrlake.llm.frames import doc_hash_remainder, map_texts, read_documents
-from vejrlake.llm.sharing import BUCKETS_A_PARTITION, buckets, dealt, groups
+from vejrlake.llm.sharing import BUCKETS_A_PARTITION, buckets, groups
 from vejrlake.llm.textarrays import SPACED, Texts, mix, row_sums, slices
 from vejrlake.session import new_run_dir
 
 FOLDS = 5
 HELD_OUT = 1
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Words gathered before their counts are dealt out.
 GATHERED_WORDS = 4_000_000
 
@@ -114,6 +116,27 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, borders
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers' bytes, all first bytes before all second ones, so that small or equal numbers compress to little."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(raw, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside delete their shuffle files when they end, so the passes of a training don't pile them up."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _summed(docs: DataFrame, entries_of: Callable, folder: ArrayFolder, name: str, store: Callable, text: str) -> np.ndarray:
     """Sum the values that come with each hash over all texts, and hand each range of hashes to ``store``.
 
@@ -138,11 +161,11 @@ def _summed(docs: DataFrame, entries_of: Callable, folder: ArrayFolder, name: st
 
     def deal(held):
         keys, sums = summed(held)
-        width = len(sums)
-        values = np.stack(sums, axis=1).astype(np.float32)
-        bucket, lists = dealt(folder.part_of(keys), [keys.view(np.int64)])
-        borders = pa.array(lists.offsets.to_numpy() * width, pa.int32())
-        return pa.RecordBatch.from_arrays([bucket, lists, pa.ListArray.from_arrays(borders, pa.array(values.ravel()))], names=["bucket", "keys", "sums"])
+        starts, sizes = groups(folder.part_of(keys))
+        rows = [(int(folder.part_of(keys[a:a + 1])[0]), _planes(np.diff(keys[a:b], prepend=np.uint64(0))),
+                 _planes(np.concatenate([x[a:b] for x in sums]).astype(np.float32))) for a, b in zip(starts, starts + sizes)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                          names=["bucket", "keys", "sums"])
 
     def merge(batches):
         held, current = [], None
@@ -151,17 +174,18 @@ def _summed(docs: DataFrame, entries_of: Callable, folder: ArrayFolder, name: st
                 if bucket.as_py() != current and held:
                     yield figures(current, held)
                     held = []
-                current, hashes = bucket.as_py(), keys.values.to_numpy().view(np.uint64)
-                held.append((hashes, *sums.values.to_numpy().reshape(len(hashes), -1).T.astype(float)))
+                current, hashes = bucket.as_py(), np.cumsum(_from_planes(keys.as_buffer(), np.uint64), dtype=np.uint64)
+                held.append((hashes, *_from_planes(sums.as_buffer(), np.float32).reshape(-1, len(hashes)).astype(float)))
         if held:
             yield figures(current, held)
 
     def figures(bucket, held):
         return pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([[float(x) for x in store(bucket, *summed(held))]])], names=["part", "figures"])
 
-    rows = (docs.select(text).mapInArrow(send, "bucket int, keys array<long>, sums array<float>")
-            .repartition(buckets(docs) // BUCKETS_A_PARTITION, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(merge, "part long, figures array<double>")).collect()  # one row for each range
+    with _short_lived_shuffles(docs.sparkSession):
+        rows = (docs.select(text).mapInArrow(send, "bucket int, keys binary, sums binary")
+                .repartition(buckets(docs) // BUCKETS_A_PARTITION, "bucket").sortWithinPartitions("bucket")
+                .mapInArrow(merge, "part long, figures array<double>")).collect()  # one row for each range
     folder.filled[name] = {r["part"] for r in rows}
     return np.sum([r["figures"] for r in rows], axis=0) if rows else np.zeros(8)
 

@@ -24,7 +24,7 @@ from vejrlake.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Distinct words a worker remembers before it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_500_000
 # Row groups are read whole or skipped; pages are the smallest unit a selective read touches.
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
