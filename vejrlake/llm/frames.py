@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vejrlake.llm.textarrays import slices
+from vejrlake.llm.textarrays import SLICE_BYTES, slices
 from vejrlake.session import new_run_dir
 
 
@@ -22,14 +22,16 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.Array], Sequence[np.ndarray | pa.Array | list]], results: str,
-              keep: Sequence[str] | None = None, text: str = "text", also: str | None = None) -> DataFrame:
+              keep: Sequence[str] | None = None, text: str = "text", also: str | None = None,
+              slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Rows of ``docs`` with result columns computed from their texts, slice by slice.
 
     ``work`` gets the texts of a slice and returns one array for each column
     of ``results`` (a DDL schema). ``keep`` names the input columns to pass on
     (all by default); one with the name of a result gives way to the result.
     With an empty ``keep`` the arrays may have any length. ``also`` names a
-    column that ``work`` gets besides the texts.
+    column that ``work`` gets besides the texts. A slice has about
+    ``slice_bytes`` of text.
     """
     fields = T._parse_datatype_string(results).fields
     names = [f.name for f in fields]
@@ -39,7 +41,7 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], Sequence[np.ndarray |
     read = [text, *([also] if also else [])]
 
     def run(batches):
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, slice_bytes):
             made = [a if isinstance(a, (pa.Array, pa.ChunkedArray)) else pa.array(a) for a in work(*map(batch.column, read))]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + made, names=[*kept, *names])
 

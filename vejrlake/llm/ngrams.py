@@ -30,6 +30,8 @@ from vejrlake.session import new_run_dir
 
 FOLDS = 5
 HELD_OUT = 1
+# Text looked up at once: the more sorted hashes, the closer together they lie in the stored arrays.
+LOOKUP_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Words gathered before their counts are dealt out.
 GATHERED_WORDS = 4_000_000
@@ -77,7 +79,7 @@ class ArrayFolder:
                 with store.open_input_stream(f"{base}/{name}-{part}.npy") as source, tempfile.NamedTemporaryFile(suffix=".npy", delete=False) as copy:
                     shutil.copyfileobj(source, copy)
                 path = copy.name
-            self.opened[name, part] = np.load(path, mmap_mode="r")
+            self.opened[name, part] = np.load(path, mmap_mode="r").view(np.ndarray)
         return self.opened[name, part]
 
     def part_of(self, hashes: np.ndarray) -> np.ndarray:
@@ -151,7 +153,7 @@ def _summed(docs: DataFrame, entries_of: Callable, folder: ArrayFolder, name: st
 
     def send(batches):
         held = []
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, LOOKUP_BYTES):
             held.append(entries_of(batch.column(text)))
             if sum(len(h[0]) for h in held) > GATHERED_WORDS:
                 yield deal(held)
@@ -343,7 +345,8 @@ def train(docs: DataFrame, text: str = "text") -> TrigramModel:
 def score_texts(docs: DataFrame, model: TrigramModel, keep: list[str] | None = None, text: str = "text") -> DataFrame:
     """Adds ``n_tokens``, ``n_known``, ``base_score`` (smoothed word counts) and ``score``, both log10 probabilities of the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, lambda column: shared.value.score(column), "n_tokens long, n_known long, base_score double, score double", keep, text)
+    return map_texts(docs, lambda column: shared.value.score(column), "n_tokens long, n_known long, base_score double, score double", keep, text,
+                     slice_bytes=LOOKUP_BYTES)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
