@@ -122,6 +122,11 @@ def test_simhash_groups(docs, corpus, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_fingerprint_lists_are_never_broadcast(spark):
+    few = spark.range(1000).selectExpr("id AS fingerprint")
+    assert "Broadcast" not in simhash.close_pairs(few)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("block", [50_000, 3])
 def test_benchmark_overlap(spark, docs, corpus, empty, monkeypatch, block):
     monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", block)

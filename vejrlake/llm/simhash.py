@@ -70,7 +70,11 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS, keep: list[str] | N
 
 
 def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints that differ in 1 to ``max_bits`` bits."""
+    """Pairs ``a`` < ``b`` of distinct fingerprints that differ in 1 to ``max_bits`` bits.
+
+    The index has many rows for each fingerprint, more than its estimated size
+    tells, so its lists are joined by a shuffle and never sent to every worker.
+    """
     shared = 8 - max_bits
     masks = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), shared)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
@@ -78,7 +82,7 @@ def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     a, b = index.withColumnRenamed("fingerprint", "a"), index.withColumnRenamed("fingerprint", "b")
     apart = F.col("a").bitwiseXOR(F.col("b"))
     same_bytes = sum((apart.bitwiseAND(F.lit((0xFF << 8 * i) - ((1 << 64) if i == 7 else 0))) == 0).cast("int") for i in range(8))
-    return (a.join(b, ["positions", "bytes"]).where("a < b").where(same_bytes >= shared)
+    return (a.join(b.hint("merge"), ["positions", "bytes"]).where("a < b").where(same_bytes >= shared)
             .where(F.bit_count(apart) <= max_bits).select("a", "b").distinct())
 
 
@@ -99,7 +103,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits:
     least = grouped.groupBy("_root").agg(F.min("least_id").alias("component_id"))
     named = grouped.join(least, "_root").select("fingerprint", "component_id", "_root")
     as_hex = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return marked.join(named, "fingerprint").select(
+    return marked.join(named.hint("merge"), "fingerprint").select(
         "doc_id", *(keep or []), as_hex("fingerprint").alias("fingerprint"), "component_id", as_hex("_root").alias("group_fingerprint"))
 
 
