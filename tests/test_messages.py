@@ -146,3 +146,12 @@ def test_observations_distinct_links(spark, odd):
     t = Tables(spark, odd)
     obs = rd.load_observations(t.weather, t.weather_data)
     assert obs.count() == obs.select("id", "city_id").distinct().count()
+
+
+def test_copies_are_put_together_by_small_tasks_before_parsing(spark):
+    # Records made up for the test.
+    raw = spark.createDataFrame([(1, None, b"{}"), (1, None, b"{}"), (2, None, b"[")], "message_id long, received_at timestamp_ntz, value binary")
+    judged = msg.judged_messages(raw)
+    grouped, dealt = judged._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert "Aggregate" in grouped and "Aggregate" not in dealt
+    assert sorted((r.message_id, r.copies, r.reject_reason) for r in judged.collect()) == [(1, 2, "null_city"), (2, 1, "bad_json")]

@@ -13,7 +13,7 @@ from tests.conftest import as_rows, data_dir
 from vejrlake.plans import ingest as ing
 from vejrlake.plans import maintenance as M
 from vejrlake.plans import reports as R
-from vejrlake.plans.store import ObservationStore
+from vejrlake.plans.store import ObservationStore, _writers
 from vejrlake.session import new_run_dir
 from vejrlake.sources.tables import Tables
 
@@ -270,3 +270,7 @@ def test_deleting_towns_deletes_their_extremes(spark, small):
     counts = {r.table_name: (r.rows_before, r.rows_after) for r in M.cascade_delete(spark, small).collect()}
     gone = Tables(spark, small).monthly_extremes.where("min_city_id IN (1, 2) OR max_city_id IN (1, 2)").count()
     assert counts["monthly_extremes"][0] - counts["monthly_extremes"][1] == gone
+
+
+def test_writing_tasks_grow_in_number_not_in_size(spark):
+    assert _writers(spark, 150_000_000) == 150

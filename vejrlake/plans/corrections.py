@@ -137,7 +137,7 @@ def replay_rejects(store: ObservationStore, batch_id: int, added_statuses: Seque
     """
     rejects = store.read("rejects")
     old = store.live_files("rejects")
-    judged = store.stage(msg.judged_messages(msg.classify_messages(rejects.select("message_id", "received_at", "value"), (*STATUSES, *added_statuses))))
+    judged = store.stage(msg.judged_messages(rejects.select("message_id", "received_at", "value"), (*STATUSES, *added_statuses)))
     passed = judged.where("reject_reason IS NULL")
     with store.transaction():
         n = passed.count()
