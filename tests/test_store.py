@@ -274,3 +274,10 @@ def test_deleting_towns_deletes_their_extremes(spark, small):
 
 def test_writing_tasks_grow_in_number_not_in_size(spark):
     assert _writers(spark, 150_000_000) == 150
+
+
+def test_stored_messages_are_never_sent_whole_to_every_task(spark):
+    judged = spark.createDataFrame([(1,), (2,), (None,)], "message_id bigint")
+    new = ing.not_stored(judged, spark.createDataFrame([(2,), (3,)], "message_id bigint"))
+    assert sorted((r[0] for r in new.collect()), key=str) == [1, None]
+    assert "BroadcastHashJoin" not in new._jdf.queryExecution().executedPlan().toString()
