@@ -16,7 +16,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from vejrlake.llm import decontamination, licenses, ngrams, packing, quality, recompression, simhash, suffixes, tokens, toxicity
+from vejrlake.llm import decontamination, licenses, ngrams, packing, quality, recompression, simhash, suffixes, textarrays, tokens, toxicity
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 
@@ -256,6 +256,28 @@ def test_language_model_equals_a_plain_count(spark):
         assert list(model.log_probabilities(pa.array([" ".join(t)]))) == pytest.approx(score(t), abs=1e-5)
 
 
+def test_language_model_reads_texts_three_times(spark, corpus):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = spark.createDataFrame([(r[1],) for r in corpus], "text string")
+    ngrams.train(texts.mapInArrow(counted, "text string"))
+    assert read.value == 3 * len(corpus)
+
+
+def test_lower_words_equal_spans_and_hashes(monkeypatch):
+    monkeypatch.setattr(textarrays, "HASHED_BYTES", 8)
+    for column in (["Oak  PINE\toak", None, "", " \n", "Ærø a-rather-long-word x", "x"], [None], ["é"], []):
+        t = textarrays.Texts(pa.array(column, pa.string()))
+        starts, ends = t.spans(textarrays.SPACED)
+        found, hashes = t.lower_words()
+        assert list(found) == list(starts) and list(hashes) == list(t.hashes(starts, ends, lower=True))
+
+
 def test_language_model_knows_what_stood_once(spark):
     texts = ["red fox ran home", "old dog ran away", "grey cat sat still"]
     model = ngrams.train(spark.createDataFrame([(x,) for x in texts], "text string"))

@@ -30,6 +30,10 @@ ALNUM[ord("0"):ord("9") + 1] = ALNUM[ord("A"):ord("Z") + 1] = ALNUM[ord("a"):ord
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
+# Bytes hashed at once where words come in order: their prefix sums stay in a core's cache.
+HASHED_BYTES = 1 << 16
+
+_SPACED_TABLE, _LOWER_TABLE = SPACED.tobytes(), LOWER.tobytes()
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -105,6 +109,24 @@ class Texts:
         """64-bit hash of each byte span."""
         return span_hashes(self.byte_sums(lower), starts, ends, _BYTE_POWERS)
 
+    def lower_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and lower-case hash of each word between ASCII white space, as ``spans`` and ``hashes`` give them, in less time."""
+        raw = self.data.tobytes()
+        inside = np.frombuffer(raw.translate(_SPACED_TABLE), np.bool_)  # a space stands last
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if len(inside) and inside[0]:
+            edges = np.append(0, edges)
+        starts, ends = edges[::2], edges[1::2]
+        data = np.frombuffer(raw.translate(_LOWER_TABLE), np.uint8)
+        out = np.empty(len(starts), np.uint64)
+        cuts = np.append(np.searchsorted(starts, np.arange(0, len(data), HASHED_BYTES)), len(starts))
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                first = starts[a]
+                sums = prefix_sums(_BYTE_VALUES.take(data[first:ends[b - 1]]), _BYTE_POWERS)
+                out[a:b] = span_hashes(sums, starts[a:b] - first, ends[a:b] - first, _BYTE_POWERS)
+        return starts, out
+
     def row_bytes(self, row: int) -> memoryview:
         """The bytes of one text."""
         return self.data[self.offsets[row]:self.offsets[row + 1] - 1].data
